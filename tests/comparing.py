@@ -6,7 +6,7 @@ from collections.abc import Iterable
 import duckdb
 from pyspark.sql import DataFrame
 
-DATASETS = ("sales_raw", "sales_stored", "sales_handover", "sales_text", "summary_history", "summary_serving")
+from tests.samples import DATASETS
 
 # Quotients and interpolations may differ in their last digits. Every other value must be equal.
 UNROUNDED = {"average_sale_amount", "clipped_average", "median_amount", "p90_amount"}
