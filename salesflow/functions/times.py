@@ -32,8 +32,8 @@ def whole_seconds(timestamp: str) -> Column:
 
     ``date_trunc`` converts to the session's zone and back, which moves times in a daylight-saving gap.
     """
-    fraction = F.extract(F.lit("SECOND"), F.col(timestamp)) % 1
-    return F.col(timestamp) - F.make_dt_interval(secs=fraction)
+    origin = time_literal(datetime.min)
+    return origin + (F.col(timestamp) - origin).cast("long").cast("interval second")
 
 
 def week_start(day: str | Column) -> Column:

@@ -14,7 +14,7 @@ from salesflow.sources.parquet import materialize
 _MIN_EXAMPLES = 10
 
 
-def score_repeat_purchases(sales: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
+def score_repeat_purchases(sales: DataFrame, cutoff: date, horizon_days: int = 92) -> DataFrame:
     """Score each customer known at ``cutoff`` for buying in the ``horizon_days`` that start with it.
 
     The model is trained one horizon earlier: customers as they looked then, labelled by whether they
@@ -25,7 +25,7 @@ def score_repeat_purchases(sales: DataFrame, cutoff: date, horizon_days: int) ->
     horizon = timedelta(days=horizon_days)
     score = _fit(materialize(_customers_at(dated, cutoff - horizon, horizon)))
     return _customers_at(dated, cutoff, horizon).select(
-        "customer_id", "sale_count", "recency_days", "bought_again", F.round(score, 6).alias("score")
+        "customer_id", "sale_count", "recency_days", "bought_again", score.alias("score")
     )
 
 
@@ -54,12 +54,12 @@ def _fit(examples: DataFrame) -> Column:
         array_to_vector(F.array(*features)).alias("features"), F.col("bought_again").cast("double").alias("label")
     )
     model = LogisticRegression(regParam=0.001, maxIter=25, tol=1e-5).fit(training)
-    weighted = (float(weight) * feature for weight, feature in zip(model.coefficients, features, strict=True))
-    return 1 / (1 + F.exp(-sum(weighted, F.lit(model.intercept))))
+    # The last digits of a fit depend on how the rows were divided; without them a rerun scores alike.
+    intercept, *weights = (round(float(weight), 5) for weight in (model.intercept, *model.coefficients))
+    weighted = (weight * feature for weight, feature in zip(weights, features, strict=True))
+    return 1 / (1 + F.exp(-sum(weighted, F.lit(intercept))))
 
 
-def repeat_purchase_scores(
-    spark: SparkSession, data_dir: str, cutoff: date = date(2024, 10, 1), horizon_days: int = 92
-) -> DataFrame:
+def repeat_purchase_scores(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 10, 1)) -> DataFrame:
     """Score the customers of the stored sales for buying again in the quarter that starts at ``cutoff``."""
-    return score_repeat_purchases(datasets.stored_sales(spark, data_dir), cutoff, horizon_days)
+    return score_repeat_purchases(datasets.stored_sales(spark, data_dir), cutoff)

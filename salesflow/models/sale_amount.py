@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.functions.money import is_finite
-from salesflow.operators.percentiles import exact_percentiles
+from salesflow.operators.percentiles import rounded_medians
 from salesflow.operators.skew import Lookup, salted_join
 from salesflow.sources import datasets
 from salesflow.sources.parquet import materialize
@@ -29,43 +29,41 @@ class AmountModel:
     unit_prices: DataFrame
     billed_units: Lookup
     typical_price: float
-    typical_quantity: float
 
     @classmethod
     def fit(cls, sales: DataFrame) -> Self:
         """Learn from sales that have a finite amount."""
-        unit_price = F.try_divide("sale_amount", "quantity")
-        price, quantity = sales.agg(_median(unit_price), _median(F.col("quantity"))).first()
-        prices = exact_percentiles(sales, ["product_id"], unit_price, {"unit_price": 0.5})
-        prices = materialize(prices.select("product_id", "unit_price"))
+        prices = rounded_medians(sales, ["product_id"], F.try_divide("sale_amount", "quantity"), "unit_price")
+        prices = materialize(prices.drop("value_count"))
+        catalogue = prices.withColumn("catalogue", F.lit("all"))
+        typical = rounded_medians(catalogue, ["catalogue"], F.col("unit_price"), "price").first()
 
-        priced = salted_join(sales, prices, ["product_id"])
-        billed = F.try_divide("sale_amount", "unit_price")
-        units = priced.groupBy(_terms()).agg(_median(billed).alias("billed_units"), F.count(billed).alias("sales"))
-        trusted = units.where(F.col("sales") >= _MIN_SALES).drop("sales")
-        return cls(prices, Lookup(trusted), price or 0.0, quantity or 1)
+        priced = salted_join(sales, prices, ["product_id"]).select("*", _terms())
+        units = rounded_medians(priced, ["terms"], F.try_divide("sale_amount", "unit_price"), "billed_units")
+        trusted = units.where(F.col("value_count") >= _MIN_SALES).drop("value_count")
+        return cls(prices, Lookup(trusted), typical.price if typical else 0.0)
 
     def predict(self, sales: DataFrame) -> DataFrame:
         """Add ``predicted_amount``, which is finite even where an input is null or new."""
         priced = salted_join(sales, self.unit_prices, ["product_id"], "left")
         known = self.billed_units.join_to(priced.select("*", _terms()), ["terms"], "left")
         price = F.coalesce("unit_price", F.lit(self.typical_price))
-        units = F.coalesce("billed_units", "quantity", F.lit(self.typical_quantity))
+        units = F.coalesce("billed_units", "quantity", F.lit(1))
         return known.select(*sales.columns, F.round(price * units, 2).alias("predicted_amount"))
 
 
+def expected_amounts(sales: DataFrame, train_before: date) -> DataFrame:
+    """Learn from the priced sales before a date, and predict the amount of every sale not learned from."""
+    is_training = (F.col("sale_date") < train_before) & is_finite("sale_amount")
+    predicted = AmountModel.fit(sales.where(is_training)).predict(sales.where(~is_training.eqNullSafe(True)))
+    return predicted.select("sale_id", "sale_amount", "predicted_amount")
+
+
 def _terms() -> Column:
     """Quantity and region as one key, in which nulls match."""
     return F.struct("quantity", "region").alias("terms")
 
 
-def _median(value: Column) -> Column:
-    return F.percentile_approx(value, 0.5, 1000)
-
-
 def sale_amount_model(spark: SparkSession, data_dir: str, train_before: date = date(2024, 11, 1)) -> DataFrame:
-    """Learn from the stored sales before a date, and predict the amount of every sale not learned from."""
-    sales = datasets.stored_sales(spark, data_dir)
-    is_training = (F.col("sale_date") < train_before) & is_finite("sale_amount")
-    predicted = AmountModel.fit(sales.where(is_training)).predict(sales.where(~is_training.eqNullSafe(True)))
-    return predicted.select("sale_id", "sale_amount", "predicted_amount")
+    """Predict the amounts of the stored sales that are recent, undated or without a usable amount."""
+    return expected_amounts(datasets.stored_sales(spark, data_dir), train_before)

@@ -1,38 +1,40 @@
 """Holes in a sequence of integer ids."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesflow.functions.bits import bits_below, highest_place, without_bits
+from salesflow.operators.id_sets import IDS_PER_WORD, pack_ids
 from salesflow.operators.running import running_aggregates
 
-# Ids are compared with their neighbours in blocks of 65,536, which bounds every window.
-_BLOCK_BITS = 16
-
 
 def sequence_gaps(present: DataFrame, offered: DataFrame, key: str) -> DataFrame:
-    """The maximal runs of integers that the unique ``key`` of ``present`` skips.
+    """The maximal runs of integers that the ``key`` of ``present`` skips.
 
     Returns ``gap_start``, ``gap_end`` and ``offered_ids``, the number of distinct keys of ``offered``
-    within the gap. Missing ids are never listed one by one, and there is no range join: runs of
-    present ids and offered ids are put in one order, where each knows the last present id before it.
+    within the gap. Missing ids are never listed one by one, and there is no range join. Both sets of
+    ids are packed into words, and each word learns the last present id before it. An id that ends a
+    gap or lies in one can then name that gap without leaving its word.
     """
-    offered_ids = offered.select(F.col(key).alias("id")).where(F.isnotnull("id")).distinct()
-    points = _consecutive_runs(present, key).unionByName(offered_ids, allowMissingColumns=True)
-    ordered = running_aggregates(points, [], ["id", F.asc_nulls_last("run_end")], {"run_end": F.max})
-
-    is_run = F.isnotnull("run_end")
-    beyond_a_run = ordered.where(F.col("id") > F.col("run_end_before"))
-    gaps = beyond_a_run.groupBy((F.col("run_end_before") + 1).alias("gap_start")).agg(
-        (F.min(F.when(is_run, F.col("id"))) - 1).alias("gap_end"),
-        F.count_if(~is_run).alias("offered_ids"),
+    bits, place = F.col("_bits"), F.col("place")
+    offered_words = pack_ids(offered, key).withColumnRenamed("_bits", "offered_bits")
+    words = pack_ids(present, key).join(offered_words, "_word", "full").fillna(0)
+    words = words.withColumn("last_id", _id_at(highest_place(bits)))
+    ordered = running_aggregates(words, [], ["_word"], {"last_id": F.max})
+
+    first_of_runs = without_bits(bits, F.shiftleft(bits, 1))
+    marked = first_of_runs.bitwiseOR(without_bits(F.col("offered_bits"), bits))
+    places = ordered.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(IDS_PER_WORD - 1))))
+    points = places.where(F.getbit(marked, place) == 1)
+
+    previous_id = F.coalesce(_id_at(highest_place(bits_below(bits, place))), "last_id_before")
+    is_present = F.getbit(bits, place) == 1
+    gaps = points.groupBy((previous_id + 1).alias("gap_start")).agg(
+        F.try_subtract(F.min(F.when(is_present, _id_at(place))), F.lit(1)).alias("gap_end"),
+        F.count_if(~is_present).alias("offered_ids"),
     )
     return gaps.where(F.col("gap_end") >= F.col("gap_start"))
 
 
-def _consecutive_runs(rows: DataFrame, key: str) -> DataFrame:
-    """Runs of consecutive keys, from ``id`` to ``run_end``. A run is cut where a block ends."""
-    blocks = rows.select(key, F.shiftright(key, _BLOCK_BITS).alias("block"))
-    place = F.row_number().over(Window.partitionBy("block").orderBy(key))
-    skipped_so_far = F.col(key).bitwiseAND((1 << _BLOCK_BITS) - 1) - place
-    runs = blocks.withColumn("run", skipped_so_far).groupBy("block", "run")
-    return runs.agg(F.min(key).alias("id"), F.max(key).alias("run_end")).select("id", "run_end")
+def _id_at(place: Column) -> Column:
+    return F.col("_word") * IDS_PER_WORD + place

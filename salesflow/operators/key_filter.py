@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from salesflow.functions.bits import single_bit
+
 KEY_FILTER = StructType([StructField(name, LongType()) for name in ("word", "bits", "word_count")])
 
 _KEYS_PER_WORD = 5
@@ -46,9 +48,5 @@ def _word(key: str, word_count: int) -> Column:
 
 def _mask(key: str) -> Column:
     """The key's bits within its word; each is placed by its own six bits of one hash."""
-    places, one = _hash(key, "bits"), F.lit(1).cast("long")
-    bits = (
-        F.call_function("shiftleft", one, F.shiftright(places, 6 * index).bitwiseAND(63).cast("int"))
-        for index in range(_BITS_PER_KEY)
-    )
-    return reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
+    places = (F.shiftright(_hash(key, "bits"), 6 * index).bitwiseAND(63) for index in range(_BITS_PER_KEY))
+    return reduce(lambda mask, bit: mask.bitwiseOR(bit), (single_bit(place.cast("int")) for place in places))

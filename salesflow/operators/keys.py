@@ -4,18 +4,23 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from salesflow.functions.conditions import any_null
+from salesflow.operators.id_sets import without_ids
 from salesflow.operators.skew import salted_join
 
 
 def new_rows(batch: DataFrame, target: DataFrame, keys: Sequence[str], salted: bool = False) -> DataFrame:
     """The batch rows whose key the target lacks. Null keys and repeated new keys pass.
 
-    Only the target's key columns are read. Set ``salted`` for a batch that has not been reduced to a
-    few rows per key.
+    Only the target's key columns are read, and they are reduced before the shuffle: a single integer
+    key to a bit per id, any other key to its distinct values. Set ``salted`` for a batch that has not
+    been reduced to a few rows per key.
     """
-    stored = target.select(*keys)
+    if len(keys) == 1 and all(isinstance(side.schema[keys[0]].dataType, IntegralType) for side in (batch, target)):
+        return without_ids(batch, target, keys[0], salted)
+    stored = target.select(*keys).distinct()
     unseen = salted_join(batch, stored, keys, "anti") if salted else batch.join(stored, list(keys), "anti")
     return unseen.select(batch.columns)
 

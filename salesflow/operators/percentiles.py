@@ -1,13 +1,17 @@
-"""Exact percentiles per group, however large a group is."""
+"""Percentiles per group, however large a group is."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesflow.functions.money import is_finite
 from salesflow.operators.running import running_aggregates
 from salesflow.operators.skew import HotKeys
 
+# In natural logarithms, so neighbouring buckets differ by 0.2%.
+_BUCKET_WIDTH = 0.002
+
 
 def exact_percentiles(
     rows: DataFrame, keys: Sequence[str], value: Column, fractions: Mapping[str, float]
@@ -26,6 +30,24 @@ def exact_percentiles(
     return result.unionByName(_number_in_slices(hot, keys).groupBy(*keys, "value_count").agg(*picks))
 
 
+def rounded_medians(rows: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
+    """Per key, the ``value_count`` of finite values and their lower median to within 0.1%.
+
+    Values are counted in buckets whose width grows with their size (Masson, Rim and Lee, "DDSketch",
+    2019), so even the largest group shuffles a few thousand rows. Unlike ``percentile_approx``, the
+    result does not depend on the order or division of the input.
+    """
+    values = rows.select(*keys, value.alias("_value")).where(is_finite("_value"))
+    size = F.exp(F.rint(F.log(F.abs("_value")) / _BUCKET_WIDTH) * _BUCKET_WIDTH)
+    buckets = values.groupBy(*keys, F.coalesce(F.signum("_value") * size, F.lit(0.0)).alias("_value")).count()
+
+    ascending = Window.partitionBy(*keys).orderBy("_value")
+    whole_group = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    halved = buckets.withColumn("_past_half", 2 * F.sum("count").over(ascending) >= F.sum("count").over(whole_group))
+    median = F.min(F.when(F.col("_past_half"), F.col("_value")))
+    return halved.groupBy(*keys).agg(F.sum("count").alias("value_count"), median.alias(name))
+
+
 def _number_in_window(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     ascending = Window.partitionBy(*keys).orderBy("_value")
     whole_group = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

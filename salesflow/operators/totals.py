@@ -1,18 +1,16 @@
-"""Summaries of sales: additive totals, the figures that follow from them, and snapshot stamps.
+"""Summaries of sales: additive totals, and the figures that follow from them.
 
 Totals hold only sums and counts, so the totals of two sets of sales can be merged without going
 back to the sales. Null keys form groups, null values are skipped, and NaN and infinities propagate.
 """
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType
 
 from salesflow.functions.money import from_cents, to_cents
-from salesflow.functions.times import as_run_time, time_literal
 from salesflow.schemas import FIGURES, GROUP_KEY
 
 TOTALS = {
@@ -58,13 +56,3 @@ def with_amounts(totals: DataFrame) -> DataFrame:
 def sales_summary(sales: DataFrame, keys: Sequence[str] = GROUP_KEY) -> DataFrame:
     """The number of sales, units, revenue and average sale per key."""
     return with_amounts(sale_totals(sales, keys)).select(*keys, "sale_count", *FIGURES)
-
-
-def stamp_snapshot(summary: DataFrame, run_time: datetime | None = None) -> DataFrame:
-    """Give all rows one ``aggregation_date``: the run time, by default now, in whole seconds of UTC."""
-    return summary.withColumn("aggregation_date", time_literal(as_run_time(run_time)))
-
-
-def snapshot_at(summaries: DataFrame, run_time: datetime) -> DataFrame:
-    """The rows that one run stamped."""
-    return summaries.where(F.col("aggregation_date") == time_literal(as_run_time(run_time)))

@@ -35,7 +35,7 @@ class StoppingTable(ParquetTable):
 
 def stopping_at(warehouse: Warehouse, name: str) -> Warehouse:
     """The same warehouse, except that a write to the named Parquet table stops partway."""
-    table = getattr(warehouse, name)
+    table = warehouse.in_parquet(name)
     stopping = StoppingTable(table.spark, table.path, table.schema, table.partition_by)
     return replace(warehouse, **{name: stopping})
 
@@ -53,7 +53,7 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
     """Per table: its rows, its distinct sales or groups, and its summed quantity and amount."""
 
     def totals(name: str, keys: tuple[str, ...], quantity: str, amount: str) -> DataFrame:
-        rows = getattr(warehouse, name).read()
+        rows = warehouse.main_tables()[name].read()
         return rows.agg(
             F.lit(name).alias("table_name"),
             F.count("*").alias("row_count"),

@@ -1,5 +1,6 @@
 """Writing the history: one all-time summary of the fact table per run."""
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -7,29 +8,30 @@ from pyspark.sql import functions as F
 
 from salesflow import sql_fragments as sql
 from salesflow.operators.skew import Lookup
+from salesflow.operators.stamps import snapshot_at, stamp_snapshot
 from salesflow.operators.timeline import Timeline, distinct_days
-from salesflow.operators.totals import (
-    sale_totals,
-    sales_summary,
-    snapshot_at,
-    stamp_snapshot,
-    totals_over,
-    with_amounts,
-)
+from salesflow.operators.totals import sale_totals, sales_summary, totals_over, with_amounts
 from salesflow.plans.warehouse import working_warehouse
 from salesflow.schemas import GROUP_KEY, SUMMARY
 from salesflow.sources import datasets
 from salesflow.sources.tables import Table
 
+log = logging.getLogger(__name__)
 
-def append_snapshot(sales: DataFrame, history: Table, run_time: datetime) -> int:
-    """Append the summary of all sales as one snapshot, and return its number of rows.
 
-    A snapshot appears wholly or not at all, so a run time that is stored already adds nothing.
-    """
-    if not snapshot_at(history.create().read(), run_time).isEmpty():
+def has_snapshot(history: Table, run_time: datetime) -> bool:
+    """Tell whether a run's snapshot is stored. It appears wholly or not at all, so one row proves it."""
+    return not snapshot_at(history.create().read(), run_time).isEmpty()
+
+
+def append_snapshot(sales: DataFrame, history: Table, run_time: datetime) -> int:
+    """Append the summary of all sales as one snapshot, unless that run has one; return the rows written."""
+    if has_snapshot(history, run_time):
+        log.info("the snapshot of %s is stored already", run_time)
         return 0
-    return history.append(stamp_snapshot(sales_summary(sales), run_time))
+    written = history.append(stamp_snapshot(sales_summary(sales), run_time))
+    log.info("the snapshot of %s has %d rows", run_time, written)
+    return written
 
 
 def restate_history(sales: DataFrame, history: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from salesflow import sql_fragments as sql
 from salesflow.operators.conform import conform_text, failed_conversions, require_columns
@@ -14,14 +13,12 @@ from salesflow.operators.validate import null_rules, region_too_long, valid_rows
 from salesflow.plans.cleaning import quarantine_invalid
 from salesflow.plans.loading import insert_unseen
 from salesflow.plans.warehouse import working_warehouse
-from salesflow.schemas import SALE, SALE_KEY, SALE_VALUES, TEXT_SALE, with_fields
+from salesflow.schemas import SALE, SALE_KEY, SALE_VALUES
 from salesflow.sources import datasets
 from salesflow.sources.tables import ParquetTable, Table
 
 log = logging.getLogger(__name__)
 
-QUARANTINED_TEXT = with_fields(TEXT_SALE, violations=StringType())
-
 
 @dataclass(frozen=True)
 class ImportReport:
@@ -60,9 +57,8 @@ def conform_text_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def import_text_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the untyped delivery on top of the stored sales, and return the sales that were added."""
     warehouse = working_warehouse(spark, data_dir, "fact")
-    quarantine = ParquetTable(spark, f"{warehouse.root}/text_quarantine", QUARANTINED_TEXT)
     start = warehouse.fact.position()
-    import_text(datasets.text_delivery(spark, data_dir), warehouse.fact, quarantine, "sales_text")
+    import_text(datasets.text_delivery(spark, data_dir), warehouse.fact, warehouse.text_quarantine, "sales_text")
     return warehouse.fact.read_since(start)
 
 

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
@@ -12,10 +12,10 @@ from salesflow.functions.money import money_sum
 from salesflow.functions.times import month_start
 from salesflow.operators.counts import reconcile_load
 from salesflow.operators.dedup import one_row_per_snapshot
-from salesflow.operators.serving import in_region_order
 from salesflow.operators.skew import Lookup
+from salesflow.operators.stamps import snapshots_among
 from salesflow.plans.warehouse import working_warehouse
-from salesflow.schemas import SALE, SUMMARY, with_fields
+from salesflow.schemas import SALE, SNAPSHOT_KEY, with_fields
 from salesflow.sources import datasets
 from salesflow.sources.parquet import scratch_folder
 from salesflow.sources.tables import ParquetTable
@@ -38,9 +38,12 @@ def rewrite_by_month(sales: DataFrame, path: str) -> ParquetTable:
 
 
 def remove_serving_copies(serving: ParquetTable) -> int:
-    """Keep one row per region, product and time, in region order; return the number of rows removed."""
+    """Keep one row per region, product and time, and return the number of rows removed.
+
+    The rows that stay are sorted across all files. Their keys are unique, so the sort divides evenly.
+    """
     rows = serving.read()
-    removed = rows.count() - serving.replace(in_region_order(one_row_per_snapshot(rows)))
+    removed = rows.count() - serving.replace(one_row_per_snapshot(rows).orderBy(*SNAPSHOT_KEY))
     log.info("removed %d copies from %s", removed, serving.path)
     return removed
 
@@ -51,24 +54,29 @@ def archive_old_snapshots(history: ParquetTable, archive: ParquetTable) -> int:
     The history is only replaced once the archive is seen to hold every row that leaves it. Snapshots
     that a stopped attempt archived already are not archived again.
     """
-    rows, time = history.read(), ["aggregation_date"]
-    month = month_start(F.col("aggregation_date").cast("date"))
-    month_ends = Lookup(rows.groupBy(month).agg(F.max(*time).alias(*time)).select(time))
-    leaving = month_ends.join_to(rows, time, "anti")
-
-    archived_times = Lookup(archive.create().read().select(time).distinct())
-    archive.append(archived_times.join_to(leaving, time, "anti"))
-    leaving_times = Lookup(leaving.select(time).distinct())
-    check = reconcile_load(leaving, leaving_times.join_to(archive.read(), time, "semi")).first()
+    rows = history.read()
+    times = Lookup(_snapshot_fates(rows, archive.create().read())).rows
+    leaving = times.where(~F.col("is_kept"))
+    if leaving.isEmpty():
+        return 0
+    archive.append(snapshots_among(rows, leaving.where(~F.col("is_archived"))))
+    check = reconcile_load(snapshots_among(rows, leaving), snapshots_among(archive.read(), leaving)).first()
     if not check.is_complete:
         raise IncompleteWrite(f"the archive holds {check.loaded_rows} of {check.source_rows} rows to be moved")
-
-    if check.source_rows:
-        history.replace(month_ends.join_to(rows, time, "semi"))
+    history.replace(snapshots_among(rows, times.where("is_kept")))
     log.info("moved %d rows to %s", check.source_rows, archive.path)
     return check.source_rows
 
 
+def _snapshot_fates(history: DataFrame, archived: DataFrame) -> DataFrame:
+    """One row per time of the history: whether it is its month's last, and whether the archive has it."""
+    time = F.col("aggregation_date")
+    month_end = F.max(time).over(Window.partitionBy(month_start(time.cast("date"))))
+    in_archive = archived.select(time, F.lit(True).alias("is_archived")).distinct()
+    times = history.select(time).distinct().join(in_archive, "aggregation_date", "left").fillna(False)
+    return times.withColumn("is_kept", time == month_end)
+
+
 def compact_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the stored sales by month, and return the control totals of each month's folder."""
     monthly = rewrite_by_month(datasets.stored_sales(spark, data_dir), f"{scratch_folder(spark)}/fact_by_month")
@@ -92,7 +100,7 @@ def compact_serving_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def thin_summary_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thin a working copy of the history to each month's last snapshot, and return it."""
     warehouse = working_warehouse(spark, data_dir, "history")
-    archive_old_snapshots(warehouse.history, ParquetTable(spark, f"{warehouse.root}/archive", SUMMARY))
+    archive_old_snapshots(warehouse.history, warehouse.archive)
     return warehouse.history.read()
 
 

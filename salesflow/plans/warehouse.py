@@ -7,26 +7,30 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.schemas import CLEAN_SALE, QUARANTINED_SALE, SALE, SUMMARY
+from salesflow.errors import SalesflowError
+from salesflow.schemas import CLEAN_SALE, QUARANTINED_SALE, QUARANTINED_TEXT, SALE, SUMMARY
 from salesflow.sources import datasets
 from salesflow.sources.parquet import scratch_folder
-from salesflow.sources.tables import ParquetTable, Table
+from salesflow.sources.tables import ParquetTable, Table, tables_in
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Everything that the weekly job keeps between runs.
+    """Everything that the weekly job keeps between runs. A table is created when it is first written.
 
     Attributes:
         fact: One row per sale. Rows are only added, and the first version of a sale wins.
         history: One all-time summary by region and product per run.
         serving: The history as readers get it: no nulls, whole seconds, region order.
         raw: The latest generated batch.
-        clean: The latest batch with one valid row per sale.
+        clean: The latest batch with one row per sale.
         quarantine: Delivered rows that broke a constraint, with the reasons.
+        text_quarantine: The same for untyped deliveries, in their original text.
         set_aside: History rows that were not published because they hold a null.
+        archive: Snapshots that were thinned out of the history.
     """
 
+    spark: SparkSession
     root: str
     fact: Table
     history: Table
@@ -34,12 +38,15 @@ class Warehouse:
     raw: ParquetTable
     clean: ParquetTable
     quarantine: ParquetTable
+    text_quarantine: ParquetTable
     set_aside: ParquetTable
+    archive: ParquetTable
 
     @classmethod
     def at(cls, spark: SparkSession, root: str) -> Self:
         """The warehouse whose tables are Parquet folders under ``root``."""
         return cls(
+            spark=spark,
             root=root,
             fact=ParquetTable(spark, f"{root}/fact", SALE),
             history=ParquetTable(spark, f"{root}/history", SUMMARY, partition_by=("aggregation_date",)),
@@ -47,21 +54,38 @@ class Warehouse:
             raw=ParquetTable(spark, f"{root}/raw", SALE),
             clean=ParquetTable(spark, f"{root}/clean", CLEAN_SALE),
             quarantine=ParquetTable(spark, f"{root}/quarantine", QUARANTINED_SALE),
+            text_quarantine=ParquetTable(spark, f"{root}/text_quarantine", QUARANTINED_TEXT),
             set_aside=ParquetTable(spark, f"{root}/set_aside", SUMMARY),
+            archive=ParquetTable(spark, f"{root}/archive", SUMMARY),
         )
 
+    def main_tables(self) -> dict[str, Table]:
+        """The fact, history and serving tables by name; only these can be kept in a database."""
+        return {"fact": self.fact, "history": self.history, "serving": self.serving}
+
     def create_tables(self) -> Self:
-        """Create the fact, history and serving tables where they are missing."""
-        for table in (self.fact, self.history, self.serving):
+        """Create the main tables where they are missing."""
+        for table in self.main_tables().values():
             table.create()
         return self
 
+    def in_parquet(self, name: str) -> ParquetTable:
+        """A main table for a job that works on its files, which it cannot do in a database."""
+        table = self.main_tables()[name]
+        if not isinstance(table, ParquetTable):
+            raise SalesflowError(f"this job needs the {name} table in Parquet, not in a database")
+        return table
+
+    def obsolete_folders(self) -> list[str]:
+        """The folders under the root that a retention job may delete once no running job reads them."""
+        return [folder for table in tables_in(self.spark, self.root) for folder in table.obsolete_folders()]
+
 
 def working_warehouse(spark: SparkSession, data_dir: str, *filled: str) -> Warehouse:
     """A new warehouse in scratch space, whose ``filled`` tables start with the data folder's rows."""
     warehouse = Warehouse.at(spark, scratch_folder(spark))
     for name in filled:
-        getattr(warehouse, name).create(adopt=datasets.path_of(data_dir, datasets.STARTING_ROWS[name]))
+        warehouse.in_parquet(name).create(adopt=datasets.path_of(data_dir, datasets.STARTING_ROWS[name]))
     return warehouse
 
 
@@ -88,7 +112,7 @@ def create_sales_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.create_tables()
     described = (
         describe_table(name, ParquetTable.open(spark, f"{warehouse.root}/{name}").read())
-        for name in ("fact", "history", "serving")
+        for name in warehouse.main_tables()
     )
     return reduce(DataFrame.unionByName, described)
 

@@ -9,8 +9,8 @@ from salesflow.operators.key_filter import KEY_FILTER, build_key_filter, probe_k
 from salesflow.operators.sampling import stratified_sample
 from salesflow.schemas import GROUP_KEY
 from salesflow.sources import datasets
-from salesflow.sources.parquet import scratch_folder
-from salesflow.sources.tables import ParquetTable
+from salesflow.sources.parquet import parquet_scan, scratch_folder
+from salesflow.sources.tables import ParquetTable, parquet_overwrite
 
 # 2**14 HyperLogLog registers: at most 16 KB a sketch, and a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -25,15 +25,12 @@ def customers_per_group(sales: DataFrame) -> DataFrame:
     )
 
 
-def store_customer_sketches(sales: DataFrame, path: str) -> ParquetTable:
-    """Replace the table at ``path`` with one sketch of the customers per region and week."""
+def customer_sketches(sales: DataFrame) -> DataFrame:
+    """One sketch of the customers per region and week, to be stored and combined later."""
     weeks = sales.dropna(subset=["customer_id", "sale_date"]).withColumn("week_start", week_start("sale_date"))
-    sketches = weeks.groupBy("region", "week_start").agg(
+    return weeks.groupBy("region", "week_start").agg(
         F.count("*").alias("sale_count"), _customer_sketch().alias("customers")
     )
-    table = ParquetTable(sales.sparkSession, path, sketches.schema)
-    table.replace(sketches)
-    return table
 
 
 def customer_reach(sketches: DataFrame) -> DataFrame:
@@ -65,6 +62,11 @@ def store_key_filter(sales: DataFrame, path: str) -> ParquetTable:
     return table
 
 
+def trial_sample(sales: DataFrame, one_in: int = 100, seed: int = 0) -> DataFrame:
+    """A repeatable sample with the same share of every region's sales, and at least one from each."""
+    return stratified_sample(sales, ["region"], "sale_id", one_in, seed)
+
+
 def _customer_sketch() -> Column:
     return F.hll_sketch_agg("customer_id", _SKETCH_BITS)
 
@@ -76,8 +78,9 @@ def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_customer_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store weekly customer sketches, and estimate each region's weekly and all-time reach from them."""
-    sales = datasets.stored_sales(spark, data_dir)
-    return customer_reach(store_customer_sketches(sales, f"{scratch_folder(spark)}/sketches").read())
+    sketches = customer_sketches(datasets.stored_sales(spark, data_dir))
+    location = parquet_overwrite(sketches, f"{scratch_folder(spark)}/sketches")
+    return customer_reach(parquet_scan(spark, location, sketches.schema))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,6 +94,6 @@ def approx_stored_key_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return probe_key_filter(datasets.deliveries(spark, data_dir), "sale_id", stored.read())
 
 
-def stratified_trial_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+def stratified_trial_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a repeatable one-percent sample of the stored sales of every region."""
-    return stratified_sample(datasets.stored_sales(spark, data_dir), ["region"], "sale_id", 100, seed)
+    return trial_sample(datasets.stored_sales(spark, data_dir))

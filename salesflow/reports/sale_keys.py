@@ -20,12 +20,16 @@ from salesflow.sources import datasets
 
 
 def conflicting_keys(deliveries: DataFrame) -> DataFrame:
-    """The keys that a primary key would refuse. One with a single version is a harmless repeat."""
-    return key_violations(
-        deliveries,
-        SALE_KEY,
-        F.count_distinct(F.struct(*SALE_VALUES)).alias("version_count"),
-        F.count_distinct("run_date").alias("delivery_count"),
+    """The keys that a primary key would refuse. One with a single version is a harmless repeat.
+
+    Versions and deliveries are counted apart: two distinct counts in one aggregation would shuffle
+    every whole row three times.
+    """
+    refused = key_violations(deliveries, SALE_KEY, F.count_distinct("run_date").alias("delivery_count"))
+    versions = deliveries.select(F.col("sale_id").alias("version_of"), *SALE_VALUES).distinct()
+    rivals = versions.groupBy("version_of").count().where(F.col("count") > 1)
+    return refused.join(rivals, F.col("sale_id").eqNullSafe(F.col("version_of")), "left").select(
+        "sale_id", "row_count", F.coalesce("count", F.lit(1)).alias("version_count"), "delivery_count"
     )
 
 
@@ -58,7 +62,7 @@ def never_valid_sales(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
         F.max("run_date").alias("last_run_date"),
         names_of({name: F.bool_or(fault) for name, fault in at_fault.items()}).alias("bad_columns"),
     )
-    recovered = valid_rows(deliveries, rules).select("sale_id").union(stored.select("sale_id")).distinct()
+    recovered = valid_rows(deliveries, rules).select("sale_id").union(stored.select("sale_id"))
     return new_rows(failed, recovered, SALE_KEY)
 
 

@@ -23,6 +23,11 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def shared_folder(spark: SparkSession) -> str | None:
+    """The folder for intermediate results that the cluster names, if it names one."""
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+
+
 def hot_key_rows(spark: SparkSession) -> int:
     """The number of rows from which one key is spread over several tasks."""
     return int(spark.conf.get("spark.salesflow.hotKeyRows", "100000"))

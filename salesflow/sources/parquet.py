@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from salesflow.errors import SalesflowError
-from salesflow.session import runs_on_one_machine
+from salesflow.operators.conform import require_columns
+from salesflow.schemas import DELIVERED_SALE, SALE
+from salesflow.session import runs_on_one_machine, shared_folder
 from salesflow.sources.files import Files
 
 # About 250 MB of sales. It only comes into play when one task writes more than that.
@@ -24,6 +26,15 @@ def parquet_scan(spark: SparkSession, path: str, schema: StructType | None = Non
     return spark.read.schema(schema).parquet(path).select(schema.names)
 
 
+def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
+    """Read delivered sales with the declared schema; ``run_date`` is null if the files have none.
+
+    Spark would read any other missing column as nulls too, so such a delivery is refused here.
+    """
+    require_columns(parquet_scan(spark, path), SALE)
+    return parquet_scan(spark, path, DELIVERED_SALE)
+
+
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
     """Write rows to a new folder and return their number, counted while they are written."""
     written = Observation()
@@ -37,7 +48,7 @@ def scratch_folder(spark: SparkSession) -> str:
 
     It lies under ``spark.checkpoint.dir``. Only a local session may leave that setting out.
     """
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    shared = shared_folder(spark)
     if not shared:
         if not runs_on_one_machine(spark):
             raise SalesflowError("set spark.checkpoint.dir to a folder that all executors share")

@@ -187,6 +187,13 @@ class ParquetTable:
         return self._files.names_in(self.location(), "append=")
 
 
+def tables_in(spark: SparkSession, folder: str) -> list[ParquetTable]:
+    """The Parquet tables that lie directly in a folder."""
+    files = Files(spark, folder)
+    paths = (f"{folder}/{name}" for name in files.names_in(folder))
+    return [ParquetTable.open(spark, path) for path in paths if files.exists(_declaration_path(path))]
+
+
 def ensure_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Create a Parquet table where there is none, and return its rows."""
     return ParquetTable(spark, path, schema).create().read()

@@ -1,6 +1,6 @@
 """The folder that a stream watches: reading it, draining it, and replaying a table through it."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

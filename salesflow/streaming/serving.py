@@ -1,11 +1,11 @@
 """Publishing history rows as they are written."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesflow import sql_fragments as sql
-from salesflow.operators.keys import new_rows
-from salesflow.operators.serving import cut_to_seconds, in_region_order, incomplete_rows, servable_rows
-from salesflow.operators.skew import Lookup
+from salesflow.operators.serving import cut_to_seconds, in_region_order, servable_rows, unservable_rows
+from salesflow.operators.stamps import snapshots_among
 from salesflow.plans.warehouse import Warehouse, working_warehouse
 from salesflow.schemas import SUMMARY
 from salesflow.sources import datasets
@@ -13,11 +13,15 @@ from salesflow.streaming.inbox import batch_label, drain, read_inbox, replay_in_
 
 
 def unserved_rows(history: DataFrame, served: DataFrame) -> DataFrame:
-    """The distinct servable rows that equal no served row. Only the snapshots in question are compared."""
-    rows = servable_rows(history)
-    times = Lookup(rows.select("aggregation_date").distinct())
-    rivals = times.join_to(served, ["aggregation_date"], "semi").select(SUMMARY.names)
-    return new_rows(rows.distinct(), rivals.distinct(), SUMMARY.names)
+    """The distinct servable rows that equal no served row.
+
+    Only the snapshots in question are read from the serving table, and one aggregation both drops
+    the repeats and compares the two sides.
+    """
+    rivals = snapshots_among(served, cut_to_seconds(history.select("aggregation_date")).distinct())
+    offered = servable_rows(history).withColumn("is_new", F.lit(True))
+    both = offered.unionByName(rivals.withColumn("is_new", F.lit(False)))
+    return both.groupBy(SUMMARY.names).agg(F.bool_and("is_new").alias("is_new")).where("is_new").drop("is_new")
 
 
 def follow_history(
@@ -34,8 +38,7 @@ def follow_history(
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        with_nulls = cut_to_seconds(incomplete_rows(batch)).hint("rebalance")
-        warehouse.set_aside.append(with_nulls, batch_label(batch, batch_id))
+        warehouse.set_aside.append(unservable_rows(batch), batch_label(batch, batch_id))
         warehouse.serving.append(in_region_order(unserved_rows(batch, warehouse.serving.read())))
 
     warehouse.serving.create()
