@@ -2,11 +2,14 @@
 
 import os
 from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from salesflow.plans.warehouse import Warehouse
 from salesflow.session import session_builder
+from salesflow.sources.jdbc import Database, session_database
 from tests import samples
 
 
@@ -59,6 +62,16 @@ def either_scale(request: pytest.FixtureRequest) -> None:
         request.getfixturevalue("at_scale")
 
 
+@pytest.fixture
+def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
+    return Warehouse.at(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(scope="session")
+def database(spark: SparkSession) -> Database:
+    return session_database(spark)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
@@ -77,3 +90,13 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return samples.write_data_folder(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["small_dir", "medium_dir"])
+def typical_dir(request: pytest.FixtureRequest) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(params=["small_dir", "odd_dir", "empty_dir"])
+def any_dir(request: pytest.FixtureRequest) -> str:
+    return request.getfixturevalue(request.param)
