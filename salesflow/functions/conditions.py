@@ -15,7 +15,7 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 def any_null(columns: Iterable[str]) -> Column:
     """True where at least one of the columns is null. NaN and empty text are not null."""
-    return any_of(F.isnull(name) for name in columns)
+    return F.expr(" OR ".join(f"`{name}` IS NULL" for name in columns))
 
 
 def names_of(conditions: Mapping[str, Column]) -> Column:

@@ -26,7 +26,7 @@ def conform_schema(rows: DataFrame, schema: StructType) -> DataFrame:
         for field in schema
         if types[field.name] != field.dataType
     }
-    return (rows.withColumns(casts) if casts else rows).select(schema.names)
+    return (rows.withColumns(casts) if casts else rows).to(schema.toNullable())
 
 
 def text_conversions(schema: StructType) -> dict[str, Column]:

@@ -11,7 +11,7 @@ from salesflow.errors import SalesflowError
 from salesflow.schemas import CLEAN_SALE, QUARANTINED_SALE, QUARANTINED_TEXT, SALE, SUMMARY
 from salesflow.sources import datasets
 from salesflow.sources.parquet import scratch_folder
-from salesflow.sources.tables import ParquetTable, Table, tables_in
+from salesflow.sources.tables import ParquetTable, Table, ensure_table, tables_in
 
 
 @dataclass(frozen=True)
@@ -109,12 +109,8 @@ def create_sales_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = working_warehouse(spark, data_dir).create_tables()
     warehouse.fact.append(datasets.stored_sales(spark, data_dir))
     warehouse.history.append(datasets.history(spark, data_dir))
-    warehouse.create_tables()
-    described = (
-        describe_table(name, ParquetTable.open(spark, f"{warehouse.root}/{name}").read())
-        for name in warehouse.main_tables()
-    )
-    return reduce(DataFrame.unionByName, described)
+    tables = {name: ensure_table(spark, table.path, table.schema) for name, table in warehouse.main_tables().items()}
+    return reduce(DataFrame.unionByName, (describe_table(name, rows) for name, rows in tables.items()))
 
 
 TABLE_COLUMNS_SQL = "\nUNION ALL\n".join(

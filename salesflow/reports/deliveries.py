@@ -7,6 +7,7 @@ from salesflow import sql_fragments as sql
 from salesflow.functions.conditions import any_null
 from salesflow.functions.money import money_sum
 from salesflow.functions.times import month_start
+from salesflow.operators.counts import row_count
 from salesflow.operators.dedup import first_valid_sales
 from salesflow.operators.keys import new_rows
 from salesflow.operators.totals import sales_summary
@@ -54,7 +55,7 @@ def account_for_rows(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
     )
     # This window sees one row per delivery day.
     inserted_so_far = F.sum("inserted_rows").over(Window.orderBy("run_date"))
-    return audit.withColumn("fact_rows", stored.agg(F.count("*")).scalar() + inserted_so_far)
+    return audit.withColumn("fact_rows", row_count(stored).scalar() + inserted_so_far)
 
 
 def precheck_batches(handover: DataFrame, stored: DataFrame) -> DataFrame:

@@ -23,7 +23,8 @@ def parquet_scan(spark: SparkSession, path: str, schema: StructType | None = Non
     """Read a Parquet dataset with the declared schema, or with the files' own if none is given."""
     if schema is None:
         return spark.read.parquet(path)
-    return spark.read.schema(schema).parquet(path).select(schema.names)
+    # A scan puts the columns that name folders last, and adds those that the schema leaves out.
+    return spark.read.schema(schema).parquet(path).to(schema.toNullable())
 
 
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:

@@ -114,11 +114,11 @@ class ParquetTable:
         if position.version != self._version():
             raise SalesflowError(f"{self.path} has been replaced since position {position}")
         location = self._version_folder(position.version)
-        folders = [f"{location}/{name}" for name in self._appends()[position.appends :]]
+        folders = [f"{location}/{name}" for name in self._appends(position.version)[position.appends :]]
         if not folders:
             return self.read().limit(0)
         reader = self.spark.read.schema(self.schema).option("basePath", location)
-        return reader.parquet(*folders).select(self.schema.names)
+        return reader.parquet(*folders).to(self.schema.toNullable())
 
     def append(self, rows: DataFrame, label: str | None = None) -> int:
         """Add rows, all or none, and return their number.
@@ -126,7 +126,7 @@ class ParquetTable:
         An append with a ``label`` happens once: repeating the label adds nothing and returns 0.
         """
         self.create()
-        if label in self.labels():
+        if label and label in self.labels():
             return 0
         staged = self._staging_path()
         written = self._stage(rows, staged)
@@ -155,11 +155,12 @@ class ParquetTable:
         return self._version_folder(self._version())
 
     def position(self) -> Position:
-        return Position(self._version(), len(self._appends()))
+        version = self._version()
+        return Position(version, len(self._appends(version)))
 
     def labels(self) -> list[str]:
         """The labels of the writes that make up the current version, oldest first."""
-        return [unquote(name.partition("-")[2]) for name in self._appends() if "-" in name]
+        return [unquote(name.partition("-")[2]) for name in self._appends(self._version()) if "-" in name]
 
     def obsolete_folders(self) -> list[str]:
         """Replaced versions and remains of stopped writes, which may go once no job uses the table."""
@@ -183,8 +184,8 @@ class ParquetTable:
     def _version_folder(self, version: int) -> str:
         return f"{self.path}/v{version:06d}"
 
-    def _appends(self) -> list[str]:
-        return self._files.names_in(self.location(), "append=")
+    def _appends(self, version: int) -> list[str]:
+        return self._files.names_in(self._version_folder(version), "append=")
 
 
 def tables_in(spark: SparkSession, folder: str) -> list[ParquetTable]:
@@ -195,8 +196,9 @@ def tables_in(spark: SparkSession, folder: str) -> list[ParquetTable]:
 
 
 def ensure_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Create a Parquet table where there is none, and return its rows."""
-    return ParquetTable(spark, path, schema).create().read()
+    """Create a Parquet table where there is none, and return its rows. An existing one keeps its columns."""
+    ParquetTable(spark, path, schema).create()
+    return ParquetTable.open(spark, path).read()
 
 
 def parquet_overwrite(rows: DataFrame, path: str) -> str:
