@@ -12,6 +12,8 @@ from datetime import date, datetime
 from pathlib import Path
 from typing import get_args
 
+from pyspark.errors import AnalysisException
+
 from salesflow.cli.commands import COMMANDS
 from salesflow.cli.reports import REPORTS
 from salesflow.errors import SalesflowError
@@ -47,7 +49,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         warehouse = with_database_tables(Warehouse.at(session_builder().getOrCreate(), root), databases)
         result = command(warehouse, **options)
-    except SalesflowError as error:
+    except (SalesflowError, AnalysisException) as error:
         print(f"salesflow: {error}", file=sys.stderr)
         return 1
     print(json.dumps(result, default=lambda value: asdict(value) if is_dataclass(value) else str(value)))

@@ -13,7 +13,17 @@ from salesflow.operators.conform import conform_schema
 from salesflow.operators.dedup import first_valid_sales
 from salesflow.operators.totals import sales_summary
 from salesflow.plans.warehouse import Warehouse
-from salesflow.reports import customers, deliveries, estimates, feed_quality, history, revenue, sale_keys, typical_sale
+from salesflow.reports import (
+    customers,
+    deliveries,
+    entry_errors,
+    estimates,
+    feed_quality,
+    history,
+    revenue,
+    sale_keys,
+    typical_sale,
+)
 from salesflow.schemas import DELIVERED_SALE, HANDED_OVER_SALE
 from salesflow.sources.parquet import parquet_scan
 
@@ -64,6 +74,9 @@ REPORTS: dict[str, Callable[[ReportInputs], DataFrame]] = {
     "range-rules": lambda of: feed_quality.count_broken_rules(of.delivered, feed_quality.range_rules()),
     "column-profile": lambda of: feed_quality.profile_columns(of.delivered),
     "amount-quantiles": lambda of: estimates.amount_quantiles(of.delivered),
+    "region-spellings": lambda of: entry_errors.spellings_of_regions(of.sales),
+    "mistyped-sales": lambda of: entry_errors.implausible_prices(of.sales),
+    "keyless-sales": lambda of: entry_errors.sales_without_an_id(of.delivered, of.sales),
     "current-summary": lambda of: history.newest_figures(of.serving),
     "snapshot-changes": lambda of: history.changes_between_snapshots(of.history),
     "reconcile-serving": lambda of: history.serving_differences(of.history, of.serving),
@@ -84,6 +97,7 @@ REPORTS: dict[str, Callable[[ReportInputs], DataFrame]] = {
     "trial-sample": lambda of: estimates.trial_sample(of.sales),
     "region-index": lambda of: region_index.region_price_index(of.sales),
     "segments": lambda of: segments.segment_customers(of.sales),
+    "demand-forecast": lambda of: demand.forecast_demand(of.sales),
     "demand-backtest": lambda of: demand.backtest_demand(of.sales),
     "expected-amounts": lambda of: sale_amount.expected_amounts(of.sales, of.as_of),
     "repeat-purchases": lambda of: repeat_purchase.score_repeat_purchases(of.sales, of.as_of),

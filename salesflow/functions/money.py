@@ -22,6 +22,11 @@ def to_cents(amount: str) -> Column:
     return F.rint(F.col(amount) * 100)
 
 
+def to_the_cent(amount: Column) -> Column:
+    """An amount rounded to whole cents, such as a difference of two totals."""
+    return F.rint(amount * 100) / 100
+
+
 def from_cents(cents: Column) -> Column:
     """A number of cents as an amount."""
     return cents / 100

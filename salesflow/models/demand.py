@@ -1,4 +1,9 @@
-"""One-week-ahead forecasts of each product's units."""
+"""One-week-ahead forecasts of each product's units.
+
+A forecast is the exponentially weighted mean of the product's earlier weeks, counting those without
+sales. As that follows a seasonal peak slowly, it is scaled by how far all products together were
+above or below their own mean in the week before. Nothing dated in or after a week enters its forecast.
+"""
 
 from datetime import date, timedelta
 
@@ -12,19 +17,23 @@ from salesflow.sources import datasets
 _DECAY = 0.9
 
 
+def forecast_demand(sales: DataFrame) -> DataFrame:
+    """Forecast each known product's units for the week after the last full week of the sales."""
+    return _forecast_weeks(sales, weeks_back=0, weeks=1).drop("actual_quantity")
+
+
 def backtest_demand(sales: DataFrame, weeks: int = 12) -> DataFrame:
-    """Forecast each known product's units for each of the last ``weeks`` full weeks, beside the actuals.
+    """Forecast each known product's units for each of the last ``weeks`` full weeks, beside the actuals."""
+    return _forecast_weeks(sales, weeks_back=weeks, weeks=weeks)
 
-    A forecast is the exponentially weighted mean of the product's earlier weeks, counting those
-    without sales. As that follows a seasonal peak slowly, it is scaled by how far all products
-    together were above or below their own mean in the week before. Nothing dated in or after a week
-    enters its forecast.
-    """
+
+def _forecast_weeks(sales: DataFrame, weeks_back: int, weeks: int) -> DataFrame:
+    """Forecast ``weeks`` weeks in a row, starting ``weeks_back`` before the end of the last full week."""
     units = sales.select("product_id", "sale_date", "quantity").dropna()
     # One row per calendar day.
     market = dict(units.groupBy("sale_date").agg(F.sum("quantity")).collect())
     day_after = max(market, default=date.today()) + timedelta(days=1)
-    first_monday = day_after - timedelta(weeks=weeks, days=day_after.weekday())
+    first_monday = day_after - timedelta(weeks=weeks_back, days=day_after.weekday())
     season = [_market_swing(market, first_monday + timedelta(weeks=week)) for week in range(weeks)]
 
     sale_week = F.floor(F.datediff("sale_date", F.lit(first_monday)) / 7).cast("int").alias("sale_week")
@@ -62,6 +71,11 @@ def _market_swing(daily_units: dict[date, int], monday: date) -> float:
     return min(max(last_week / mean, 0.25), 4.0) ** 0.5 if mean > 0 else 1.0
 
 
+def next_week_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast the coming week's units of each product of the stored sales."""
+    return forecast_demand(datasets.stored_sales(spark, data_dir))
+
+
 def weekly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest the demand forecast over the last twelve full weeks of the stored sales."""
     return backtest_demand(datasets.stored_sales(spark, data_dir))

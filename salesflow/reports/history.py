@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesflow import sql_fragments as sql
-from salesflow.functions.money import from_cents, is_finite, money_sum, to_cents
+from salesflow.functions.money import is_finite, money_sum, to_the_cent
 from salesflow.operators.dedup import dedup_by_key, largest_figures_first, one_row_per_snapshot
 from salesflow.operators.serving import servable_rows
 from salesflow.operators.skew import salted_join
@@ -22,12 +22,11 @@ def changes_between_snapshots(history: DataFrame) -> DataFrame:
     """What each region and product sold since its previous snapshot."""
     # Copies are dropped first, which leaves the window one row per run.
     by_time = Window.partitionBy(*GROUP_KEY).orderBy("aggregation_date")
-    cents = to_cents("total_amount")
     return one_row_per_snapshot(history).select(
         *SNAPSHOT_KEY,
         F.lag("aggregation_date").over(by_time).alias("previous_date"),
         (F.col("total_quantity") - F.lag("total_quantity").over(by_time)).alias("quantity_change"),
-        from_cents(cents - F.lag(cents).over(by_time)).alias("amount_change"),
+        to_the_cent(F.col("total_amount") - F.lag("total_amount").over(by_time)).alias("amount_change"),
     )
 
 

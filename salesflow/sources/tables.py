@@ -130,8 +130,9 @@ class ParquetTable:
             return 0
         staged = self._staging_path()
         written = self._stage(rows, staged)
-        version, appends = self.position()
-        self._files.rename(staged, f"{self._version_folder(version)}/{_append_name(appends + 1, label)}")
+        if written or label:
+            version, appends = self.position()
+            self._files.rename(staged, f"{self._version_folder(version)}/{_append_name(appends + 1, label)}")
         return written
 
     def replace(self, rows: DataFrame, label: str | None = None, expected_rows: int | None = None) -> int:
@@ -163,7 +164,7 @@ class ParquetTable:
         return [unquote(name.partition("-")[2]) for name in self._appends(self._version()) if "-" in name]
 
     def obsolete_folders(self) -> list[str]:
-        """Replaced versions and remains of stopped writes, which may go once no job uses the table."""
+        """Replaced versions and remains of stopped or empty writes, which may go once no job uses the table."""
         replaced = [f"{self.path}/{name}" for name in self._files.names_in(self.path, "v")[:-1]]
         staging = f"{self.path}/_staging"
         return replaced + [f"{staging}/{name}" for name in self._files.names_in(staging)]
@@ -191,6 +192,8 @@ class ParquetTable:
 def tables_in(spark: SparkSession, folder: str) -> list[ParquetTable]:
     """The Parquet tables that lie directly in a folder."""
     files = Files(spark, folder)
+    if not files.exists(folder):
+        raise SalesflowError(f"there is no folder {folder}")
     paths = (f"{folder}/{name}" for name in files.names_in(folder))
     return [ParquetTable.open(spark, path) for path in paths if files.exists(_declaration_path(path))]
 

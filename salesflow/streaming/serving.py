@@ -15,7 +15,7 @@ from salesflow.streaming.inbox import batch_label, drain, read_inbox, replay_in_
 def unserved_rows(history: DataFrame, served: DataFrame) -> DataFrame:
     """The distinct servable rows that equal no served row.
 
-    Only the snapshots in question are read from the serving table, and one aggregation both drops
+    Of the serving table, only the snapshots in question are shuffled. One aggregation both drops
     the repeats and compares the two sides.
     """
     rivals = snapshots_among(served, cut_to_seconds(history.select("aggregation_date")).distinct())

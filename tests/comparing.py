@@ -10,7 +10,7 @@ from tests.samples import DATASETS
 
 # Quotients and interpolations may differ in their last digits. Every other value must be equal.
 UNROUNDED = {"average_sale_amount", "clipped_average", "median_amount", "p90_amount"}
-UNROUNDED |= {"revenue_share", "cumulative_share"}
+UNROUNDED |= {"revenue_share", "cumulative_share", "usual_unit_price", "price_ratio"}
 
 SPARK_TYPES = {
     "BIGINT": "bigint",

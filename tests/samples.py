@@ -82,7 +82,8 @@ def _arrow_table(rows: Iterable[tuple], schema: StructType) -> pa.Table:
     return pa.Table.from_pylist(records, to_arrow_schema(schema))
 
 
-_ODD_REGIONS = [None, "", "north", "East ", "Süd", "Süd", "O'Quay, \"Old\"", "\U0001f332" * 20, "a/b=%"]
+_ODD_REGIONS = [None, "", "north", "East ", "Süd", "Su\N{COMBINING DIAERESIS}d"]
+_ODD_REGIONS += ["O'Quay, \"Old\"", "\U0001f332" * 20, "a/b=%"]
 _LONG_REGIONS = ["x" * 21, "North" + " " * 16, "line\nbreak " * 300]
 _ODD_DAYS = [None, date(1970, 1, 1), date(1969, 12, 31), date(1, 1, 1), date(2024, 2, 29), date(2099, 1, 1)]
 _ODD_AMOUNTS = [None, NAN, INF, -INF, 0.0, -0.0, -25.5, 0.01, 83_600.0]

@@ -16,7 +16,16 @@ from salesflow.plans import (
     warehouse,
     weekly,
 )
-from salesflow.reports import customers, deliveries, feed_quality, history, revenue, sale_keys, typical_sale
+from salesflow.reports import (
+    customers,
+    deliveries,
+    entry_errors,
+    feed_quality,
+    history,
+    revenue,
+    sale_keys,
+    typical_sale,
+)
 from salesflow.streaming import ingest, serving, summaries, validation
 from tests.comparing import assert_matches_sql
 
@@ -56,6 +65,9 @@ SQL_OF_QUERY = {
     sale_keys.sale_id_gaps: sale_keys.SALE_ID_GAPS_SQL,
     feed_quality.range_rule_report: feed_quality.BROKEN_RANGES_SQL,
     feed_quality.delivery_column_profile: feed_quality.COLUMN_PROFILE_SQL,
+    entry_errors.region_spellings: entry_errors.REGION_SPELLINGS_SQL,
+    entry_errors.mistyped_sales: entry_errors.IMPLAUSIBLE_PRICES_SQL,
+    entry_errors.keyless_sales: entry_errors.SALES_WITHOUT_AN_ID_SQL,
     history.current_summary: history.NEWEST_FIGURES_SQL,
     history.snapshot_changes: history.SNAPSHOT_CHANGES_SQL,
     history.reconcile_serving: history.SERVING_DIFFERENCES_SQL,

@@ -85,9 +85,18 @@ def test_a_refused_batch_fails_the_command_with_its_reason(warehouse, tmp_path,
     assert "repeated_new_key" in capsys.readouterr().err
 
 
-def test_a_report_on_deliveries_asks_for_them(warehouse, tmp_path, capsys):
-    assert main(["report", "--root", warehouse.root, "--name", "range-rules", "--output", str(tmp_path / "out")]) == 1
-    assert "--source" in capsys.readouterr().err
+@pytest.mark.parametrize(
+    ("arguments", "complaint"),
+    [
+        ("report --name range-rules --output unused", "--source"),
+        ("run --source no-such-delivery", "does not exist"),
+        ("publish", "no table"),
+        ("list-obsolete", "no folder"),
+    ],
+)
+def test_missing_input_fails_with_a_message(warehouse, capsys, arguments, complaint):
+    assert main([*arguments.split(), "--root", warehouse.root]) == 1
+    assert complaint in capsys.readouterr().err
 
 
 @pytest.mark.parametrize("name", REPORTS)

@@ -37,7 +37,7 @@ def test_is_finite(spark):
     ("data_type", "accepted", "refused"),
     [
         (LongType(), {"007": 7, "+7": 7, " -7\r\n": -7, str(2**63 - 1): 2**63 - 1}, ["3.0", "１２", str(2**63), "- 1"]),
-        (IntegerType(), {"-2147483648": -(2**31), "0" * 40 + "1": 1}, ["2147483648", "1 2", " 7"]),
+        (IntegerType(), {"-2147483648": -(2**31), "0" * 40 + "1": 1}, ["2147483648", "1 2", "\xa07"]),
         (DoubleType(), {"12.50": 12.5, "\t+3": 3.0}, ["NaN", "1.5e2", "12,50", "5.", ".5", "49.9d", "9" * 400]),
         (DateType(), {" 2024-02-29 ": date(2024, 2, 29)}, ["2024-1-5", "2023-02-29", "0000-01-01", "2024-01-05T00"]),
     ],

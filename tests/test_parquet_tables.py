@@ -44,6 +44,11 @@ def test_a_reader_keeps_the_rows_that_it_started_with(spark, table):
     assert_rows(table.read(), [Sale(2), Sale(3)])
 
 
+def test_an_empty_append_leaves_no_trace_in_the_table(spark, table):
+    start = table.position()
+    assert (table.append(frame(spark, [])), table.position()) == (0, start)
+
+
 def test_a_labelled_append_happens_once(spark, table):
     label = "week 1/a=b-c%20"
     assert [table.append(frame(spark, [Sale(2)]), label) for _ in range(2)] == [1, 0]
