@@ -51,7 +51,7 @@ def upsert_sale_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all deliveries into the stored sales, and return the merged table."""
     warehouse = working_warehouse(spark, data_dir, "fact")
     deliveries = datasets.deliveries(spark, data_dir)
-    return apply_corrections(deliveries, warehouse.fact, warehouse.quarantine, "sales_raw")
+    return apply_corrections(deliveries, warehouse.in_parquet("fact"), warehouse.quarantine, "sales_raw")
 
 
 MERGED_SALES_SQL = f"""

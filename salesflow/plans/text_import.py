@@ -57,9 +57,10 @@ def conform_text_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def import_text_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the untyped delivery on top of the stored sales, and return the sales that were added."""
     warehouse = working_warehouse(spark, data_dir, "fact")
-    start = warehouse.fact.position()
-    import_text(datasets.text_delivery(spark, data_dir), warehouse.fact, warehouse.text_quarantine, "sales_text")
-    return warehouse.fact.read_since(start)
+    fact = warehouse.in_parquet("fact")
+    start = fact.position()
+    import_text(datasets.text_delivery(spark, data_dir), fact, warehouse.text_quarantine, "sales_text")
+    return fact.read_since(start)
 
 
 def _bare(column: str) -> str:

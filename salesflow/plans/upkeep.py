@@ -92,7 +92,7 @@ def compact_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_serving_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rid a working copy of the serving table of its repeated rows, and return it."""
-    serving = working_warehouse(spark, data_dir, "serving").serving
+    serving = working_warehouse(spark, data_dir, "serving").in_parquet("serving")
     remove_serving_copies(serving)
     return serving.read()
 
@@ -100,7 +100,7 @@ def compact_serving_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def thin_summary_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thin a working copy of the history to each month's last snapshot, and return it."""
     warehouse = working_warehouse(spark, data_dir, "history")
-    archive_old_snapshots(warehouse.history, warehouse.archive)
+    archive_old_snapshots(warehouse.in_parquet("history"), warehouse.archive)
     return warehouse.history.read()
 
 

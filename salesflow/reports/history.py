@@ -76,19 +76,25 @@ def compare_with_known_average(sales: DataFrame, history: DataFrame) -> DataFram
     """Each sale beside the last positive average known for its region and product before its day.
 
     Each group's average is carried forward over the snapshot days, and each sale finds the last of
-    those days before its own. The as-of lookup is then an equi-join with one partner per sale.
+    those days before its own. The as-of lookup is then an equi-join with one partner per sale,
+    and sales older than the history need not be shuffled for it.
     """
     usable = history.where(is_finite("average_sale_amount") & (F.col("average_sale_amount") > 0))
     usable = usable.select(*SNAPSHOT_KEY, "average_sale_amount").dropna(subset=list(GROUP_KEY))
-    timeline = Timeline(distinct_days(history, "aggregation_date"))
+    days = distinct_days(history, "aggregation_date")
+    timeline = Timeline(days)
     last_of_day = dedup_by_key(
         timeline.with_step(usable, F.col("aggregation_date")),
         [*GROUP_KEY, "step"],
         [F.desc("aggregation_date"), F.desc("average_sale_amount")],
     )
     known = timeline.carry_forward(last_of_day, GROUP_KEY)
-    dated = timeline.with_step(sales, F.col("sale_date")).withColumn("step", F.col("step") - 1)
-    return salted_join(dated, known, [*GROUP_KEY, "step"], "left").select(
+
+    is_after_a_snapshot = F.col("sale_date") > F.lit(min(days, default=None))
+    dated = timeline.with_step(sales.where(is_after_a_snapshot), F.col("sale_date"))
+    matched = salted_join(dated.withColumn("step", F.col("step") - 1), known, [*GROUP_KEY, "step"], "left")
+    unmatched = sales.where(~is_after_a_snapshot.eqNullSafe(True))
+    return matched.unionByName(unmatched, allowMissingColumns=True).select(
         "sale_id",
         "aggregation_date",
         "average_sale_amount",

@@ -37,7 +37,9 @@ def changed_stored_sales(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
     """The stored sales that were delivered again with other values, and the columns that differ."""
     known = stored.select("sale_id", *(F.col(name).alias(f"stored_{name}") for name in SALE_VALUES))
     differs = {name: ~F.col(name).eqNullSafe(F.col(f"stored_{name}")) for name in SALE_VALUES}
-    changed = salted_join(deliveries, known, SALE_KEY).where(any_of(differs.values()))
+    # Ids are issued in sequence, so this bound keeps most of a delivery out of the shuffle.
+    resent = deliveries.where(F.col("sale_id") <= F.lit(stored.agg(F.max("sale_id")).first()[0]))
+    changed = salted_join(resent, known, SALE_KEY).where(any_of(differs.values()))
     return changed.groupBy("sale_id").agg(
         F.count("*").alias("differing_rows"),
         F.min("run_date").alias("first_run_date"),

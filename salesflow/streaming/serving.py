@@ -48,10 +48,11 @@ def follow_history(
 def stream_publish_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the history in pieces, with a restart, and return the rows that the serving table gained."""
     warehouse = working_warehouse(spark, data_dir, "serving")
-    start = warehouse.serving.position()
+    serving = warehouse.in_parquet("serving")
+    start = serving.position()
     for inbox in replay_in_pieces(datasets.history(spark, data_dir)):
         follow_history(spark, inbox, warehouse, f"{warehouse.root}/checkpoint")
-    return warehouse.serving.read_since(start)
+    return serving.read_since(start)
 
 
 UNSERVED_ROWS_SQL = f"SELECT * FROM {sql.SERVABLE_HISTORY} EXCEPT SELECT * FROM summary_serving"

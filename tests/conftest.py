@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,7 @@ from salesflow.plans.warehouse import Warehouse
 from salesflow.session import session_builder
 from salesflow.sources.jdbc import Database, session_database
 from tests import samples
+from tests.settings import AT_SCALE, changed_settings
 
 
 @pytest.fixture(scope="session")
@@ -32,27 +34,14 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture
 def set_conf(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Change session settings for the length of one test."""
-    before: dict[str, str | None] = {}
-
-    def change(key: str, value: object) -> None:
-        before.setdefault(key, spark.conf.get(key, None))
-        spark.conf.set(key, str(value))
-
-    yield change
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda key, value: changes.enter_context(changed_settings(spark, {key: value}))
 
 
 @pytest.fixture
-def at_scale(set_conf: Callable[[str, object], None]) -> None:
-    """Make a few rows take the paths of a large table: hot keys, no broadcasts and many tasks."""
-    set_conf("spark.salesflow.hotKeyRows", 5)
-    set_conf("spark.salesflow.broadcastRows", 0)
-    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
-    set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
+def at_scale(spark: SparkSession) -> Iterator[None]:
+    with changed_settings(spark, AT_SCALE):
+        yield
 
 
 @pytest.fixture(params=["small", "at_scale"])

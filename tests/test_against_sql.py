@@ -1,5 +1,8 @@
 """Every job and report whose result SQL can state gives what DuckDB gives."""
 
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from salesflow.plans import (
@@ -28,6 +31,7 @@ from salesflow.reports import (
 )
 from salesflow.streaming import ingest, serving, summaries, validation
 from tests.comparing import assert_matches_sql
+from tests.settings import AT_SCALE, changed_settings
 
 SQL_OF_QUERY = {
     weekly.weekly_sales_run: weekly.SERVED_WEEKLY_SNAPSHOT_SQL,
@@ -90,20 +94,26 @@ SQL_OF_QUERY = {
     serving.stream_publish_snapshots: serving.UNSERVED_ROWS_SQL,
 }
 
-every_query = pytest.mark.parametrize("query", SQL_OF_QUERY, ids=lambda query: query.__name__)
+SETTINGS_OF_FOLDER = {
+    "small_dir": {},
+    "odd_dir": AT_SCALE | {"spark.sql.session.timeZone": "America/New_York"},
+    "empty_dir": {},
+}
 
 
-@every_query
-def test_typical_data(spark, small_dir, query):
-    assert_matches_sql(query(spark, small_dir), small_dir, SQL_OF_QUERY[query])
+@pytest.fixture(scope="module", params=SETTINGS_OF_FOLDER)
+def comparisons(request, spark) -> dict[Callable, Future]:
+    """The outcome of each selected query on one folder. Small jobs leave cores idle, so they run side by side."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = {item.callspec.params["query"] for item in request.session.items if item.module is request.module}
 
+    def compare(query: Callable) -> None:
+        assert_matches_sql(query(spark, data_dir), data_dir, SQL_OF_QUERY[query])
 
-@every_query
-def test_odd_data_at_scale_in_another_time_zone(spark, odd_dir, at_scale, set_conf, query):
-    set_conf("spark.sql.session.timeZone", "America/New_York")
-    assert_matches_sql(query(spark, odd_dir), odd_dir, SQL_OF_QUERY[query])
+    with changed_settings(spark, SETTINGS_OF_FOLDER[request.param]), ThreadPoolExecutor(6) as pool:
+        return {query: pool.submit(compare, query) for query in SQL_OF_QUERY if query in selected}
 
 
-@every_query
-def test_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), empty_dir, SQL_OF_QUERY[query])
+@pytest.mark.parametrize("query", SQL_OF_QUERY, ids=lambda query: query.__name__)
+def test_query_matches_its_sql(comparisons, query):
+    comparisons[query].result()

@@ -1,6 +1,7 @@
 """The command line, called as a scheduler would call it."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from uuid import uuid4
 
@@ -99,10 +100,14 @@ def test_missing_input_fails_with_a_message(warehouse, capsys, arguments, compla
     assert complaint in capsys.readouterr().err
 
 
-@pytest.mark.parametrize("name", REPORTS)
-def test_every_report_writes_rows(spark, odd_dir, tmp_path, capsys, name):
+def test_every_report_writes_rows(spark, odd_dir, tmp_path):
     root = working_warehouse(spark, odd_dir, "fact", "history", "serving").root
-    source = path_of(odd_dir, "sales_handover" if name == "handover-precheck" else "sales_raw")
-    options = ["--name", name, "--source", source, "--as-of", "2024-11-01", "--output", str(tmp_path / "out")]
-    assert main(["report", "--root", root, *options]) == 0
-    assert json.loads(capsys.readouterr().out)["written_rows"] > 0
+
+    def writes_rows(name: str) -> bool:
+        source = path_of(odd_dir, "sales_handover" if name == "handover-precheck" else "sales_raw")
+        output = str(tmp_path / name)
+        options = ["--root", root, "--name", name, "--source", source, "--as-of", "2024-11-01", "--output", output]
+        return main(["report", *options]) == 0 and not spark.read.parquet(output).isEmpty()
+
+    with ThreadPoolExecutor(6) as pool:
+        assert dict(zip(REPORTS, pool.map(writes_rows, REPORTS), strict=True)) == dict.fromkeys(REPORTS, True)
