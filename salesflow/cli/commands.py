@@ -6,7 +6,10 @@ from salesflow.cli.reports import REPORTS, ReportInputs
 from salesflow.functions.times import as_run_time
 from salesflow.plans import cleaning, corrections, loading, publishing, snapshots, text_import, upkeep, weekly
 from salesflow.plans.warehouse import Warehouse
+from salesflow.schemas import SUMMARY
 from salesflow.sources.parquet import parquet_scan, read_deliveries, write_parquet
+from salesflow.sources.tables import ParquetTable, parquet_overwrite
+from salesflow.streaming import serving, summaries, validation
 from salesflow.streaming.ingest import incremental_ingest
 
 
@@ -91,6 +94,45 @@ def ingest(warehouse: Warehouse, inbox: str) -> dict[str, int]:
     return {"inserted_rows": warehouse.fact.count() - before}
 
 
+def route(warehouse: Warehouse, inbox: str) -> list[dict]:
+    """Sort the rows that have arrived in a folder into accepted and quarantined ones, and count them per delivery."""
+    output = f"{warehouse.root}/routed"
+    validation.route_sales(warehouse.spark, inbox, output, f"{output}_checkpoint")
+    counts = validation.quality_counts(validation.read_routed_sales(warehouse.spark, output))
+    return [delivery.asDict() for delivery in counts.orderBy("run_date").collect()]
+
+
+def follow_summary(warehouse: Warehouse, inbox: str) -> dict[str, int]:
+    """Add the sales that have arrived in a folder to the live_summary table."""
+    path = f"{warehouse.root}/live_summary"
+    return {"summary_rows": summaries.follow_summary(warehouse.spark, inbox, path, f"{path}_checkpoint").count()}
+
+
+def follow_daily_revenue(warehouse: Warehouse, inbox: str) -> dict[str, int]:
+    """Add the deliveries that have arrived in a folder to the daily_revenue table, counting each sale once."""
+    checkpoint = f"{warehouse.root}/daily_revenue_checkpoint"
+    return {"daily_rows": summaries.follow_daily_revenue(warehouse.spark, inbox, warehouse.root, checkpoint).count()}
+
+
+def follow_history(warehouse: Warehouse, inbox: str) -> dict[str, int]:
+    """Publish the history rows that have arrived in a folder and are not served yet."""
+    before = warehouse.serving.create().count()
+    serving.follow_history(warehouse.spark, inbox, warehouse, f"{warehouse.root}/history_checkpoint")
+    return {"published_rows": warehouse.serving.count() - before}
+
+
+def trial_publish(warehouse: Warehouse, size: int = 100) -> dict[str, int]:
+    """Publish the first rows of the history to the trial_serving table, leaving the real one alone."""
+    trial = ParquetTable(warehouse.spark, f"{warehouse.root}/trial_serving", SUMMARY)
+    return {"published_rows": publishing.publish_trial_rows(warehouse.history.read(), trial, size)}
+
+
+def restate_history(warehouse: Warehouse) -> dict[str, str]:
+    """Write a copy of the history in which every snapshot includes the late sales known now."""
+    restated = snapshots.restate_history(warehouse.fact.read(), warehouse.history.read())
+    return {"location": parquet_overwrite(restated, f"{warehouse.root}/restated_history")}
+
+
 def repair_serving(warehouse: Warehouse) -> dict[str, int]:
     """Add the history's keys that the serving table lacks, also within snapshots that it has in part."""
     return {"published_rows": publishing.fill_missing_keys(warehouse.history.read(), warehouse.serving)}
@@ -138,6 +180,12 @@ COMMANDS = (
     import_text,
     apply_corrections,
     ingest,
+    route,
+    follow_summary,
+    follow_daily_revenue,
+    follow_history,
+    trial_publish,
+    restate_history,
     repair_serving,
     compact_serving,
     compact_fact,

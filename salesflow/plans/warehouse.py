@@ -56,7 +56,7 @@ class Warehouse:
             quarantine=ParquetTable(spark, f"{root}/quarantine", QUARANTINED_SALE),
             text_quarantine=ParquetTable(spark, f"{root}/text_quarantine", QUARANTINED_TEXT),
             set_aside=ParquetTable(spark, f"{root}/set_aside", SUMMARY),
-            archive=ParquetTable(spark, f"{root}/archive", SUMMARY),
+            archive=ParquetTable(spark, f"{root}/archive", SUMMARY, partition_by=("aggregation_date",)),
         )
 
     def main_tables(self) -> dict[str, Table]:

@@ -84,7 +84,7 @@ class ParquetTable:
         ``adopt`` names a Parquet dataset that holds the first rows. It is read where it lies and is
         never changed, so taking over a large dataset costs no copy.
         """
-        if self._files.exists(_declaration_path(self.path)):
+        if self.exists():
             return self
         declared = {
             "schema": self.schema.jsonValue(),
@@ -97,29 +97,31 @@ class ParquetTable:
         self._files.rename(staged, _declaration_path(self.path))
         return self
 
-    def read(self) -> DataFrame:
-        """The rows of the table as it is now; later writes do not show in the result."""
+    def exists(self) -> bool:
+        return self._files.exists(_declaration_path(self.path))
+
+    def read(self, until: Position | None = None) -> DataFrame:
+        """The rows of the table at a position, by default its present one. Later writes do not show."""
         adopted = _read_declaration(self._files, self.path)["adopted"]
-        version = self._version()
-        written = parquet_scan(self.spark, self._version_folder(version), self.schema)
-        if adopted and version == 0:
+        until = until or self.position()
+        written = self.read_since(Position(until.version, 0), until)
+        if adopted and until.version == 0:
             return parquet_scan(self.spark, adopted, self.schema).unionByName(written)
         return written
 
-    def count(self) -> int:
-        return self.read().count()
-
-    def read_since(self, position: Position) -> DataFrame:
-        """The rows appended after ``position``, read from their own files alone."""
-        if position.version != self._version():
-            raise SalesflowError(f"{self.path} has been replaced since position {position}")
-        location = self._version_folder(position.version)
-        folders = [f"{location}/{name}" for name in self._appends(position.version)[position.appends :]]
-        if not folders:
-            return self.read().limit(0)
+    def read_since(self, start: Position, until: Position | None = None) -> DataFrame:
+        """The rows appended between two positions, read from their own files alone."""
+        until = until or self.position()
+        if start.version != until.version:
+            raise SalesflowError(f"{self.path} has been replaced since position {start}")
+        location = self._version_folder(until.version)
+        folders = [f"{location}/{name}" for name in self._appends(until.version)[start.appends : until.appends]]
         reader = self.spark.read.schema(self.schema).option("basePath", location)
         return reader.parquet(*folders).to(self.schema.toNullable())
 
+    def count(self) -> int:
+        return self.read().count()
+
     def append(self, rows: DataFrame, label: str | None = None) -> int:
         """Add rows, all or none, and return their number.
 

@@ -12,19 +12,26 @@ from salesflow.sources.parquet import scratch_folder, write_parquet
 
 
 def read_inbox(
-    spark: SparkSession, inbox: str, schema: StructType, max_bytes_per_batch: int | None = None
+    spark: SparkSession,
+    inbox: str,
+    schema: StructType,
+    max_bytes_per_batch: int | None = None,
+    partitioned: bool = False,
 ) -> DataFrame:
     """Stream the Parquet files under a folder. Names that start with ``_`` or ``.`` are not read.
 
+    Subfolders may have any name, unless the inbox is ``partitioned``: then they must be named
+    ``column=value``, and supply those columns.
+
     Without a size bound, one micro-batch takes all files that are there. A delivery that is renamed
     into the folder in one step is then never split.
     """
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", not partitioned)
     # By default the source skips a file that is a week older than the newest, and a rename keeps its age.
     reader = reader.option("maxFileAge", "36500d")
     if max_bytes_per_batch:
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
-    return reader.parquet(inbox)
+    return reader.parquet(inbox).select(schema.names)
 
 
 def drain(writer: DataStreamWriter, checkpoint: str) -> None:

@@ -34,7 +34,7 @@ def follow_history(
     """Append each arriving history row to the serving table once, and set aside those with a null.
 
     Rows are matched by all their values, so it does not matter how files divide a snapshot, and a
-    micro-batch that is rerun adds nothing.
+    micro-batch that is rerun adds nothing. The inbox can be the ``location`` of a history table.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -42,7 +42,8 @@ def follow_history(
         warehouse.serving.append(in_region_order(unserved_rows(batch, warehouse.serving.read())))
 
     warehouse.serving.create()
-    drain(read_inbox(spark, inbox, SUMMARY, max_bytes_per_batch).writeStream.foreachBatch(publish), checkpoint)
+    arriving = read_inbox(spark, inbox, SUMMARY, max_bytes_per_batch, partitioned=True)
+    drain(arriving.writeStream.foreachBatch(publish), checkpoint)
 
 
 def stream_publish_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,9 +10,9 @@ import pytest
 from salesflow.cli.main import main
 from salesflow.cli.reports import REPORTS
 from salesflow.plans.warehouse import working_warehouse
-from salesflow.schemas import DELIVERED_SALE, HANDED_OVER_SALE, SALE, TEXT_SALE
+from salesflow.schemas import DELIVERED_SALE, HANDED_OVER_SALE, SALE, SUMMARY, TEXT_SALE
 from salesflow.sources.datasets import path_of
-from tests.samples import WEEK_1, WEEK_2, Sale, write_rows
+from tests.samples import WEEK_1, WEEK_2, Sale, Summary, write_rows
 
 
 @pytest.fixture
@@ -60,6 +60,8 @@ def test_a_backfill_and_the_upkeep_after_it(salesflow, warehouse, tmp_path):
     assert salesflow("publish", "--mode", "all")["published_rows"] == 2
     assert salesflow("compact-serving") == {"removed_rows": 2}
     assert salesflow("repair-serving") == {"published_rows": 0}
+    assert salesflow("trial-publish", "--size", 1) == {"published_rows": 1}
+    assert Path(salesflow("restate-history")["location"]).is_dir()
     assert salesflow("thin-history") == {"archived_rows": 1}
     assert Path(salesflow("compact-fact")["location"]).is_dir()
     assert {f"{warehouse.root}/{name}/v000000" for name in ("history", "serving")} <= set(salesflow("list-obsolete"))
@@ -80,6 +82,16 @@ def test_the_other_ways_into_the_fact_table(salesflow, tmp_path):
     assert salesflow("apply-corrections", "--source", correction, "--delivery", "fix") == {"unchanged": 3, "updated": 1}
 
 
+def test_the_streams_that_follow_a_folder(salesflow, tmp_path):
+    write_rows(tmp_path / "sales" / "rows.parquet", [Sale(1).delivered(), Sale(None).delivered()], DELIVERED_SALE)
+    write_rows(tmp_path / "history" / "rows.parquet", [Summary()] * 2, SUMMARY)
+    (delivery,) = salesflow("route", "--inbox", tmp_path / "sales")
+    assert (delivery["accepted_rows"], delivery["quarantined_rows"]) == (1, 1)
+    assert salesflow("follow-summary", "--inbox", tmp_path / "sales") == {"summary_rows": 1}
+    assert salesflow("follow-daily-revenue", "--inbox", tmp_path / "sales") == {"daily_rows": 1}
+    assert salesflow("follow-history", "--inbox", tmp_path / "history") == {"published_rows": 1}
+
+
 def test_a_refused_batch_fails_the_command_with_its_reason(warehouse, tmp_path, capsys):
     batch = write_rows(tmp_path / "batch.parquet", [Sale(1), Sale(1)], SALE)
     assert main(["load", "--root", warehouse.root, "--source", batch]) == 1

@@ -9,6 +9,7 @@ from salesflow.plans.loading import BatchOutcome, insert_if_absent, load_batches
 from salesflow.plans.running_totals import RunningTotals, add_deliveries
 from salesflow.plans.text_import import ImportReport, import_text
 from salesflow.schemas import DELIVERED_SALE, HANDED_OVER_SALE, SALE, TEXT_SALE
+from salesflow.sources.tables import ParquetTable
 from tests.comparing import assert_rows
 from tests.samples import NAN, WEEK_1, WEEK_2, WEEK_3, Sale, frame, write_rows
 
@@ -97,6 +98,22 @@ def test_running_totals_apply_no_delivery_twice(spark, warehouse, fact):
     assert_rows(totals.read().select("sale_count", "last_run_date"), [(2, WEEK_2), (1, WEEK_1)])
 
 
+def test_sales_appended_during_a_refresh_count_once(spark, warehouse, fact, monkeypatch):
+    totals, position = RunningTotals.of(warehouse), ParquetTable.position
+
+    def position_then_append(table):
+        monkeypatch.undo()
+        reached = position(table)
+        fact.append(frame(spark, [Sale(reached.appends + 1)]))
+        return reached
+
+    for _ in range(2):
+        monkeypatch.setattr(ParquetTable, "position", position_then_append)
+        totals.refresh()
+    totals.refresh()
+    assert_rows(totals.read().select("sale_count"), [(3,)])
+
+
 def test_running_totals_never_read_older_sales_again(spark, warehouse, tmp_path):
     older = tmp_path / "older.parquet"
     warehouse.fact.create(adopt=write_rows(older, [Sale(1)], SALE))

@@ -12,7 +12,7 @@ from salesflow.streaming.serving import follow_history
 from salesflow.streaming.summaries import follow_daily_revenue, follow_summary
 from salesflow.streaming.validation import quality_counts, read_routed_sales, route_sales
 from tests.comparing import assert_rows
-from tests.samples import NAN, RUN_1, WEEK_1, WEEK_2, Sale, Summary, frame, write_rows
+from tests.samples import NAN, RUN_1, RUN_2, WEEK_1, WEEK_2, Sale, Summary, frame, write_rows
 
 OLD_DAY, FUTURE_DAY = date(1970, 1, 1), date(2099, 1, 1)
 FIRST_DELIVERY = [sale.delivered(WEEK_1) for sale in (Sale(1), Sale(2, sale_date=FUTURE_DAY), Sale(3, region=None))]
@@ -102,3 +102,18 @@ def test_each_distinct_history_row_is_published_once(spark, warehouse, inbox, ch
 
     assert_rows(warehouse.serving.read(), [served, odd, rival])
     assert_rows(warehouse.set_aside.read(), [Summary(region=None)])
+
+
+def test_the_history_table_itself_can_be_followed(spark, warehouse, checkpoint):
+    history, rows = warehouse.history.create(), [Summary(), Summary(aggregation_date=RUN_2)]
+    for snapshot in ([], rows[:1], rows[1:]):
+        history.append(frame(spark, snapshot, SUMMARY))
+        follow_history(spark, history.location(), warehouse, checkpoint)
+    assert_rows(warehouse.serving.read(), rows)
+
+
+def test_a_stream_with_a_new_checkpoint_does_not_pass_for_the_old_one(spark, warehouse, tmp_path):
+    for name in ("north", "south"):
+        write_rows(tmp_path / name / "rows.parquet", [Sale(None, region=name).delivered()], DELIVERED_SALE)
+        incremental_ingest(spark, str(tmp_path / name), warehouse, str(tmp_path / f"{name}_checkpoint"))
+    assert_rows(warehouse.quarantine.read().select("region"), [("north",), ("south",)])

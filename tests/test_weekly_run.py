@@ -12,7 +12,7 @@ from salesflow.plans.database import with_database_tables
 from salesflow.plans.restart_drill import DrillStop, stopping_at
 from salesflow.plans.warehouse import Warehouse
 from salesflow.plans.weekly import RunReport, generated_sales_run, run_backlog, run_batch, run_generated, run_weekly
-from salesflow.schemas import DELIVERED_SALE, SALE
+from salesflow.schemas import DELIVERED_SALE, SALE, SUMMARY
 from salesflow.sources import datasets
 from tests.comparing import assert_rows
 from tests.samples import RUN_1, RUN_2, WEEK_1, WEEK_2, Sale, Summary, frame, write_rows
@@ -95,6 +95,12 @@ def test_a_snapshot_takes_in_what_other_jobs_did_to_the_fact_table(spark, wareho
     assert_rows(warehouse.history.read(), [Summary(), Summary("North", 1, 4, 140.0, 70.0, RUN_2)])
 
 
+def test_replaying_a_run_whose_snapshot_was_archived_changes_nothing(spark, warehouse):
+    warehouse.fact.append(frame(spark, STORED_BY_FIRST_RUN + STORED_BY_SECOND_RUN))
+    warehouse.archive.append(frame(spark, FIRST_SNAPSHOT, SUMMARY))
+    assert run_batch(frame(spark, FIRST_BATCH), warehouse, RUN_1) == RunReport(RUN_1, 0, 0, 0, 0, 0)
+
+
 def test_a_backlog_with_undated_rows_is_refused_before_any_run(spark, warehouse):
     backlog = frame(spark, [Sale(1).delivered(WEEK_2), Sale(2).delivered(None)], DELIVERED_SALE)
     with pytest.raises(BatchRefused, match="run_date"):
