@@ -36,7 +36,7 @@ def backfill(warehouse: Warehouse, source: str) -> list[weekly.RunReport]:
 def create_tables(warehouse: Warehouse, adopt: str | None = None) -> dict[str, int]:
     """Step 1: create the fact, history and serving tables where they are missing, and count their rows."""
     if adopt:
-        warehouse.in_parquet("fact").create(adopt)
+        loading.adopt_sales(adopt, warehouse.in_parquet("fact"))
     return {name: table.count() for name, table in warehouse.create_tables().main_tables().items()}
 
 

@@ -82,16 +82,14 @@ def _with_response(cells: DataFrame, regions: DataFrame) -> DataFrame:
     """
     product = Window.partitionBy("product_id")
     absorbed_by_product = F.sum(F.col("share") * F.col("direction")).over(product)
-    moved = Lookup(regions.select("region", "direction", "is_linked")).join_to(cells, ["region"])
-    per_cell = moved.select(
-        "region",
+    carried = ["region", "sale_count", "effect", "residual", "direction"]
+    per_cell = Lookup(regions).join_to(cells, ["region"]).select(
+        *carried,
         (F.col("sales") * (F.col("direction") - absorbed_by_product)).alias("response"),
         F.bool_or("is_linked").over(product).alias("is_linked"),
     )
-    per_region = per_cell.groupBy("region").agg(
-        F.sum("response").alias("response"), F.bool_or("is_linked").alias("is_linked")
-    )
-    return Lookup(per_region.join(regions.drop("response", "is_linked"), "region")).rows
+    per_region = per_cell.groupBy(*carried)
+    return Lookup(per_region.agg(F.sum("response").alias("response"), F.bool_or("is_linked").alias("is_linked"))).rows
 
 
 def mix_adjusted_region_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from salesflow.functions.bits import single_bit
 from salesflow.operators.skew import salted_join
+from salesflow.sources.parquet import materialize
 
 IDS_PER_WORD = 64
 
@@ -24,7 +25,22 @@ def without_ids(rows: DataFrame, others: DataFrame, key: str, salted: bool = Fal
     """The rows whose integer ``key`` is null or is not among those of ``others``, which may repeat."""
     placed, packed = rows.withColumn("_word", _word(key)), pack_ids(others, key)
     paired = salted_join(placed, packed, ["_word"], "left") if salted else placed.join(packed, "_word", "left")
-    return paired.where(~F.getbit("_bits", _place(key)).eqNullSafe(1)).select(rows.columns)
+    return paired.where(~_is_in_word(key)).select(rows.columns)
+
+
+def split_by_ids(table: DataFrame, others: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of a large table whose unique ``key`` is among those of ``others``, and the rest.
+
+    The packed ids are written out first, so Spark plans with their real size. Within its broadcast
+    threshold the table is split where it lies; beyond that it is shuffled by word.
+    """
+    paired = table.withColumn("_word", _word(key)).join(materialize(pack_ids(others, key)), "_word", "left")
+    is_among = _is_in_word(key)
+    return paired.where(is_among).select(table.columns), paired.where(~is_among).select(table.columns)
+
+
+def _is_in_word(key: str) -> Column:
+    return F.getbit("_bits", _place(key)).eqNullSafe(1)
 
 
 def _word(key: str) -> Column:

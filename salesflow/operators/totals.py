@@ -31,6 +31,16 @@ def totals_of_sales() -> list[Column]:
     ]
 
 
+def totals_of_one_sale() -> list[Column]:
+    """A single sale as totals, ready to be merged with others."""
+    return [
+        F.lit(1).alias("sale_count"),
+        F.col("quantity").alias("total_quantity"),
+        to_cents("sale_amount").alias("total_cents"),
+        F.isnotnull("sale_amount").cast("int").alias("amount_count"),
+    ]
+
+
 def merged_totals() -> list[Column]:
     """The aggregates that add totals up."""
     return [F.sum(name).alias(name) for name in TOTALS]

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from salesflow import sql_fragments as sql
 from salesflow.functions.conditions import any_of, names_of
 from salesflow.operators.gaps import sequence_gaps
+from salesflow.operators.id_sets import split_by_ids
 from salesflow.operators.keys import key_violations, new_rows
 from salesflow.operators.skew import salted_join
 from salesflow.operators.validate import (
@@ -34,12 +35,17 @@ def conflicting_keys(deliveries: DataFrame) -> DataFrame:
 
 
 def changed_stored_sales(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
-    """The stored sales that were delivered again with other values, and the columns that differ."""
-    known = stored.select("sale_id", *(F.col(name).alias(f"stored_{name}") for name in SALE_VALUES))
+    """The stored sales that were delivered again with other values, and the columns that differ.
+
+    Both sides are narrowed before they are joined: the stored sales to those delivered again, and the
+    deliveries to ids no higher than a stored one, which rules out most as ids are issued in sequence.
+    """
+    resent, _ = split_by_ids(stored, deliveries, "sale_id")
+    known = resent.select("sale_id", *(F.col(name).alias(f"stored_{name}") for name in SALE_VALUES))
+    candidates = deliveries.where(F.col("sale_id") <= F.lit(stored.agg(F.max("sale_id")).first()[0]))
+
     differs = {name: ~F.col(name).eqNullSafe(F.col(f"stored_{name}")) for name in SALE_VALUES}
-    # Ids are issued in sequence, so this bound keeps most of a delivery out of the shuffle.
-    resent = deliveries.where(F.col("sale_id") <= F.lit(stored.agg(F.max("sale_id")).first()[0]))
-    changed = salted_join(resent, known, SALE_KEY).where(any_of(differs.values()))
+    changed = salted_join(candidates, known, SALE_KEY).where(any_of(differs.values()))
     return changed.groupBy("sale_id").agg(
         F.count("*").alias("differing_rows"),
         F.min("run_date").alias("first_run_date"),

@@ -116,6 +116,8 @@ class ParquetTable:
             raise SalesflowError(f"{self.path} has been replaced since position {start}")
         location = self._version_folder(until.version)
         folders = [f"{location}/{name}" for name in self._appends(until.version)[start.appends : until.appends]]
+        if not folders:
+            return parquet_scan(self.spark, location, self.schema).limit(0)
         reader = self.spark.read.schema(self.schema).option("basePath", location)
         return reader.parquet(*folders).to(self.schema.toNullable())
 

@@ -2,10 +2,10 @@
 
 import pytest
 
-from salesflow.errors import BatchRefused
+from salesflow.errors import BatchRefused, SalesflowError
 from salesflow.operators.totals import sales_summary
 from salesflow.plans.corrections import apply_corrections
-from salesflow.plans.loading import BatchOutcome, insert_if_absent, load_batches
+from salesflow.plans.loading import BatchOutcome, adopt_sales, insert_if_absent, load_batches
 from salesflow.plans.running_totals import RunningTotals, add_deliveries
 from salesflow.plans.text_import import ImportReport, import_text
 from salesflow.schemas import DELIVERED_SALE, HANDED_OVER_SALE, SALE, TEXT_SALE
@@ -20,6 +20,18 @@ def fact(spark, warehouse):
     return warehouse.fact
 
 
+@pytest.mark.parametrize("sales", [[Sale(1), Sale(1, quantity=3)], [Sale(None)]])
+def test_sales_with_unsound_keys_are_not_adopted(warehouse, tmp_path, sales):
+    with pytest.raises(BatchRefused, match="null or repeated"):
+        adopt_sales(write_rows(tmp_path / "sales.parquet", sales, SALE), warehouse.fact)
+    assert not warehouse.fact.exists()
+
+
+def test_an_existing_table_adopts_nothing(fact, tmp_path):
+    with pytest.raises(SalesflowError, match="exists already"):
+        adopt_sales(write_rows(tmp_path / "sales.parquet", [Sale(2)], SALE), fact)
+
+
 def test_a_stored_sale_never_changes_and_may_be_sent_twice(spark, fact):
     batch = frame(spark, [Sale(1, quantity=7), Sale(1, quantity=8), Sale(2, quantity=-1, region="Central")])
     assert [insert_if_absent(batch, fact) for _ in range(2)] == [1, 0]

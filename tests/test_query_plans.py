@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from salesflow.operators.id_sets import split_by_ids
 from salesflow.operators.keys import new_rows
 from salesflow.operators.serving import in_region_order, servable_rows
 from salesflow.operators.stamps import snapshots_among
@@ -57,6 +58,13 @@ def test_converting_and_publishing_need_no_shuffle_and_no_python(spark, small_di
         assert not re.search("Exchange|Python", plan_of(rows))
 
 
+def test_a_small_correction_does_not_shuffle_the_untouched_sales(spark, small_dir, plan_of, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "8k")
+    stored = datasets.stored_sales(spark, small_dir)
+    _, untouched = split_by_ids(stored, datasets.deliveries(spark, small_dir), "sale_id")
+    assert "hashpartitioning" not in plan_of(untouched)
+
+
 def test_selecting_snapshots_skips_the_folders_of_the_others(spark, warehouse, plan_of):
     wanted = frame(spark, [Summary(aggregation_date=RUN_2)], SUMMARY)
     warehouse.history.append(wanted.union(frame(spark, [Summary()], SUMMARY)))
