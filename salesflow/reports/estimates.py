@@ -56,7 +56,10 @@ def amount_quantiles(deliveries: DataFrame) -> DataFrame:
 
 
 def store_key_filter(sales: DataFrame, path: str) -> ParquetTable:
-    """Replace the table at ``path`` with a Bloom filter of the sale ids, for screening later deliveries."""
+    """Replace the table at ``path`` with a Bloom filter of the sale ids, for screening later deliveries.
+
+    The filter knows only these sales, so store it again after every load.
+    """
     table = ParquetTable(sales.sparkSession, path, KEY_FILTER, partition_by=("word_count",))
     table.replace(build_key_filter(sales, "sale_id"))
     return table

@@ -12,6 +12,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+# The most characters that the fact table takes in a region.
 MAX_REGION_LENGTH = 20
 
 

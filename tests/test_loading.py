@@ -77,6 +77,7 @@ def test_text_is_imported_once_and_bad_rows_keep_their_spelling(spark, warehouse
     def text(sale_id, quantity="2"):
         return (sale_id, "10", "1", quantity, "2024-06-01", "100.00", "North")
 
+    # The odd spellings are made up for the test.
     delivery = frame(spark, [text("007", "3"), text("+7"), text(" 1 "), text("8", " 2.0")], TEXT_SALE)
     reports = [import_text(delivery, fact, warehouse.text_quarantine, "delivery") for _ in range(2)]
     assert reports == [ImportReport(4, 1, 1), ImportReport(4, 0, 0)]
@@ -130,6 +131,7 @@ def test_running_totals_never_read_older_sales_again(spark, warehouse, tmp_path)
     older = tmp_path / "older.parquet"
     warehouse.fact.create(adopt=write_rows(older, [Sale(1)], SALE))
     RunningTotals.of(warehouse).refresh()
+    # Corruption made up for the test: any further read of the older sales would fail.
     older.write_bytes(b"unreadable")
     warehouse.fact.append(frame(spark, [Sale(2)]))
     assert RunningTotals.of(warehouse).refresh()

@@ -41,6 +41,7 @@ def test_conform_refuses_input_without_a_declared_column(spark, conform):
 
 def test_unconvertible_text_is_flagged_or_fails(spark):
     good = frame(spark, [("+07", "10", None, "2", "2024-06-01", "100", " North")], TEXT_SALE)
+    # Corrupted text, made up for the test.
     bad = good.withColumns({"quantity": F.lit("two"), "sale_id": F.lit("")})
     assert_rows(conform_text(good, SALE, strict=True), [(*Sale(7, product_id=None, region=" North"), "")])
     assert_rows(conform_text(bad, SALE).select("sale_id", "bad_columns"), [(None, "sale_id,quantity")])
