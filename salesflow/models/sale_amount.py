@@ -23,7 +23,8 @@ class AmountModel:
 
     Billed units are learned, not assumed equal to the quantity. They take up regional price levels and
     volume discounts, and give a sensible amount where the quantity is null, zero or a known typing
-    error. Both parts are medians, which amounts a hundred times too large do not move.
+    error. Both parts are medians, which amounts a hundred times too large do not move. An unknown
+    product gets the geometric mean of the known prices.
     """
 
     unit_prices: DataFrame
@@ -35,13 +36,12 @@ class AmountModel:
         """Learn from sales that have a finite amount."""
         prices = rounded_medians(sales, ["product_id"], F.try_divide("sale_amount", "quantity"), "unit_price")
         prices = materialize(prices.drop("value_count"))
-        catalogue = prices.withColumn("catalogue", F.lit("all"))
-        typical = rounded_medians(catalogue, ["catalogue"], F.col("unit_price"), "price").first()
+        (typical_price,) = prices.agg(F.round(F.exp(F.avg(F.log("unit_price"))), 2)).first()
 
         priced = salted_join(sales, prices, ["product_id"]).select("*", _terms())
         units = rounded_medians(priced, ["terms"], F.try_divide("sale_amount", "unit_price"), "billed_units")
         trusted = units.where(F.col("value_count") >= _MIN_SALES).drop("value_count")
-        return cls(prices, Lookup(trusted), typical.price if typical else 0.0)
+        return cls(prices, Lookup(trusted), typical_price or 0.0)
 
     def predict(self, sales: DataFrame) -> DataFrame:
         """Add ``predicted_amount``, which is finite even where an input is null or new."""
