@@ -148,6 +148,11 @@ def compact_fact(warehouse: Warehouse) -> dict[str, str]:
     return {"location": upkeep.rewrite_by_month(warehouse.fact.read(), f"{warehouse.root}/fact_by_month").location()}
 
 
+def sort_fact(warehouse: Warehouse) -> dict[str, int]:
+    """Merge the fact table's appends into files in order of sale id, which keeps loading fast."""
+    return {"fact_rows": upkeep.sort_by_sale_id(warehouse.in_parquet("fact"))}
+
+
 def thin_history(warehouse: Warehouse) -> dict[str, int]:
     """Keep each month's last snapshot in the history, and move the others to the archive."""
     return {"archived_rows": upkeep.archive_old_snapshots(warehouse.in_parquet("history"), warehouse.archive)}
@@ -189,6 +194,7 @@ COMMANDS = (
     repair_serving,
     compact_serving,
     compact_fact,
+    sort_fact,
     thin_history,
     list_obsolete,
     report,

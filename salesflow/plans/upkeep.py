@@ -15,7 +15,7 @@ from salesflow.operators.dedup import one_row_per_snapshot
 from salesflow.operators.skew import Lookup
 from salesflow.operators.stamps import snapshots_among
 from salesflow.plans.warehouse import working_warehouse
-from salesflow.schemas import SALE, SNAPSHOT_KEY, with_fields
+from salesflow.schemas import SALE, SALE_KEY, SNAPSHOT_KEY, with_fields
 from salesflow.sources import datasets
 from salesflow.sources.parquet import scratch_folder
 from salesflow.sources.tables import ParquetTable
@@ -37,6 +37,16 @@ def rewrite_by_month(sales: DataFrame, path: str) -> ParquetTable:
     return monthly
 
 
+def sort_by_sale_id(fact: ParquetTable) -> int:
+    """Rewrite the fact table in place, in order of ``sale_id``, and return its number of rows.
+
+    This merges many small appends, takes in adopted rows, and puts neighbouring ids into the same
+    file, where later loads can pack them. The keys are unique, so the sort divides evenly.
+    """
+    sales = fact.read()
+    return fact.replace(sales.orderBy(*SALE_KEY), expected_rows=sales.count())
+
+
 def remove_serving_copies(serving: ParquetTable) -> int:
     """Keep one row per region, product and time, and return the number of rows removed.
 

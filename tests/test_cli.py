@@ -62,6 +62,7 @@ def test_a_backfill_and_the_upkeep_after_it(salesflow, warehouse, tmp_path):
     assert salesflow("repair-serving") == {"published_rows": 0}
     assert salesflow("trial-publish", "--size", 1) == {"published_rows": 1}
     assert Path(salesflow("restate-history")["location"]).is_dir()
+    assert salesflow("sort-fact") == {"fact_rows": 2}
     assert salesflow("thin-history") == {"archived_rows": 1}
     assert Path(salesflow("compact-fact")["location"]).is_dir()
     assert {f"{warehouse.root}/{name}/v000000" for name in ("history", "serving")} <= set(salesflow("list-obsolete"))

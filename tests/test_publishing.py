@@ -9,13 +9,13 @@ import pytest
 from salesflow.errors import IncompleteWrite
 from salesflow.plans.publishing import PublishReport, fill_missing_keys, publish_snapshots, serve
 from salesflow.plans.restart_drill import DrillStop, stopping_at
-from salesflow.plans.upkeep import archive_old_snapshots, remove_serving_copies, rewrite_by_month
-from salesflow.schemas import SUMMARY
+from salesflow.plans.upkeep import archive_old_snapshots, remove_serving_copies, rewrite_by_month, sort_by_sale_id
+from salesflow.schemas import SALE, SUMMARY
 from salesflow.sources import datasets
 from salesflow.sources.generator import generate_sales
 from salesflow.sources.tables import ParquetTable
 from tests.comparing import assert_rows
-from tests.samples import NAN, RUN_1, RUN_2, Sale, Summary, frame
+from tests.samples import NAN, RUN_1, RUN_2, Sale, Summary, frame, write_rows
 
 
 class LossyTable(ParquetTable):
@@ -25,9 +25,9 @@ class LossyTable(ParquetTable):
         return rows.count()
 
 
-def regions_per_file(table: ParquetTable) -> list[list[str]]:
+def values_per_file(table: ParquetTable, column: str) -> list[list]:
     files = sorted(Path(table.location()).rglob("*.parquet"))
-    return [pq.ParquetFile(file).read(["region"])["region"].to_pylist() for file in files]
+    return [pq.ParquetFile(file).read([column])[column].to_pylist() for file in files]
 
 
 def test_runs_within_one_second_are_published_once_as_one_snapshot(spark, warehouse):
@@ -68,12 +68,12 @@ def test_filling_missing_keys_leaves_served_ones_alone(spark, warehouse):
 
 def test_each_file_is_in_region_order_and_compaction_orders_the_files(spark, warehouse, odd_dir, at_scale):
     publish_snapshots(datasets.history(spark, odd_dir).repartition(3), warehouse.serving, warehouse.set_aside)
-    published = regions_per_file(warehouse.serving)
+    published = values_per_file(warehouse.serving, "region")
     assert len(published) == 3
     assert all(regions == sorted(regions) for regions in published)
 
     removed = remove_serving_copies(warehouse.serving)
-    compacted = [region for regions in regions_per_file(warehouse.serving) for region in regions]
+    compacted = [region for regions in values_per_file(warehouse.serving, "region") for region in regions]
     assert compacted == sorted(compacted)
     assert 0 < removed == sum(map(len, published)) - len(compacted)
     assert remove_serving_copies(warehouse.serving) == 0
@@ -106,6 +106,17 @@ def test_nothing_leaves_the_history_unless_the_archive_holds_it(spark, warehouse
     assert warehouse.history.count() == 2
 
 
+def test_sorting_the_fact_table_merges_its_appends_and_keeps_every_sale(spark, warehouse, tmp_path, at_scale):
+    sales = [Sale(sale_id, region=None, sale_amount=NAN) for sale_id in range(-30, 30)]
+    fact = warehouse.fact.create(adopt=write_rows(tmp_path / "old.parquet", sales[::3], SALE))
+    for start in (1, 2):
+        fact.append(frame(spark, sales[start::3]))
+
+    assert (sort_by_sale_id(fact), fact.position().appends) == (len(sales), 1)
+    assert [sale_id for ids in values_per_file(fact, "sale_id") for sale_id in ids] == list(range(-30, 30))
+    assert_rows(fact.read(), sales)
+
+
 def test_a_small_month_gets_one_file_and_a_large_month_several(spark, tmp_path, set_conf):
     set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "200k")
     set_conf("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
