@@ -15,11 +15,13 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from salesflow.errors import SalesflowError
+from salesflow.sources.buckets import read_buckets, write_buckets
 from salesflow.sources.files import Files
 
-_COLUMNS = "line_hash binary, n_docs long"
+_COUNTS = StructType([StructField("line_hash", BinaryType()), StructField("n_docs", LongType())])
 
 
 class Run(NamedTuple):
@@ -96,31 +98,23 @@ class LineRuns:
         return counts.where(F.col("n_docs") >= self._min_docs).select("line_hash")
 
     def _merged(self, runs: list[Run]) -> DataFrame:
-        together = reduce(DataFrame.union, map(self._read, runs))
-        return together.groupBy("line_hash").agg(F.sum("n_docs").alias("n_docs"))
+        """The runs' counts added up by merge joins, from the newest on, so that no run itself is shuffled."""
+
+        # Not a union and one aggregation: Spark 4.1 plans that without a shuffle but then reads
+        # the runs regardless of their buckets, which leaves a hash's counts apart.
+        def merge(newer: DataFrame, older: DataFrame) -> DataFrame:
+            both = newer.join(older.withColumnRenamed("n_docs", "n_older").hint("merge"), "line_hash", "full")
+            return both.select("line_hash", (F.zeroifnull("n_docs") + F.zeroifnull("n_older")).alias("n_docs"))
+
+        return reduce(merge, map(self._read, reversed(runs)))
 
     def _written(self) -> list[Run]:
         return [Run(*map(int, name.split("-")[1:])) for name in self._files.names_in(self._path, "run-")]
 
     def _read(self, run: Run) -> DataFrame:
-        # Spark learns of buckets only from its catalog. Dropping an external table leaves its files.
-        table = f"line_run_{uuid4().hex}"
-        location = f"{self._path}/{run.name}".replace("\\", "\\\\").replace("'", "\\'")
-        self._spark.sql(
-            f"CREATE TABLE {table} ({_COLUMNS}) USING parquet CLUSTERED BY (line_hash) SORTED BY (line_hash) "
-            f"INTO {self._buckets} BUCKETS LOCATION '{location}'"
-        )
-        try:
-            return self._spark.table(table)
-        finally:
-            self._spark.sql(f"DROP TABLE {table}")
+        return read_buckets(self._spark, f"{self._path}/{run.name}", _COUNTS, ["line_hash"], self._buckets)
 
     def _write(self, run: Run, counts: DataFrame) -> None:
-        table = f"line_run_{uuid4().hex}"
-        staged = f"{self._path}/_staging/{table}"
-        writer = counts.repartition(self._buckets, "line_hash").write.format("parquet").option("path", staged)
-        try:
-            writer.bucketBy(self._buckets, "line_hash").sortBy("line_hash").saveAsTable(table)
-        finally:
-            self._spark.sql(f"DROP TABLE IF EXISTS {table}")
+        staged = f"{self._path}/_staging/{uuid4().hex}"
+        write_buckets(counts, staged, ["line_hash"], self._buckets)
         self._files.rename(staged, f"{self._path}/{run.name}")
