@@ -12,7 +12,7 @@ from salesflow.llm.html_tree import TEXT, Element
 from salesflow.llm.html_wrappers import SLOT, Node, key_of, wrapper_of
 
 # Tags, and words of classes, ids and roles, by which pages mark what is not their article.
-_FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer form menu nav object select svg video".split())
+_FURNITURE_TAGS = frozenset({"aside", "dialog", "footer", "form", "menu", "nav"})
 _FURNITURE_WORDS = frozenset(
     """ad ads adsense advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent
     contentinfo cookie cookies copyright disqus footer hidden login masthead menu modal nav navbar navigation newsletter
@@ -23,8 +23,13 @@ _FURNITURE_WORDS = frozenset(
 _LAYOUT_CLASS = re.compile(r"\S*(?<![a-z])(?:has|no|with|without)[-_]\S*")
 _CONTAINERS = frozenset("article body center div form main section table tbody td tr".split())
 _RECORDS = frozenset({"article", "div", "li"})
+_PLAIN_PROSE = frozenset("blockquote h2 h3 h4 h5 h6 ol p pre table ul".split())
 # A text is taken for part of the template once it has been the same this often.
 _FIXED_FROM = 3
+# A region with this much text of its own outside links is more than a menu or a notice.
+_ARTICLE_CHARS = 300
+_LINK_SHARE = 0.7
+_OUTWEIGHS_PROSE = 20
 _ARTICLE_BONUS = 4.0
 _LISTING_PENALTY = 0.1
 # Fixed texts keep a little weight, for the site whose pages all hold the same article.
@@ -34,13 +39,14 @@ _FIXED_PENALTY = 0.001
 class Region:
     """A node of a wrapper with what its totals say about it. ``weight`` is the article text to expect in it."""
 
-    def __init__(self, node: Node, in_article: bool = False, in_loop: bool = False):
-        self.tag, *words = re.findall(r"[#a-z0-9]+", _LAYOUT_CLASS.sub("", node.key.partition("/")[0]))
-        is_article = self.tag in ("article", "main") or "main" in words
-        in_article |= is_article
-        in_loop |= node.loop is not None and self.tag not in _CONTAINERS
-        self.children = {child.key: Region(child, in_article, in_loop) for child in node.children}
-        parts = [part for part in self.children.values() if not part.is_furniture]
+    def __init__(self, node: Node, in_article: bool = False, in_prose_loop: bool = False):
+        self.tag, *self._words = re.findall(r"[#a-z0-9]+", _LAYOUT_CLASS.sub("", node.key.partition("/")[0]))
+        self.is_container = self.tag in _CONTAINERS
+        is_article = self.tag in ("article", "main") or "main" in self._words
+        self._in_article = in_article or is_article
+        in_prose_loop |= node.loop is not None and node.key == self.tag and not self.is_container
+        self._children = {child.key: Region(child, self._in_article, in_prose_loop) for child in node.children}
+        parts = [part for part in self._children.values() if not part.is_furniture]
 
         self.count = node.count
         self.chars = node.chars + sum(part.chars for part in parts)
@@ -48,36 +54,48 @@ class Region:
         self.n_texts = (self.tag == TEXT) + sum(part.n_texts for part in parts)
         self.has_title = self.tag == "h1" or any(part.has_title for part in parts)
         self.has_article = is_article or any(part.has_article for part in parts)
-        self.is_fixed = node.digest != SLOT and node.count >= _FIXED_FROM and not in_loop
-        self.varies = self.tag == TEXT and node.digest == SLOT and not in_loop or any(part.varies for part in parts)
-        self.is_listing = node.loop is not None and self.tag in _RECORDS and self.n_texts > 1 and not self.has_title
+        self.has_slot = (self.tag == TEXT and node.digest == SLOT) or any(part.has_slot for part in parts)
+        self.is_fixed = node.digest != SLOT and node.count >= _FIXED_FROM and not in_prose_loop
+        self.is_listing = node.repeats and self.tag in _RECORDS and self.n_texts > 1 and not self.has_title
 
         own = (node.chars - node.link_chars) * (_FIXED_PENALTY if self.is_fixed else 1)
         total = own + sum(part.weight * part.count for part in parts)
         self.weight = total / node.count * (_LISTING_PENALTY if self.is_listing else 1)
+        self.is_furniture = self._is_site_header() or self._is_marked() or self._is_link_list()
 
-        is_header = not in_article and (self.tag == "header" or "header" in words) and not (self.has_title and self.varies)
-        is_marked = self.tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words)
-        wraps_article = self.tag in _CONTAINERS and self.has_title and (self.has_article or self.tag == "form")
-        is_links = (self.tag in _CONTAINERS or self.tag in ("ul", "ol")) and self.link_chars > 0.7 * self.chars
-        self.is_furniture = is_header or is_marked and not wraps_article or is_links and not self._has_content()
-
-    @property
-    def score(self) -> float:
-        return self.weight * _ARTICLE_BONUS ** (self.has_article + self.has_title)
-
-    def parts_of(self, element: Element) -> Iterator[tuple[Element, "Region"]]:
+    def parts_of(self, element: Element) -> list[tuple[Element, "Region"]]:
         """Match an element's children with this region's, leaving out the furniture.
 
         A child that the wrapper does not know is judged by what this page alone shows of it.
         """
-        for child in element.children:
-            region = self.children.get(key_of(child)) or Region(wrapper_of(child), self.has_article)
-            if not region.is_furniture:
-                yield child, region
+        matched = (
+            (child, self._children.get(key_of(child)) or Region(wrapper_of(child), self._in_article))
+            for child in element.children
+        )
+        return [(child, region) for child, region in matched if not region.is_furniture]
+
+    def claim(self) -> tuple[bool, float]:
+        """How strongly this region, among its siblings, claims to hold the article."""
+        return self.has_article and self.has_title, self.weight * _ARTICLE_BONUS ** (self.has_article + self.has_title)
+
+    def holds_whole_article(self, prose_beside: float) -> bool:
+        """Whether the texts that stand directly beside this container can be taken for something else."""
+        is_titled_body = self.has_title and self.n_texts > 1 and self.weight > prose_beside
+        is_declared = self.has_article and not self.is_listing
+        return is_declared or is_titled_body or self.weight > _OUTWEIGHS_PROSE * prose_beside
+
+    def _is_site_header(self) -> bool:
+        is_header = self.tag == "header" or "header" in self._words
+        return is_header and not self._in_article and not (self.has_title and self.has_slot)
+
+    def _is_marked(self) -> bool:
+        is_marked = self.tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(self._words)
+        wraps_article = self.is_container and self.has_title and (self.has_article or self.weight > _ARTICLE_CHARS)
+        return is_marked and not wraps_article
 
-    def _has_content(self) -> bool:
-        return self.has_article or self.has_title or any(part.tag == "p" and part.weight for part in self.children.values())
+    def _is_link_list(self) -> bool:
+        is_list = (self.is_container or self.tag in ("ul", "ol")) and not (self.has_article or self.has_title)
+        return is_list and self.link_chars > _LINK_SHARE * self.chars and self.weight < _ARTICLE_CHARS
 
 
 def main_text(page: Element, site: Region) -> str:
@@ -87,27 +105,30 @@ def main_text(page: Element, site: Region) -> str:
 
 def _article(element: Element, region: Region) -> Iterator[str]:
     """Narrow down to the container that holds the article. A title that stands before it belongs to it."""
-    parts = list(region.parts_of(element))
-    containers = [(child, part) for child, part in parts if part.tag in _CONTAINERS]
-    if containers and region.tag != "article":
-        inner, best = max(containers, key=lambda pair: (pair[1].has_article and pair[1].has_title, pair[1].score))
-        prose = sum(part.weight for _, part in parts if part.tag not in _CONTAINERS and not part.has_title)
-        is_single = sum(part is best for _, part in containers) == 1
-        if is_single and (best.has_article and not best.is_listing or best.has_title and best.n_texts > 1 and best.weight > prose or best.weight > 20 * prose):
-            for child, part in parts:
-                if child is inner or best.has_title:
-                    break
-                if part.has_title:
-                    yield from _blocks(child, part, drops_fixed=best.varies)
-            yield from _article(inner, best)
-            return
-    yield from _blocks(element, region, drops_fixed=region.varies)
+    parts = region.parts_of(element)
+    place = None if region.tag == "article" else _place_of_article([part for _, part in parts])
+    if place is None:
+        yield from _blocks(element, region, drops_fixed=region.has_slot)
+        return
+    if not parts[place][1].has_title:
+        for child, part in parts[:place]:
+            if part.has_title:
+                yield from _blocks(child, part, drops_fixed=region.has_slot)
+    yield from _article(*parts[place])
+
+
+def _place_of_article(siblings: list[Region]) -> int | None:
+    """Which of some siblings holds all of the article, if one does."""
+    best = max((part for part in siblings if part.is_container), key=Region.claim, default=None)
+    if best is None or siblings.count(best) > 1:
+        return None
+    prose_beside = sum(part.weight for part in siblings if not part.is_container and not part.has_title)
+    return siblings.index(best) if best.holds_whole_article(prose_beside) else None
 
 
 def _blocks(element: Element, region: Region, drops_fixed: bool) -> Iterator[str]:
-    """The texts below an element. Fixed ones are notices, unless they are the title or a plain paragraph."""
+    """The texts below an element. Fixed ones are notices, unless they are a plain heading, paragraph or table."""
     if element.tag == TEXT and not (drops_fixed and region.is_fixed):
         yield element.text
     for child, part in region.parts_of(element):
-        is_prose = child.label in ("h1", "p") and region.varies
-        yield from _blocks(child, part, drops_fixed and not is_prose)
+        yield from _blocks(child, part, drops_fixed and child.tag != "h1" and child.label not in _PLAIN_PROSE)

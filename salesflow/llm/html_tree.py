@@ -1,12 +1,11 @@
 """A page as a balanced stream of block tags and texts, held as a tree.
 
-Inline markup dissolves into the text around it. Scripts, styles, comments and the head leave nothing.
+Inline markup dissolves into the text around it. Scripts, styles, comments and controls leave nothing.
 Missing end tags are supplied and stray ones ignored, much as a browser does, and any string parses.
 """
 
 import html
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 
@@ -14,9 +13,9 @@ TEXT = "#text"
 
 # Tags by the part they play in parsing, after the HTML standard.
 _BLOCKS = frozenset(
-    """address article aside blockquote button canvas caption center dd details dialog div dl dt fieldset figcaption
-    figure footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav object ol p pre section select summary
-    svg table tbody td tfoot th thead tr ul video audio""".split()
+    """address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer
+    form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre section summary table tbody td tfoot th
+    thead tr ul""".split()
 )
 _BREAKS = frozenset({"br", "hr", "body"})
 _UNSEEN = ("script", "style", "title", "noscript", "template", "textarea", "iframe")
@@ -57,18 +56,12 @@ class Element:
     text: str = ""
     link_chars: int = 0
 
-    def texts(self) -> Iterator[str]:
-        if self.text:
-            yield self.text
-        for child in self.children:
-            yield from child.texts()
-
 
 def parse_page(page: str | None) -> Element:
     """The body of a page. Its texts have references decoded and white space reduced to single spaces."""
     opened = [Element("body", "body")]
     pieces: list[str] = []
-    link_chars, in_link = 0, False
+    link_chars, in_link, embedded = 0, False, None
 
     def end_text() -> None:
         nonlocal link_chars
@@ -79,7 +72,7 @@ def parse_page(page: str | None) -> Element:
 
     parts = _MARKUP.split(page or "")
     for text, markup in zip(parts[::3], [*parts[2::3], None], strict=True):
-        if text:
+        if text and not embedded:
             pieces.append(_decoded(text) if "&" in text else text)
             link_chars += len(text.strip()) if in_link else 0
         if not markup:
@@ -87,23 +80,24 @@ def parse_page(page: str | None) -> Element:
         is_end, tag, label = _read_tag(markup)
         if tag == "a":
             in_link = not is_end and "href" in markup.lower()
+        elif tag in _EMBEDDED and embedded in (None, tag):
+            embedded = None if is_end or markup.endswith("/") else tag
         elif tag in _BREAKS:
             end_text()
         elif tag in _BLOCKS:
             end_text()
             if is_end:
-                in_link = False
+                in_link, embedded = False, None
                 _close(opened, tag)
-            elif not (tag in _EMBEDDED and markup.endswith("/")):
+            else:
                 _open(opened, Element(tag, label))
     end_text()
     return opened[0]
 
 
 def _open(opened: list[Element], element: Element) -> None:
-    if element.tag not in _EMBEDDED:
-        while opened[-1].tag in _TEXT_ONLY or opened[-1].tag in _ENDED_BY.get(element.tag, ()):
-            opened.pop()
+    while opened[-1].tag in _TEXT_ONLY or opened[-1].tag in _ENDED_BY.get(element.tag, ()):
+        opened.pop()
     if len(opened) < _MAX_DEPTH:
         opened[-1].children.append(element)
         opened.append(element)
@@ -118,7 +112,7 @@ def _close(opened: list[Element], tag: str) -> None:
 
 def _decoded(text: str) -> str:
     # Python refuses to convert numbers of thousands of digits, and no character has even nine.
-    return html.unescape(re.sub(r"&#\d{100,};?", "�", text))
+    return html.unescape(re.sub(r"&#\d{100,};?", "\N{REPLACEMENT CHARACTER}", text))
 
 
 @lru_cache(maxsize=4096)
@@ -127,7 +121,8 @@ def _read_tag(markup: str) -> tuple[bool, str, str]:
     name = _TAG_NAME.match(markup)
     tag, words = name[2].lower(), []
     for attribute, value in _ATTRIBUTE.findall(markup[name.end() :].lower()) if tag in _BLOCKS else ():
-        if attribute in ("class", "id", "role"):
+        # The id of a heading or paragraph is an anchor made from its text, and no part of the template.
+        if attribute in ("class", "role") or (attribute == "id" and tag not in _TEXT_ONLY):
             words += re.findall(r"[a-z]+(?:[-_]+[a-z]+)*", value)
         elif attribute == "hidden" or (attribute == "style" and _HIDING_STYLE.search(value)):
             words.append("hidden")

@@ -22,15 +22,15 @@ from salesflow.llm.html_tree import TEXT, Element
 # The digest of a text that differs between occurrences.
 SLOT = 0
 # Without a class or id, these tags say nothing, so they are told apart by their first child.
-_ANONYMOUS = frozenset({"div", "section", "td"})
+_ANONYMOUS = frozenset({"div", "section", "td", "tr"})
 
 
 @dataclass(slots=True)
 class Node:
     """A tag or text of a wrapper, with totals over the ``count`` elements that it has matched.
 
-    Neighbours with the same ``loop`` form one repeated group. A text has the ``digest`` of its only
-    value, or ``SLOT``.
+    Neighbours with the same ``loop`` form one repeated group, and a node ``repeats`` if it has itself
+    come twice under one parent. A text has the ``digest`` of its only value, or ``SLOT``.
     """
 
     key: str
@@ -39,6 +39,7 @@ class Node:
     link_chars: int = 0
     digest: int = SLOT
     optional: bool = False
+    repeats: bool = False
     loop: str | None = None
     children: list["Node"] = field(default_factory=list)
 
@@ -48,6 +49,7 @@ class Node:
         self.chars += other.chars
         self.link_chars += other.link_chars
         self.optional |= other.optional
+        self.repeats |= other.repeats
         if self.digest != other.digest:
             self.digest = SLOT
         if self.children or other.children:
@@ -88,10 +90,10 @@ class Node:
         return build(json.loads(text))
 
 
-def key_of(element: Element) -> str:
+def key_of(element: Element, depth: int = 2) -> str:
     """What two elements must share to be the same part of a template."""
-    if element.label in _ANONYMOUS and element.children:
-        return f"{element.label}/{element.children[0].tag}"
+    if depth and element.label in _ANONYMOUS and element.children:
+        return f"{element.label}/{key_of(element.children[0], depth - 1)}"
     return element.label
 
 
@@ -101,7 +103,10 @@ def wrapper_of(element: Element) -> Node:
         digest = xxhash.xxh3_64_intdigest(element.text.encode(errors="replace")) | 1
         return Node(TEXT, chars=len(element.text), link_chars=element.link_chars, digest=digest)
     children = [wrapper_of(child) for child in element.children]
-    return Node(key_of(element), children=_fold(children, []) if len(children) > 1 else children)
+    firsts: dict[str, Node] = {}
+    for child in children:
+        child.repeats = firsts.setdefault(child.key, child) is not child
+    return Node(key_of(element), children=_fold(children, []) if len(firsts) < len(children) else children)
 
 
 def _loop_of(node: Node) -> str | None:
@@ -147,12 +152,12 @@ def _fold(nodes: list[Node], loops: list[list[str]]) -> list[Node]:
     for place, node in enumerate(nodes):
         end = max(end, ends[node.key])
         if place == end:
-            folded += _repeated_group(nodes[start : end + 1]) if start < end or node.key in looping else [node]
+            folded += _repeated_group(nodes[start : end + 1], loops) if start < end or node.key in looping else [node]
             start = end + 1
     return folded
 
 
-def _repeated_group(stretch: list[Node]) -> list[Node]:
+def _repeated_group(stretch: list[Node], loops: list[list[str]]) -> list[Node]:
     """Each key of a stretch once. A key is optional unless it comes in every turn of the group."""
     members: dict[str, Node] = {}
     places: dict[str, int] = {}
@@ -164,7 +169,8 @@ def _repeated_group(stretch: list[Node]) -> list[Node]:
         place = places.setdefault(node.key, len(places))
         occurrences[node.key] = occurrences.get(node.key, 0) + 1
         turns, last_place = turns + (place <= last_place), place
+    inner_loops = [set(keys) for keys in loops if keys[0] in members]
     for key, node in members.items():
         node.loop = stretch[0].key
-        node.optional |= occurrences[key] < turns
+        node.optional |= occurrences[key] < turns or any(key not in keys for keys in inner_loops)
     return list(members.values())
