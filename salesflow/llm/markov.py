@@ -22,8 +22,10 @@ ALPHABET = string.ascii_letters + string.digits + "+/_-"
 _OTHER, _START = len(ALPHABET), len(ALPHABET) + 1
 _SYMBOLS = len(ALPHABET) + 2
 _CODES = bytes(ALPHABET.index(chr(byte)) if chr(byte) in ALPHABET else _OTHER for byte in range(256))
-# Each context is given this many imagined characters, drawn from the model with a shorter context.
-_SMOOTHING = 16.0
+# Each context is given this many imagined characters, and this share of its real ones again, drawn from
+# the model with a shorter context. So a word of a language that the samples lack is not ruled out.
+_IMAGINED_CHARACTERS = 16
+_IMAGINED_SHARE = 0.3
 
 
 @dataclass(frozen=True)
@@ -58,7 +60,9 @@ def fit_randomness_model(samples: DataFrame) -> RandomnessModel:
 def _transitions(counts: np.ndarray) -> np.ndarray:
     probabilities = np.full(_SYMBOLS, 1 / _SYMBOLS)
     for seen in (counts.sum(axis=(0, 1)), counts.sum(axis=0), counts):
-        probabilities = (seen + _SMOOTHING * probabilities) / (seen.sum(axis=-1, keepdims=True) + _SMOOTHING)
+        real = seen.sum(axis=-1, keepdims=True)
+        imagined = _IMAGINED_CHARACTERS + _IMAGINED_SHARE * real
+        probabilities = (seen + imagined * probabilities) / (real + imagined)
     return probabilities
 
 

@@ -35,7 +35,7 @@ SITE_RULES = (
 )
 
 # Words that mark gambling, drug, adult and tracking sites when they are part of a host name.
-SPAM_WORDS = ("ads", "adult", "bet", "bets", "casino", "loans", "pills", "poker", "porn", "track", "viagra", "xxx")
+SPAM_WORDS = tuple("ads adult bet bets casino loans pills poker porn spam track viagra xxx".split())
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _LEXICAL_FEATURES = {
