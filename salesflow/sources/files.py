@@ -32,6 +32,10 @@ class Files:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
 
+    def remove(self, folder: str) -> None:
+        """Remove a folder with all that it holds."""
+        self._system.delete(self._path(folder), True)
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:

@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pathlib import Path
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from salesflow.errors import SalesflowError
@@ -37,11 +36,9 @@ def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
-    """Write rows to a new folder and return their number, counted while they are written."""
-    written = Observation()
-    counted = rows.observe(written, F.count("*").alias("rows"))
-    counted.write.option("maxRecordsPerFile", MAX_FILE_ROWS).partitionBy(*partition_by).parquet(path)
-    return written.get["rows"]
+    """Write rows to a new folder, and return their number as the files' footers give it."""
+    rows.write.option("maxRecordsPerFile", MAX_FILE_ROWS).partitionBy(*partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).count()
 
 
 def scratch_folder(spark: SparkSession) -> str:

@@ -9,35 +9,65 @@ A Parquet table is a folder::
 
 Every write goes to the staging area and is then renamed into place in one step. That needs a file
 system with atomic folder renames (HDFS, hierarchical cloud storage, a local disk) and one writer
-per table at a time. Nothing is ever deleted, so a running query keeps the files that it started
-with; ``obsolete_folders`` tells a retention job what may go.
+per table at a time. Replaced rows stay on disk, so that a running query keeps the files that it
+started with, and ``obsolete_folders`` tells a retention job what may go. A working table can instead
+drop them at once, but only those that this very process wrote.
 """
 
 import json
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import datetime
 from functools import cached_property
 from typing import NamedTuple, Protocol, Self
 from urllib.parse import quote, unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from salesflow.errors import IncompleteWrite, SalesflowError
+from salesflow.functions.times import time_literal
 from salesflow.operators.conform import conform_schema
 from salesflow.sources.files import Files
 from salesflow.sources.parquet import parquet_scan, write_parquet
 
+# The version and append folders that this process made. No other folder is ever removed.
+_own_folders: set[str] = set()
 
-class Table(Protocol):
+
+class Readable(Protocol):
+    """Rows that can be read whole or by time. A database overrides the defaults to do the narrowing itself."""
+
+    def read(self) -> DataFrame:
+        """All rows."""
+
+    def times(self, column: str) -> DataFrame:
+        """A time column in which each of its values occurs at least once."""
+        return self.read().select(column)
+
+    def between(self, column: str, first: datetime, last: datetime | None = None) -> DataFrame:
+        """The rows whose time is ``first`` or later, and if it is given ``last`` or earlier."""
+        later = self.read().where(F.col(column) >= time_literal(first))
+        return later.where(F.col(column) <= time_literal(last)) if last else later
+
+
+@dataclass(frozen=True)
+class Rows(Readable):
+    """A DataFrame in the place of a table that is only read."""
+
+    rows: DataFrame
+
+    def read(self) -> DataFrame:
+        return self.rows
+
+
+class Table(Readable, Protocol):
     """What the weekly job needs of a table, whether it lies in Parquet or in a database."""
 
     def create(self) -> Self:
         """Create the table if it is missing; an existing one stays as it is."""
 
-    def read(self) -> DataFrame:
-        """All rows of the table."""
-
     def count(self) -> int:
         """The number of rows that the table really holds."""
 
@@ -60,13 +90,17 @@ class Position(NamedTuple):
 
 
 @dataclass(frozen=True)
-class ParquetTable:
-    """A table in a folder of Parquet files. Rows are bound to its columns by name."""
+class ParquetTable(Readable):
+    """A table in a folder of Parquet files. Rows are bound to its columns by name.
+
+    Turn ``keeps_replaced`` off for a working table that nobody reads while it is being replaced.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition_by: tuple[str, ...] = ()
+    keeps_replaced: bool = True
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Self:
@@ -74,18 +108,22 @@ class ParquetTable:
         declared = _read_declaration(Files(spark, path), path)
         return cls(spark, path, StructType.fromJson(declared["schema"]), tuple(declared["partition_by"]))
 
-    def with_schema(self, schema: StructType) -> "ParquetTable":
+    def with_schema(self, schema: StructType) -> Self:
         """The same table seen with further columns, which are null in rows written without them."""
-        return ParquetTable(self.spark, self.path, schema, self.partition_by)
+        return replace(self, schema=schema)
 
     def create(self, adopt: str | None = None) -> Self:
         """Create the table if it is missing; an existing one stays as it is.
 
         ``adopt`` names a Parquet dataset that holds the first rows. It is read where it lies and is
-        never changed, so taking over a large dataset costs no copy.
+        never changed, so taking over a large dataset costs no copy. A folder that holds anything
+        else is refused, since no write could replace that.
         """
         if self.exists():
             return self
+        present = self._files.names_in(self.path) if self._files.exists(self.path) else []
+        if foreign := [name for name in present if name not in ("_staging", "v000000")]:
+            raise SalesflowError(f"{self.path} is not a table but holds {foreign[0]}; name a new or empty folder")
         declared = {
             "schema": self.schema.jsonValue(),
             "partition_by": self.partition_by,
@@ -93,7 +131,9 @@ class ParquetTable:
         }
         staged = self._staging_path()
         self._files.write_text(staged, json.dumps(declared))
-        self._files.make_folder(self._version_folder(0))
+        if "v000000" not in present:
+            self._files.make_folder(self._version_folder(0))
+            _own_folders.add(self._version_folder(0))
         self._files.rename(staged, _declaration_path(self.path))
         return self
 
@@ -136,7 +176,11 @@ class ParquetTable:
         written = self._stage(rows, staged)
         if written or label:
             version, appends = self.position()
-            self._files.rename(staged, f"{self._version_folder(version)}/{_append_name(appends + 1, label)}")
+            folder = f"{self._version_folder(version)}/{_append_name(appends + 1, label)}"
+            self._files.rename(staged, folder)
+            _own_folders.add(folder)
+        else:
+            self._files.remove(staged)
         return written
 
     def replace(self, rows: DataFrame, label: str | None = None, expected_rows: int | None = None) -> int:
@@ -148,11 +192,14 @@ class ParquetTable:
         self.create()
         staged = self._staging_path()
         written = self._stage(rows, f"{staged}/{_append_name(1, label)}")
-        if expected_rows is not None:
-            found = parquet_scan(self.spark, staged, self.schema).count()
-            if found != expected_rows:
-                raise IncompleteWrite(f"the rewrite of {self.path} has {found} rows, not {expected_rows}")
-        self._files.rename(staged, self._version_folder(self._version() + 1))
+        if expected_rows not in (None, written):
+            raise IncompleteWrite(f"the rewrite of {self.path} has {written} rows, not {expected_rows}")
+        replaced = self._version()
+        folder = self._version_folder(replaced + 1)
+        self._files.rename(staged, folder)
+        _own_folders.update([folder, f"{folder}/{_append_name(1, label)}"])
+        if not self.keeps_replaced:
+            self._remove_if_own(self._version_folder(replaced))
         return written
 
     def location(self) -> str:
@@ -180,6 +227,12 @@ class ParquetTable:
     def _stage(self, rows: DataFrame, folder: str) -> int:
         return write_parquet(conform_schema(rows, self.schema), folder, self.partition_by)
 
+    def _remove_if_own(self, version: str) -> None:
+        folders = {version, *(f"{version}/{name}" for name in self._files.names_in(version))}
+        if folders <= _own_folders:
+            self._files.remove(version)
+            _own_folders.difference_update(folders)
+
     def _staging_path(self) -> str:
         return f"{self.path}/_staging/{uuid4().hex}"
 
@@ -209,8 +262,11 @@ def ensure_table(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
 
 def parquet_overwrite(rows: DataFrame, path: str) -> str:
-    """Replace the dataset at ``path`` with ``rows``, and return the folder to read them from."""
-    table = ParquetTable(rows.sparkSession, path, rows.schema)
+    """Replace the dataset at ``path`` with ``rows``, and return the folder to read them from.
+
+    The earlier dataset is removed if this process wrote it, and else left to the retention job.
+    """
+    table = ParquetTable(rows.sparkSession, path, rows.schema, keeps_replaced=False)
     table.replace(rows)
     return table.location()
 

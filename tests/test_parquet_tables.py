@@ -10,7 +10,7 @@ from pyspark.sql.types import IntegerType
 
 from salesflow.errors import IncompleteWrite, MissingColumns, SalesflowError
 from salesflow.schemas import SALE, SUMMARY, with_fields
-from salesflow.sources import parquet
+from salesflow.sources import parquet, tables
 from salesflow.sources.generator import REGIONS, generate_sales
 from salesflow.sources.parquet import parquet_scan, read_deliveries, scratch_folder
 from salesflow.sources.tables import ParquetTable, ensure_table, parquet_overwrite
@@ -102,6 +102,22 @@ def test_an_overwritten_dataset_shows_nothing_of_the_earlier_one(spark, tmp_path
     parquet_overwrite(frame(spark, [Sale(1), Sale(2)]), str(tmp_path))
     location = parquet_overwrite(frame(spark, [Sale(3)]), str(tmp_path))
     assert_rows(parquet_scan(spark, location, SALE), [Sale(3)])
+    assert_rows(parquet_scan(spark, str(tmp_path), SALE), [Sale(3)])
+    assert_rows(spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path)), [Sale(3)])
+
+
+def test_a_dataset_that_another_process_wrote_is_hidden_but_not_removed(spark, tmp_path, monkeypatch):
+    earlier = parquet_overwrite(frame(spark, [Sale(1)]), str(tmp_path))
+    monkeypatch.setattr(tables, "_own_folders", set())
+    assert_rows(parquet_scan(spark, parquet_overwrite(frame(spark, [Sale(2)]), str(tmp_path)), SALE), [Sale(2)])
+    assert ParquetTable.open(spark, str(tmp_path)).obsolete_folders() == [earlier]
+
+
+def test_a_folder_with_foreign_files_is_not_overwritten(spark, tmp_path):
+    write_rows(tmp_path / "theirs.parquet", [Sale(1)], SALE)
+    with pytest.raises(SalesflowError, match="theirs.parquet"):
+        parquet_overwrite(frame(spark, [Sale(2)]), str(tmp_path))
+    assert_rows(parquet_scan(spark, str(tmp_path)), [Sale(1)])
 
 
 def test_a_delivery_may_have_narrow_ids_and_no_run_date_but_no_missing_column(spark, tmp_path):
