@@ -1,11 +1,14 @@
 """Joins and splits that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import cached_property
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesflow.session import broadcast_rows, hot_key_rows
+from salesflow.sources.buckets import materialize_by
 from salesflow.sources.parquet import materialize
 
 # A key that is just hot shows about this often in the sample that looks for it.
@@ -33,6 +36,17 @@ class HotKeys:
         hot = sampled.groupBy("_key_hash").agg(pieces.alias("_pieces")).where(F.col("_pieces") > 1)
         self._found = hot.orderBy(F.desc("_pieces")).limit(_MAX_HOT_KEYS).toArrow()
 
+        self._dealt, self._join_keys = rows, self._keys
+        if self:
+            # Salting by input partition also separates identical rows, and a rerun task deals the same way.
+            salted = self._with_pieces(rows).withColumn("_salt", F.spark_partition_id() % F.col("_pieces"))
+            self._dealt, self._join_keys = salted.drop("_pieces"), [*self._keys, "_salt"]
+
+    def place(self) -> Self:
+        """Write the table out divided by key and salt, so that no later ``join`` shuffles it again."""
+        self._dealt = materialize_by(self._dealt, self._join_keys)
+        return self
+
     def __len__(self) -> int:
         return self._found.num_rows
 
@@ -51,14 +65,10 @@ class HotKeys:
         """
         if how not in ("inner", "left", "semi", "anti"):
             raise ValueError(f"a salted join cannot be {how!r}")
-        if not self:
-            return self._rows.join(other, self._keys, how)
-        # Salting by input partition also separates identical rows, and a rerun task deals the same way.
-        dealt = self._with_pieces(self._rows).withColumn("_salt", F.spark_partition_id() % F.col("_pieces"))
-        every_salt = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
-        repeated = self._with_pieces(other).withColumn("_salt", every_salt)
-        joined = dealt.drop("_pieces").join(repeated.drop("_pieces"), [*self._keys, "_salt"], how)
-        return joined.drop("_salt")
+        if self:
+            every_salt = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
+            other = self._with_pieces(other).withColumn("_salt", every_salt).drop("_pieces")
+        return self._dealt.join(other, self._join_keys, how).drop("_salt")
 
     def _key_hash(self) -> Column:
         # Equal numbers of different widths hash differently, so both sides take this table's types.
@@ -78,16 +88,20 @@ def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str
 class Lookup:
     """A result that is expected to be small, such as one row per run, computed once for many uses.
 
-    Its size is measured, not assumed. Within the bound it is broadcast. Beyond it, it is written to
-    shared storage and joined by a salted shuffle.
+    It is written to shared storage and measured there. Within the bounds on rows and bytes it is
+    broadcast. Beyond them it is joined by a salted shuffle.
     """
 
     def __init__(self, rows: DataFrame):
-        spark = rows.sparkSession
-        bound = broadcast_rows(spark)
-        head = rows.limit(bound + 1).toArrow()
-        self.is_small = head.num_rows <= bound and head.nbytes <= _MAX_BROADCAST_BYTES
-        self.rows = spark.createDataFrame(head, rows.schema) if self.is_small else materialize(rows)
+        self.rows = materialize(rows)
+
+    @cached_property
+    def is_small(self) -> bool:
+        bound = broadcast_rows(self.rows.sparkSession)
+        as_text = F.struct("*").cast("string")
+        sizes = self.rows.select((F.octet_length(as_text) + 8 * len(self.rows.columns)).alias("bytes"))
+        n_rows, n_bytes = sizes.limit(bound + 1).agg(F.count("*"), F.zeroifnull(F.sum("bytes"))).first()
+        return n_rows <= bound and n_bytes <= _MAX_BROADCAST_BYTES
 
     def join_to(self, large: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """Join ``large``, as the left side, with this result."""
