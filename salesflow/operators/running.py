@@ -1,12 +1,16 @@
-"""Running aggregates over groups of any size, up to a whole table."""
+"""Running aggregates and row numbers over groups of any size, up to a whole table."""
 
 from collections.abc import Callable, Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesflow.sources.parquet import materialize
 
+# A monotonically increasing id is the number of its task, followed by this many bits that count its rows.
+_ROW_BITS = 33
+
 
 def running_aggregates(
     rows: DataFrame,
@@ -53,3 +57,13 @@ def running_aggregates(
         results[f"{name}_overall"] = F.first(f"{name}_overall").over(earlier_rows)
     opened = sliced.unionByName(openings, allowMissingColumns=True)
     return opened.withColumns(results).where(F.isnull("_opens")).select(*rows.columns, *results)
+
+
+def numbered(rows: DataFrame, column: str, first: int) -> tuple[DataFrame, int]:
+    """Write rows out, number them from ``first`` without gaps or a shuffle, and tell how many there are."""
+    stored = materialize(rows.withColumn(column, F.monotonically_increasing_id()))
+    task = F.shiftright(column, _ROW_BITS).cast("int")
+    counts = dict(stored.groupBy(task).count().collect())
+    starts = list(accumulate((counts.get(number, 0) for number in range(max(counts, default=0))), initial=first))
+    start = F.get(F.expr(f"array({', '.join(map(str, starts))})"), task)
+    return stored.withColumn(column, start + F.col(column) % (1 << _ROW_BITS)), sum(counts.values())

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesflow import sql_fragments as sql
+from salesflow.functions.times import as_run_time
 from salesflow.operators.skew import Lookup
 from salesflow.operators.stamps import snapshot_at, stamp_snapshot
 from salesflow.operators.timeline import Timeline, distinct_days
@@ -21,7 +22,8 @@ log = logging.getLogger(__name__)
 
 def has_snapshot(history: Table, run_time: datetime) -> bool:
     """Tell whether a run's snapshot is stored. It appears wholly or not at all, so one row proves it."""
-    return not snapshot_at(history.create().read(), run_time).isEmpty()
+    stamp = as_run_time(run_time)
+    return not history.create().between("aggregation_date", stamp, stamp).isEmpty()
 
 
 def append_snapshot(sales: DataFrame, history: Table, run_time: datetime) -> int:
