@@ -15,7 +15,7 @@ from salesflow.operators.dedup import one_row_per_snapshot
 from salesflow.operators.skew import Lookup
 from salesflow.operators.stamps import snapshots_among
 from salesflow.plans.warehouse import working_warehouse
-from salesflow.schemas import SALE, SALE_KEY, SNAPSHOT_KEY, with_fields
+from salesflow.schemas import DELIVERED_SALE, GROUP_KEY, SALE, SALE_KEY, with_fields
 from salesflow.sources import datasets
 from salesflow.sources.parquet import scratch_folder
 from salesflow.sources.tables import ParquetTable
@@ -43,17 +43,18 @@ def sort_by_sale_id(fact: ParquetTable) -> int:
     This merges many small appends, takes in adopted rows, and puts neighbouring ids into the same
     file, where later loads can pack them. The keys are unique, so the sort divides evenly.
     """
-    sales = fact.read()
-    return fact.replace(sales.orderBy(*SALE_KEY), expected_rows=sales.count())
+    traced = fact.with_schema(DELIVERED_SALE)
+    sales = traced.read()
+    return traced.replace(sales.orderBy(*SALE_KEY), expected_rows=sales.count())
 
 
 def remove_serving_copies(serving: ParquetTable) -> int:
     """Keep one row per region, product and time, and return the number of rows removed.
 
-    The rows that stay are sorted across all files. Their keys are unique, so the sort divides evenly.
+    The rows that stay are sorted across each snapshot's files. Their keys are unique, so the sort divides evenly.
     """
     rows = serving.read()
-    removed = rows.count() - serving.replace(one_row_per_snapshot(rows).orderBy(*SNAPSHOT_KEY))
+    removed = rows.count() - serving.replace(one_row_per_snapshot(rows).orderBy("aggregation_date", *GROUP_KEY))
     log.info("removed %d copies from %s", removed, serving.path)
     return removed
 

@@ -21,7 +21,7 @@ class Warehouse:
     Attributes:
         fact: One row per sale. Rows are only added, and the first version of a sale wins.
         history: One all-time summary by region and product per run.
-        serving: The history as readers get it: no nulls, whole seconds, region order.
+        serving: The history as readers get it: no nulls, whole seconds, each snapshot in region order.
         raw: The latest generated batch.
         clean: The latest batch with one row per sale.
         quarantine: Delivered rows that broke a constraint, with the reasons.
@@ -50,9 +50,9 @@ class Warehouse:
             root=root,
             fact=ParquetTable(spark, f"{root}/fact", SALE),
             history=ParquetTable(spark, f"{root}/history", SUMMARY, partition_by=("aggregation_date",)),
-            serving=ParquetTable(spark, f"{root}/serving", SUMMARY),
-            raw=ParquetTable(spark, f"{root}/raw", SALE),
-            clean=ParquetTable(spark, f"{root}/clean", CLEAN_SALE),
+            serving=ParquetTable(spark, f"{root}/serving", SUMMARY, partition_by=("aggregation_date",)),
+            raw=ParquetTable(spark, f"{root}/raw", SALE, keeps_replaced=False),
+            clean=ParquetTable(spark, f"{root}/clean", CLEAN_SALE, keeps_replaced=False),
             quarantine=ParquetTable(spark, f"{root}/quarantine", QUARANTINED_SALE),
             text_quarantine=ParquetTable(spark, f"{root}/text_quarantine", QUARANTINED_TEXT),
             set_aside=ParquetTable(spark, f"{root}/set_aside", SUMMARY),

@@ -66,19 +66,25 @@ def test_filling_missing_keys_leaves_served_ones_alone(spark, warehouse):
     assert_rows(warehouse.serving.read(), [served, missing])
 
 
-def test_each_file_is_in_region_order_and_compaction_orders_the_files(spark, warehouse, odd_dir, at_scale):
+def test_each_file_is_in_region_order_and_compaction_orders_each_snapshots_files(spark, warehouse, odd_dir, at_scale):
     publish_snapshots(datasets.history(spark, odd_dir).repartition(3), warehouse.serving, warehouse.set_aside)
     published = values_per_file(warehouse.serving, "region")
-    assert len(published) == 3
+    assert len(published) == 3 * warehouse.serving.read().select("aggregation_date").distinct().count()
     assert all(regions == sorted(regions) for regions in published)
 
     removed = remove_serving_copies(warehouse.serving)
     compacted = [region for regions in values_per_file(warehouse.serving, "region") for region in regions]
-    assert compacted == sorted(compacted)
+    assert compacted == [row.region for row in sorted(warehouse.serving.read()["aggregation_date", "region"].collect())]
     assert 0 < removed == sum(map(len, published)) - len(compacted)
     assert remove_serving_copies(warehouse.serving) == 0
 
 
+def test_a_single_snapshot_is_served_in_region_order_too(spark, warehouse):
+    warehouse.history.append(frame(spark, [Summary(region) for region in "DBEAC"], SUMMARY).coalesce(1))
+    publish_snapshots(warehouse.history, warehouse.serving, warehouse.set_aside)
+    assert values_per_file(warehouse.serving, "region") == [list("ABCDE")]
+
+
 def test_a_stopped_compaction_leaves_the_serving_table_readable(spark, warehouse):
     warehouse.serving.append(frame(spark, [Summary()] * 3, SUMMARY))
     with pytest.raises(DrillStop):
