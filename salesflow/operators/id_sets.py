@@ -5,14 +5,19 @@ into 64-bit words before the shuffle, and the keys of a whole fact table cross t
 bits each instead of a row each. The packing is exact for any ids; scattered ones just save nothing.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from salesflow.functions.bits import single_bit
-from salesflow.operators.skew import salted_join
+from salesflow.operators.dedup import dedup_by_key
+from salesflow.operators.skew import HotKeys, salted_join
 from salesflow.sources.parquet import materialize
 
 IDS_PER_WORD = 64
+PACKED_IDS = StructType([StructField("_word", LongType()), StructField("_bits", LongType())])
 
 
 def pack_ids(rows: DataFrame, key: str) -> DataFrame:
@@ -21,13 +26,35 @@ def pack_ids(rows: DataFrame, key: str) -> DataFrame:
     return words.agg(F.bit_or(single_bit(_place(key))).alias("_bits"))
 
 
+def merge_ids(packed: DataFrame) -> DataFrame:
+    """The union of several sets of packed ids that lie in one table."""
+    return packed.groupBy("_word").agg(F.bit_or("_bits").alias("_bits"))
+
+
 def without_ids(rows: DataFrame, others: DataFrame, key: str, salted: bool = False) -> DataFrame:
     """The rows whose integer ``key`` is null or is not among those of ``others``, which may repeat."""
-    placed, packed = rows.withColumn("_word", _word(key)), pack_ids(others, key)
+    return without_packed_ids(rows, pack_ids(others, key), key, salted)
+
+
+def without_packed_ids(rows: DataFrame, packed: DataFrame, key: str, salted: bool = False) -> DataFrame:
+    """The rows whose integer ``key`` is null or is not in the ``packed`` set."""
+    placed = rows.withColumn("_word", _word(key))
     paired = salted_join(placed, packed, ["_word"], "left") if salted else placed.join(packed, "_word", "left")
     return paired.where(~_is_in_word(key)).select(rows.columns)
 
 
+def first_per_id(rows: DataFrame, key: str, order_by: Sequence[Column], packed: DataFrame, flag: str) -> DataFrame:
+    """The first row of each ``key``, and as ``flag`` whether that id is in the ``packed`` set.
+
+    One shuffle by word serves both the choice and the comparison. Only ids with too many rows for a
+    task, such as a placeholder, are first cut down by a shuffle of their own.
+    """
+    ordinary, hot = HotKeys(rows, [key]).split()
+    reduced = ordinary if hot is None else ordinary.unionByName(dedup_by_key(hot, [key], order_by))
+    firsts = dedup_by_key(reduced.withColumn("_word", _word(key)).repartition("_word"), ["_word", key], order_by)
+    return firsts.join(packed, "_word", "left").select(*rows.columns, _is_in_word(key).alias(flag))
+
+
 def split_by_ids(table: DataFrame, others: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """The rows of a large table whose unique ``key`` is among those of ``others``, and the rest.
 
