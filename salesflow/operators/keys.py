@@ -25,7 +25,11 @@ def new_rows(batch: DataFrame, target: DataFrame, keys: Sequence[str], salted: b
     return unseen.select(batch.columns)
 
 
-def key_violations(rows: DataFrame, keys: Sequence[str], *details: Column) -> DataFrame:
-    """The keys that repeat or hold a null, with their ``row_count`` and any further aggregates."""
-    counted = rows.groupBy(*keys).agg(F.count("*").alias("row_count"), *details)
+def key_violations(rows: DataFrame, keys: Sequence[str], *details: Column, copies: Column | None = None) -> DataFrame:
+    """The keys that repeat or hold a null, with their ``row_count`` and any further aggregates.
+
+    ``copies`` is the number of rows that each given row stands for, if not one.
+    """
+    row_count = F.count("*") if copies is None else F.sum(copies)
+    counted = rows.groupBy(*keys).agg(row_count.alias("row_count"), *details)
     return counted.where((F.col("row_count") > 1) | any_null(keys))

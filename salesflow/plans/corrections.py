@@ -6,7 +6,6 @@ from pyspark.sql.types import StringType
 
 from salesflow import sql_fragments as sql
 from salesflow.operators.dedup import dedup_by_key, latest_delivery_first
-from salesflow.operators.id_sets import split_by_ids
 from salesflow.operators.validate import sale_rules, valid_rows
 from salesflow.plans.cleaning import quarantine_invalid
 from salesflow.plans.warehouse import working_warehouse
@@ -20,18 +19,15 @@ MERGED_SALE = with_fields(SALE, merge_action=StringType())
 def merge_latest(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Every sale in its latest valid version, with ``merge_action`` inserted, updated or unchanged.
 
-    Only the stored sales that were delivered again are joined with their new versions, and that join
-    reuses the shuffle that chose the versions.
+    The stored sales are read and shuffled once, and the join reuses the shuffle that chose the versions.
     """
-    valid = valid_rows(deliveries, sale_rules())
-    resent, untouched = split_by_ids(stored, valid, "sale_id")
-    latest = dedup_by_key(valid, SALE_KEY, latest_delivery_first())
-
-    values = F.struct(*SALE_VALUES)
-    action = F.when(F.isnull("old"), "inserted").when(values != F.col("old"), "updated").otherwise("unchanged")
-    versions = latest.join(resent.select("sale_id", values.alias("old")), "sale_id", "left")
-    delivered = versions.select(*SALE.names, action.alias("merge_action"))
-    return delivered.unionByName(untouched.withColumn("merge_action", F.lit("unchanged")))
+    latest = dedup_by_key(valid_rows(deliveries, sale_rules()), SALE_KEY, latest_delivery_first())
+    values, old, new = F.struct(*SALE_VALUES), F.col("old"), F.col("new")
+    delivered = latest.select("sale_id", values.alias("new"))
+    both = stored.select("sale_id", values.alias("old")).join(delivered, "sale_id", "full")
+    action = F.when(old.isNull(), "inserted").when(new != old, "updated").otherwise("unchanged")
+    merged = both.select("sale_id", F.coalesce(new, old).alias("sale"), action.alias("merge_action"))
+    return merged.select("sale_id", "sale.*", "merge_action")
 
 
 def apply_corrections(

@@ -23,14 +23,20 @@ from salesflow.sources import datasets
 def conflicting_keys(deliveries: DataFrame) -> DataFrame:
     """The keys that a primary key would refuse. One with a single version is a harmless repeat.
 
-    Versions and deliveries are counted apart: two distinct counts in one aggregation would shuffle
-    every whole row three times.
+    The rows are read once. They are reduced to versions, each with the days on which it came, and
+    those to keys; the days of a key are few, however many rows it has.
     """
-    refused = key_violations(deliveries, SALE_KEY, F.count_distinct("run_date").alias("delivery_count"))
-    versions = deliveries.select(F.col("sale_id").alias("version_of"), *SALE_VALUES).distinct()
-    rivals = versions.groupBy("version_of").count().where(F.col("count") > 1)
-    return refused.join(rivals, F.col("sale_id").eqNullSafe(F.col("version_of")), "left").select(
-        "sale_id", "row_count", F.coalesce("count", F.lit(1)).alias("version_count"), "delivery_count"
+    versions = deliveries.groupBy(*SALE_KEY, *SALE_VALUES).agg(
+        F.count("*").alias("copies"), F.collect_set("run_date").alias("days")
+    )
+    arrivals = versions.select(*SALE_KEY, "copies", F.posexplode_outer("days").alias("arrival", "day"))
+    is_first = F.coalesce("arrival", F.lit(0)) == 0
+    return key_violations(
+        arrivals,
+        SALE_KEY,
+        F.count_if(is_first).alias("version_count"),
+        F.size(F.collect_set("day")).cast("long").alias("delivery_count"),
+        copies=F.when(is_first, F.col("copies")),
     )
 
 

@@ -8,15 +8,19 @@ from pyspark.sql import DataFrame
 from salesflow.operators.id_sets import split_by_ids
 from salesflow.operators.keys import new_rows
 from salesflow.operators.serving import in_region_order, servable_rows
-from salesflow.operators.stamps import snapshots_among
+from salesflow.operators.skew import HotKeys
+from salesflow.operators.stamps import snapshot_at, snapshots_among
 from salesflow.plans.cleaning import dedup_sales_ordered
+from salesflow.plans.corrections import merge_latest
+from salesflow.plans.loading import offered_sales
 from salesflow.plans.text_import import conform_text_sales
 from salesflow.reports.history import current_summary
 from salesflow.reports.revenue import product_revenue_share, stored_sales_summary, top_products_by_region
-from salesflow.reports.sale_keys import sale_id_gaps
-from salesflow.schemas import SALE_KEY, SUMMARY
+from salesflow.reports.sale_keys import delivered_key_violations, sale_id_gaps
+from salesflow.schemas import DELIVERED_SALE, SALE_KEY, SUMMARY
 from salesflow.sources import datasets
-from tests.samples import RUN_2, Summary, frame
+from salesflow.streaming.serving import unserved_rows
+from tests.samples import RUN_2, Sale, Summary, frame
 
 
 @pytest.fixture
@@ -58,7 +62,7 @@ def test_converting_and_publishing_need_no_shuffle_and_no_python(spark, small_di
         assert not re.search("Exchange|Python", plan_of(rows))
 
 
-def test_a_small_correction_does_not_shuffle_the_untouched_sales(spark, small_dir, plan_of, set_conf):
+def test_a_few_ids_split_a_table_without_shuffling_it(spark, small_dir, plan_of, set_conf):
     set_conf("spark.sql.autoBroadcastJoinThreshold", "8k")
     stored = datasets.stored_sales(spark, small_dir)
     _, untouched = split_by_ids(stored, datasets.deliveries(spark, small_dir), "sale_id")
@@ -70,3 +74,37 @@ def test_selecting_snapshots_skips_the_folders_of_the_others(spark, warehouse, p
     warehouse.history.append(wanted.union(frame(spark, [Summary()], SUMMARY)))
     plan = plan_of(snapshots_among(warehouse.history.read(), wanted), "formatted")
     assert re.search(r"PartitionFilters: .*aggregation_date#\d+ = 2025-01-14 12:45:00", plan)
+
+
+def test_one_served_snapshot_is_read_without_the_others(spark, warehouse, plan_of):
+    wanted = frame(spark, [Summary(aggregation_date=RUN_2)], SUMMARY)
+    warehouse.serving.append(wanted.union(frame(spark, [Summary()], SUMMARY)))
+    for rows in (snapshot_at(warehouse.serving.read(), RUN_2), unserved_rows(wanted, warehouse.serving.read())):
+        assert re.search(r"PartitionFilters: .*aggregation_date#\d+ = 2025-01-14 12:45:00", plan_of(rows, "formatted"))
+
+
+def test_merging_corrections_reads_and_shuffles_each_side_once(spark, small_dir, plan_of):
+    plan = plan_of(merge_latest(datasets.stored_sales(spark, small_dir), datasets.deliveries(spark, small_dir)))
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (2, 2)
+
+
+def test_a_load_shuffles_ordinary_ids_once_and_cuts_a_hot_id_down_first(spark, warehouse, plan_of):
+    ordinary, hot = [Sale(sale_id).delivered() for sale_id in range(1, 20)], [Sale(0).delivered()] * 20
+    plan = plan_of(offered_sales(frame(spark, ordinary, DELIVERED_SALE), warehouse.fact))
+    # One exchange is the batch's, and the other that of the stored ids.
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["_word", "_word"]
+    plan = plan_of(offered_sales(frame(spark, ordinary + hot, DELIVERED_SALE), warehouse.fact))
+    assert re.search(r"Exchange hashpartitioning\(sale_id.*\n.*WindowGroupLimit .*Partial", plan)
+
+
+def test_key_violations_take_one_scan_and_no_join(spark, small_dir, plan_of):
+    plan = plan_of(delivered_key_violations(spark, small_dir))
+    assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Join")) == (1, 2, 0)
+
+
+def test_a_placed_table_is_not_shuffled_by_its_joins(spark, small_dir, plan_of):
+    sales = datasets.stored_sales(spark, small_dir).select("customer_id", "product_id").dropna()
+    joined = HotKeys(sales, ["product_id"]).place().join(sales.groupBy("product_id").count(), "inner")
+    assert len(re.findall(r"Exchange hashpartitioning\(product_id#\w+, [^,]*_salt", plan_of(joined))) == 1
+    assert "Bucketed: true" in plan_of(joined)
+    assert joined.count() == sales.count()
