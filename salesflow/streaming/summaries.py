@@ -1,18 +1,20 @@
 """Summary tables that follow the sales as they arrive, between weekly runs."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from salesflow import sql_fragments as sql
-from salesflow.operators.totals import sales_summary
+from salesflow.operators.totals import TOTALS, merged_totals, totals_of_one_sale, with_amounts
 from salesflow.plans.loading import load_deliveries
 from salesflow.plans.running_totals import RunningTotals
-from salesflow.schemas import DELIVERED_SALE, SALE
+from salesflow.schemas import DELIVERED_SALE, FIGURES, GROUP_KEY, SALE, SUMMARY, with_fields
 from salesflow.sources import datasets
 from salesflow.sources.parquet import scratch_folder
 from salesflow.sources.tables import ParquetTable
 from salesflow.streaming.inbox import drain, read_inbox, replay_deliveries, replay_in_pieces
 
 DAY_KEY = ("region", "sale_date")
+LIVE_SUMMARY = with_fields(StructType([SUMMARY[name] for name in (*GROUP_KEY, *FIGURES)]), **TOTALS)
 
 
 def follow_summary(
@@ -20,17 +22,23 @@ def follow_summary(
 ) -> DataFrame:
     """Bring the summary table at ``path`` up to date with the sales that have arrived, and return it.
 
-    The stream's state is one row of totals per region and product. Each micro-batch replaces the
-    table with that state, so rerunning one after a stop gives the same table.
+    The stream holds no state. Each micro-batch adds its totals to those in the table, and its label
+    appears in the same rename as the new figures, so rerunning it after a stop adds nothing.
     """
-    summary = sales_summary(read_inbox(spark, inbox, SALE, max_bytes_per_batch))
-    table = ParquetTable(spark, path, summary.schema).create()
-
-    def store(current: DataFrame, _batch_id: int) -> None:
-        table.replace(current)
-
-    drain(summary.writeStream.outputMode("complete").foreachBatch(store), checkpoint)
-    return table.read()
+    table = ParquetTable(spark, path, LIVE_SUMMARY, keeps_replaced=False).create()
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        label = batch_label(batch, batch_id)
+        if label in table.labels():
+            return
+        parts = batch.select(*GROUP_KEY, *totals_of_one_sale())
+        # A stream with a new checkpoint reads the whole inbox again, and so starts from nothing.
+        if batch_id > 0:
+            parts = parts.unionByName(table.read().select(parts.columns))
+        table.replace(with_amounts(parts.groupBy(*GROUP_KEY).agg(*merged_totals())), label)
+
+    drain(read_inbox(spark, inbox, SALE, max_bytes_per_batch).writeStream.foreachBatch(add), checkpoint)
+    return table.read().select(*GROUP_KEY, "sale_count", *FIGURES)
 
 
 def follow_daily_revenue(spark: SparkSession, inbox: str, root: str, checkpoint: str) -> DataFrame:

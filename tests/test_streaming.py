@@ -57,6 +57,17 @@ def test_a_file_written_long_ago_still_counts_when_it_arrives(spark, warehouse,
     assert_rows(warehouse.fact.read(), [Sale(1), Sale(2)])
 
 
+def test_a_later_micro_batch_reads_no_old_fact_file(spark, warehouse, tmp_path, inbox, checkpoint):
+    warehouse.fact.create(adopt=write_rows(tmp_path / "old.parquet", [Sale(1)], SALE))
+    start = warehouse.fact.position()
+    for last_id in (2, 3):
+        write_rows(inbox / f"{last_id}.parquet", [Sale(n + 1).delivered() for n in range(last_id)], DELIVERED_SALE)
+        incremental_ingest(spark, str(inbox), warehouse, checkpoint)
+        # Corruption made up for the test: any further read of the old sales would fail.
+        (tmp_path / "old.parquet").write_bytes(b"unreadable")
+    assert_rows(warehouse.fact.read_since(start), [Sale(2), Sale(3)])
+
+
 def test_late_sales_restate_their_day_and_resent_ones_do_not(spark, tmp_path, inbox, checkpoint):
     write_rows(inbox / "first.parquet", FIRST_DELIVERY, DELIVERED_SALE)
     follow_daily_revenue(spark, str(inbox), str(tmp_path), checkpoint)
@@ -78,6 +89,8 @@ def test_the_running_summary_counts_a_rerun_micro_batch_once(spark, tmp_path, in
     lose_last_commit(checkpoint)
     write_rows(inbox / "c.parquet", [Sale(4, sale_amount=50.0), Sale(5, region=None)], SALE)
     assert_rows(follow(), [("North", 1, 3, 6, 150.0, 75.0), (None, 1, 2, 4, NAN, NAN)])
+    assert not Path(checkpoint, "state").exists()
+    assert len(list((tmp_path / "summary").glob("v*"))) == 1
 
 
 def test_each_routed_row_is_in_exactly_one_output(spark, tmp_path, inbox, checkpoint):
