@@ -10,6 +10,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesflow.operators.timeline import dated_before
 from salesflow.sources import datasets
 
 # Each week counts this much of the week after it. Most products sell a few units a week, so it takes
@@ -17,14 +18,17 @@ from salesflow.sources import datasets
 _DECAY = 0.9
 
 
-def forecast_demand(sales: DataFrame) -> DataFrame:
-    """Forecast each known product's units for the week after the last full week of the sales."""
-    return _forecast_weeks(sales, weeks_back=0, weeks=1).drop("actual_quantity")
+def forecast_demand(sales: DataFrame, as_of: date | None = None) -> DataFrame:
+    """Forecast each known product's units for the week after the last full week of the sales before ``as_of``.
 
+    The load admits sales dated in the future. Without ``as_of``, one of those would decide the week.
+    """
+    return _forecast_weeks(dated_before(sales, as_of), weeks_back=0, weeks=1).drop("actual_quantity")
 
-def backtest_demand(sales: DataFrame, weeks: int = 12) -> DataFrame:
-    """Forecast each known product's units for each of the last ``weeks`` full weeks, beside the actuals."""
-    return _forecast_weeks(sales, weeks_back=weeks, weeks=weeks)
+
+def backtest_demand(sales: DataFrame, weeks: int = 12, as_of: date | None = None) -> DataFrame:
+    """Forecast each known product's units for the last ``weeks`` full weeks before ``as_of``, beside the actuals."""
+    return _forecast_weeks(dated_before(sales, as_of), weeks_back=weeks, weeks=weeks)
 
 
 def _forecast_weeks(sales: DataFrame, weeks_back: int, weeks: int) -> DataFrame:
@@ -71,9 +75,9 @@ def _market_swing(daily_units: dict[date, int], monday: date) -> float:
     return min(max(last_week / mean, 0.25), 4.0) ** 0.5 if mean > 0 else 1.0
 
 
-def next_week_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_week_demand(spark: SparkSession, data_dir: str, as_of: date = date(2025, 1, 1)) -> DataFrame:
     """Forecast the coming week's units of each product of the stored sales."""
-    return forecast_demand(datasets.stored_sales(spark, data_dir))
+    return forecast_demand(datasets.stored_sales(spark, data_dir), as_of)
 
 
 def weekly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from salesflow.sources import datasets
 from salesflow.sources.parquet import materialize
 
-# With fewer customers of either outcome than this, a fitted model would be mostly noise.
-_MIN_EXAMPLES = 10
+# A customer with a single sale a month ago.
+_IMAGINED = {"sale_count": 1, "recent_count": 1, "recency_days": 30, "tenure_days": 30}
 
 
 def score_repeat_purchases(sales: DataFrame, cutoff: date, horizon_days: int = 92) -> DataFrame:
@@ -42,18 +42,22 @@ def _customers_at(sales: DataFrame, cutoff: date, horizon: timedelta) -> DataFra
 
 
 def _fit(examples: DataFrame) -> Column:
-    """A logistic regression as a column expression, or a rule of thumb if there is too little to learn."""
-    returned, lost = examples.agg(F.count_if("bought_again"), F.count_if(~F.col("bought_again"))).first()
-    if min(returned, lost) < _MIN_EXAMPLES:
-        return 1 - F.exp(-(F.col("recent_count") + 1 / F.col("recency_days")))
+    """A ridge-penalised logistic regression as a column expression.
 
+    The same imagined customer is added once with each outcome. A fit thus exists even if all real
+    customers did the same, and without any to learn from, every score is one half.
+    """
+    imagined = examples.sparkSession.range(2, numPartitions=1).select(
+        (F.col("id") == 1).alias("bought_again"), *(F.lit(value).alias(name) for name, value in _IMAGINED.items())
+    )
     # A rate, unlike a plain count, means the same after a short history as after a long one.
     daily_rate = F.col("sale_count") / (F.col("tenure_days") + 30)
     features = [F.log(daily_rate), F.log1p("recent_count"), F.log1p(F.col("recency_days") * daily_rate)]
-    training = examples.select(
+    training = examples.unionByName(imagined, allowMissingColumns=True).select(
         array_to_vector(F.array(*features)).alias("features"), F.col("bought_again").cast("double").alias("label")
     )
-    model = LogisticRegression(regParam=0.001, maxIter=25, tol=1e-5).fit(training)
+    # The loss is a mean, so this penalty is a standard normal prior on each standardised weight.
+    model = LogisticRegression(regParam=1 / training.count(), maxIter=25, tol=1e-5).fit(training)
     # The last digits of a fit depend on how the rows were divided; without them a rerun scores alike.
     intercept, *weights = (round(float(weight), 5) for weight in (model.intercept, *model.coefficients))
     weighted = (weight * feature for weight, feature in zip(weights, features, strict=True))

@@ -13,8 +13,8 @@ from salesflow.operators.skew import Lookup, salted_join
 from salesflow.sources import datasets
 from salesflow.sources.parquet import materialize
 
-# A quantity and region need this many sales before their own median is trusted over the quantity.
-_MIN_SALES = 5
+# Billed units are drawn towards the quantity, as if this many more sales had been billed at just that.
+_PRIOR_SALES = 2
 
 
 @dataclass(frozen=True)
@@ -40,15 +40,15 @@ class AmountModel:
 
         priced = salted_join(sales, prices, ["product_id"]).select("*", _terms())
         units = rounded_medians(priced, ["terms"], F.try_divide("sale_amount", "unit_price"), "billed_units")
-        trusted = units.where(F.col("value_count") >= _MIN_SALES).drop("value_count")
-        return cls(prices, Lookup(trusted), typical_price or 0.0)
+        return cls(prices, Lookup(units), typical_price or 0.0)
 
     def predict(self, sales: DataFrame) -> DataFrame:
         """Add ``predicted_amount``, which is finite even where an input is null or new."""
         priced = salted_join(sales, self.unit_prices, ["product_id"], "left")
         known = self.billed_units.join_to(priced.select("*", _terms()), ["terms"], "left")
         price = F.coalesce("unit_price", F.lit(self.typical_price))
-        units = F.coalesce("billed_units", "quantity", F.lit(1))
+        ordered, seen = F.coalesce("quantity", F.lit(1.0)), F.coalesce("value_count", F.lit(0))
+        units = ordered + (F.coalesce("billed_units", ordered) - ordered) * seen / (seen + _PRIOR_SALES)
         return known.select(*sales.columns, F.round(price * units, 2).alias("predicted_amount"))
 
 

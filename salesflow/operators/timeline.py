@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 _EPOCH = date(1970, 1, 1)
 
 
+def dated_before(sales: DataFrame, day: date | None) -> DataFrame:
+    """The sales dated before a day, or all of them if no day is given."""
+    return sales if day is None else sales.where(F.col("sale_date") < day)
+
+
 def distinct_days(rows: DataFrame, column: str) -> list[date]:
     """The days on which a column has a value, ascending. The calendar bounds their number."""
     days = rows.select(F.col(column).cast("date").alias("day")).where(F.isnotnull("day")).distinct()
