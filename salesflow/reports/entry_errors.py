@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from salesflow import sql_fragments as sql
 from salesflow.functions.money import is_finite, money_sum
+from salesflow.operators.dedup import first_valid_sales
 from salesflow.operators.keys import new_rows
 from salesflow.operators.percentiles import exact_percentiles
 from salesflow.operators.skew import Lookup, salted_join
 from salesflow.operators.validate import sale_rules, valid_rows
-from salesflow.schemas import SALE, SALE_VALUES
+from salesflow.schemas import SALE, SALE_KEY, SALE_VALUES
 from salesflow.sources import datasets
 
 # The id that a source sends when it has none.
@@ -50,15 +51,17 @@ def implausible_prices(sales: DataFrame, factor: float = 10.0) -> DataFrame:
 def sales_without_an_id(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
     """The sales that were delivered with a null or placeholder id and are valid in all else.
 
-    The load quarantines the first kind and takes all of the second for one sale, so their revenue is
-    missing from every summary. Such a sale is known by its values: equal rows count as one, and one
-    that was also delivered or stored under a real id is left out.
+    The load quarantines the first kind and stores only one of the second, so the others' revenue is
+    missing from every summary. Such a sale is known by its values: equal rows count as one. Left out
+    are the one that is stored, and any that was also delivered or stored under a real id.
     """
     has_id = F.coalesce("sale_id", F.lit(PLACEHOLDER_ID)) != PLACEHOLDER_ID
     rules = {name: broken for name, broken in sale_rules().items() if name != "null_sale_id"}
     alike = valid_rows(deliveries.where(~has_id), rules).groupBy(*SALE_VALUES)
     unnamed = Lookup(alike.agg(F.count("*").alias("delivered_rows"), F.min("run_date").alias("first_run_date")))
-    named = deliveries.select(SALE.names).unionByName(stored).where(has_id)
+    is_placeholder = F.col("sale_id") == PLACEHOLDER_ID
+    loaded = new_rows(first_valid_sales(deliveries.where(is_placeholder)), stored.where(is_placeholder), SALE_KEY)
+    named = deliveries.where(has_id).unionByName(loaded).select(SALE.names).unionByName(stored)
     return new_rows(unnamed.rows, unnamed.join_to(named, SALE_VALUES, "semi"), SALE_VALUES)
 
 
@@ -99,7 +102,7 @@ SALES_WITHOUT_AN_ID_SQL = f"""
 WITH unnamed AS (
     SELECT * REPLACE (0 AS sale_id) FROM sales_raw WHERE sale_id IS NULL OR sale_id = 0
 ), named AS (
-    SELECT * FROM (FROM sales_raw UNION ALL BY NAME FROM sales_stored) WHERE sale_id <> 0
+    SELECT {sql.SALE_COLUMNS} FROM sales_raw WHERE sale_id <> 0 UNION ALL FROM {sql.LOADED_FACT}
 )
 SELECT {sql.SALE_VALUES}, count(*) AS delivered_rows, min(run_date) AS first_run_date
 FROM unnamed ANTI JOIN named USING ({sql.SALE_VALUES})
