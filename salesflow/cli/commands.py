@@ -4,8 +4,9 @@ from datetime import date, datetime
 
 from salesflow.cli.reports import REPORTS, ReportInputs
 from salesflow.functions.times import as_run_time
-from salesflow.plans import cleaning, corrections, loading, publishing, snapshots, text_import, upkeep, weekly
+from salesflow.plans import cleaning, corrections, loading, publishing, snapshots, strict, text_import, upkeep, weekly
 from salesflow.plans.warehouse import Warehouse
+from salesflow.plans.withdrawal import withdraw
 from salesflow.schemas import SUMMARY
 from salesflow.sources.parquet import parquet_scan, read_deliveries, write_parquet
 from salesflow.sources.tables import ParquetTable, parquet_overwrite
@@ -33,6 +34,11 @@ def backfill(warehouse: Warehouse, source: str) -> list[weekly.RunReport]:
     return weekly.run_backlog(parquet_scan(warehouse.spark, source), warehouse)
 
 
+def run_strict(warehouse: Warehouse, source: str) -> list[strict.StrictOutcome]:
+    """Run the job once per run_date without a quarantine, so that one bad row refuses its whole delivery."""
+    return strict.run_backlog_strictly(parquet_scan(warehouse.spark, source), warehouse)
+
+
 def create_tables(warehouse: Warehouse, adopt: str | None = None) -> dict[str, int]:
     """Step 1: create the fact, history and serving tables where they are missing, and count their rows."""
     if adopt:
@@ -66,7 +72,7 @@ def snapshot(warehouse: Warehouse, run_time: datetime | None = None) -> dict[str
 
 def publish(warehouse: Warehouse, mode: publishing.PublishMode = "new") -> publishing.PublishReport:
     """Step 6: copy the history to the serving table."""
-    return publishing.publish_snapshots(warehouse.history.read(), warehouse.serving, warehouse.set_aside, mode)
+    return publishing.publish_snapshots(warehouse.history, warehouse.serving, warehouse.set_aside, mode)
 
 
 def load_handover(warehouse: Warehouse, source: str) -> list[loading.BatchOutcome]:
@@ -87,6 +93,12 @@ def apply_corrections(warehouse: Warehouse, source: str, delivery: str) -> dict[
     return dict(merged.groupBy("merge_action").count().collect())
 
 
+def withdraw_delivery(warehouse: Warehouse, run_date: date, source: str) -> dict[str, int]:
+    """Take one delivery's sales out of the fact table, letting in their versions from the source's later deliveries."""
+    outcomes = withdraw(warehouse.in_parquet("fact"), run_date, read_deliveries(warehouse.spark, source))
+    return dict(outcomes.groupBy("outcome").count().collect())
+
+
 def ingest(warehouse: Warehouse, inbox: str) -> dict[str, int]:
     """Insert the unseen sales of the deliveries that have arrived in a folder since the last call."""
     before = warehouse.fact.create().count()
@@ -175,6 +187,7 @@ COMMANDS = (
     run,
     run_generated,
     backfill,
+    run_strict,
     create_tables,
     generate,
     clean,
@@ -184,6 +197,7 @@ COMMANDS = (
     load_handover,
     import_text,
     apply_corrections,
+    withdraw_delivery,
     ingest,
     route,
     follow_summary,

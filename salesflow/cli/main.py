@@ -29,6 +29,7 @@ _OPTIONS = {
     "output": {"help": "a new folder to write the result to, as Parquet"},
     "inbox": {"help": "the folder in which deliveries arrive"},
     "run_time": {"type": datetime.fromisoformat, "help": "the time that names the run, in UTC (default: now)"},
+    "run_date": {"type": date.fromisoformat, "help": "the day of the delivery"},
     "as_of": {"type": date.fromisoformat, "help": "the first day that a model may not learn from (default: today)"},
     "mode": {"choices": get_args(PublishMode), "help": "publish the new snapshots (default) or the whole history"},
     "size": {"type": int, "help": "the number of rows (default: %(default)s)"},

@@ -12,6 +12,7 @@ from salesflow.models import demand, recommendations, region_index, repeat_purch
 from salesflow.operators.conform import conform_schema
 from salesflow.operators.dedup import first_valid_sales
 from salesflow.operators.totals import sales_summary
+from salesflow.plans.versions import sale_versions
 from salesflow.plans.warehouse import Warehouse
 from salesflow.reports import (
     customers,
@@ -70,6 +71,7 @@ REPORTS: dict[str, Callable[[ReportInputs], DataFrame]] = {
     "key-violations": lambda of: sale_keys.conflicting_keys(of.delivered),
     "ignored-corrections": lambda of: sale_keys.changed_stored_sales(of.delivered, of.sales),
     "unrecovered-sales": lambda of: sale_keys.never_valid_sales(of.delivered, of.sales),
+    "sale-versions": lambda of: sale_versions(of.sales, of.delivered),
     "id-gaps": lambda of: sale_keys.missing_sale_ids(of.sales, of.delivered),
     "range-rules": lambda of: feed_quality.count_broken_rules(of.delivered, feed_quality.range_rules()),
     "column-profile": lambda of: feed_quality.profile_columns(of.delivered),
@@ -97,10 +99,10 @@ REPORTS: dict[str, Callable[[ReportInputs], DataFrame]] = {
     "trial-sample": lambda of: estimates.trial_sample(of.sales),
     "region-index": lambda of: region_index.region_price_index(of.sales),
     "segments": lambda of: segments.segment_customers(of.sales),
-    "demand-forecast": lambda of: demand.forecast_demand(of.sales),
-    "demand-backtest": lambda of: demand.backtest_demand(of.sales),
+    "demand-forecast": lambda of: demand.forecast_demand(of.sales, of.as_of),
+    "demand-backtest": lambda of: demand.backtest_demand(of.sales, as_of=of.as_of),
     "expected-amounts": lambda of: sale_amount.expected_amounts(of.sales, of.as_of),
     "repeat-purchases": lambda of: repeat_purchase.score_repeat_purchases(of.sales, of.as_of),
     "recommendations": lambda of: recommendations.recommend_products(of.sales),
-    "recommendation-backtest": lambda of: recommendations.backtest_recommendations(of.sales),
+    "recommendation-backtest": lambda of: recommendations.backtest_recommendations(of.sales, as_of=of.as_of),
 }

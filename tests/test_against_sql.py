@@ -14,10 +14,13 @@ from salesflow.plans import (
     restart_drill,
     running_totals,
     snapshots,
+    strict,
     text_import,
     upkeep,
+    versions,
     warehouse,
     weekly,
+    withdrawal,
 )
 from salesflow.reports import (
     customers,
@@ -37,6 +40,8 @@ SQL_OF_QUERY = {
     weekly.weekly_sales_run: weekly.SERVED_WEEKLY_SNAPSHOT_SQL,
     weekly.weekly_runs_in_sequence: weekly.HISTORY_OF_WEEKLY_RUNS_SQL,
     restart_drill.weekly_run_restart: restart_drill.CONTROL_TOTALS_SQL,
+    strict.strict_weekly_run: strict.STRICT_OUTCOMES_SQL,
+    database.two_database_weekly_run: database.SERVED_HISTORY_SQL,
     warehouse.create_sales_tables: warehouse.TABLE_COLUMNS_SQL,
     cleaning.validate_sales: cleaning.QUARANTINED_SALES_SQL,
     cleaning.dedup_sales_ordered: cleaning.FIRST_DELIVERED_ROWS_SQL,
@@ -51,6 +56,8 @@ SQL_OF_QUERY = {
     text_import.conform_text_sales: text_import.CONFORMED_TEXT_SQL,
     text_import.import_text_sales: text_import.IMPORTED_SALES_SQL,
     corrections.upsert_sale_corrections: corrections.MERGED_SALES_SQL,
+    withdrawal.withdraw_delivery: withdrawal.WITHDRAWN_SALES_SQL,
+    versions.sale_version_history: versions.SALE_VERSIONS_SQL,
     database.database_load_sales: database.LOADED_FACT_SQL,
     database.database_history_transfer: database.TRANSFER_RECEIPT_SQL,
     running_totals.incremental_summary_refresh: running_totals.REFRESHED_SUMMARY_SQL,

@@ -83,6 +83,13 @@ def test_the_other_ways_into_the_fact_table(salesflow, tmp_path):
     assert salesflow("apply-corrections", "--source", correction, "--delivery", "fix") == {"unchanged": 3, "updated": 1}
 
 
+def test_a_strict_run_and_its_withdrawal(salesflow, tmp_path):
+    source = write_rows(tmp_path / "delivery.parquet", [Sale(1).delivered()], DELIVERED_SALE)
+    (outcome,) = salesflow("run-strict", "--source", source)
+    assert (outcome["refusal"], outcome["serving_rows"]) == (None, 1)
+    assert salesflow("withdraw-delivery", "--run-date", WEEK_1, "--source", source) == {"removed": 1}
+
+
 def test_the_streams_that_follow_a_folder(salesflow, tmp_path):
     write_rows(tmp_path / "sales" / "rows.parquet", [Sale(1).delivered(), Sale(None).delivered()], DELIVERED_SALE)
     write_rows(tmp_path / "history" / "rows.parquet", [Summary()] * 2, SUMMARY)

@@ -5,9 +5,13 @@ import pytest
 from salesflow.errors import BatchRefused, SalesflowError
 from salesflow.operators.totals import sales_summary
 from salesflow.plans.corrections import apply_corrections
-from salesflow.plans.loading import BatchOutcome, adopt_sales, insert_if_absent, load_batches
+from salesflow.plans.loading import BatchOutcome, adopt_sales, insert_if_absent, load_batches, load_deliveries
+from salesflow.plans.restart_drill import DrillStop, stopping_at
 from salesflow.plans.running_totals import RunningTotals, add_deliveries
 from salesflow.plans.text_import import ImportReport, import_text
+from salesflow.plans.upkeep import sort_by_sale_id
+from salesflow.plans.versions import sale_versions, sales_as_of
+from salesflow.plans.withdrawal import withdraw
 from salesflow.schemas import DELIVERED_SALE, HANDED_OVER_SALE, SALE, TEXT_SALE
 from salesflow.sources.tables import ParquetTable
 from tests.comparing import assert_rows
@@ -101,6 +105,43 @@ def test_the_latest_valid_correction_wins_and_merging_again_changes_nothing(spar
     assert warehouse.quarantine.count() == 1
 
 
+def test_a_withdrawn_delivery_lets_in_the_versions_that_it_had_blocked(spark, warehouse, fact):
+    batches = {
+        WEEK_1: [Sale(2)],
+        WEEK_2: [Sale(1), Sale(2, quantity=9), Sale(3), Sale(4)],
+        WEEK_3: [Sale(3, quantity=7), Sale(3, quantity=8), Sale(4, region=None), Sale(5)],
+    }
+    deliveries = frame(spark, [sale.delivered(day) for day, sales in batches.items() for sale in sales], DELIVERED_SALE)
+    load_deliveries(deliveries, fact)
+    sort_by_sale_id(fact)
+    with pytest.raises(DrillStop):
+        withdraw(stopping_at(warehouse, "fact").fact, WEEK_2, deliveries)
+    assert_rows(fact.read(), map(Sale, range(1, 6)))
+
+    outcomes = [(*Sale(3, quantity=7), WEEK_3, "replaced"), (4, *[None] * 7, "removed")]
+    assert_rows(withdraw(fact, WEEK_2, deliveries), outcomes)
+    assert_rows(withdraw(fact, WEEK_2, deliveries), [])
+    assert_rows(fact.read(), [Sale(1), Sale(2), Sale(3, quantity=7), Sale(5)])
+    assert load_deliveries(frame(spark, [Sale(4).delivered(WEEK_3)], DELIVERED_SALE), fact) == 1
+
+
+def test_only_a_change_starts_a_version_even_if_it_goes_back(spark):
+    delivered = [Sale(1).delivered(WEEK_1), Sale(1, quantity=5).delivered(WEEK_2), Sale(1).delivered(WEEK_3)]
+    delivered += [Sale(1, quantity=6).delivered(WEEK_2), Sale(2, quantity=None).delivered(), Sale(2).delivered(WEEK_3)]
+    versions = sale_versions(frame(spark, [Sale(1), Sale(2, region=None)]), frame(spark, delivered * 2, DELIVERED_SALE))
+    assert_rows(
+        versions,
+        [
+            (*Sale(1), 1, None, WEEK_2),
+            (*Sale(1, quantity=5), 2, WEEK_2, WEEK_3),
+            (*Sale(1), 3, WEEK_3, None),
+            (*Sale(2, region=None), 1, None, WEEK_3),
+            (*Sale(2), 2, WEEK_3, None),
+        ],
+    )
+    assert_rows(sales_as_of(versions, WEEK_2), [Sale(1, quantity=5), Sale(2, region=None)])
+
+
 def test_running_totals_apply_no_delivery_twice(spark, warehouse, fact):
     rows = [Sale(1).delivered(WEEK_3), Sale(2).delivered(WEEK_2), Sale(3, region="East").delivered(WEEK_1)]
     for _ in range(2):
