@@ -104,8 +104,9 @@ class _BenchmarkIndex:
             found, queries = np.divmod(np.flatnonzero(cosines >= self._limits.cosine), cosines.shape[1])
             queries += first
             places = passages.first_words[found] - self._first_words[queries]
-            for text, item, start in zip(passages.texts[found].tolist(), self._items[queries].tolist(), places.tolist()):
-                starts[text, item].add(start)
+            pairs = zip(passages.texts[found].tolist(), self._items[queries].tolist(), strict=True)
+            for pair, start in zip(pairs, places.tolist(), strict=True):
+                starts[pair].add(start)
         return starts
 
     def _stretches(self, item: int, text: np.ndarray, starts: set[int]) -> Iterator[np.ndarray]:

@@ -62,8 +62,8 @@ def fit_domain_classifier(labelled: DataFrame, domains: Sequence[str]) -> Domain
     if not domains:
         raise SalesflowError("a classifier needs at least one domain")
     number = F.array_position(F.lit(list(domains)), F.col("domain")) - 1
-    is_held_out = uniform("text") < _HELD_OUT_SHARE
-    examples = stage(labelled.select("text", number.alias("number"), is_held_out.alias("held_out")).where("number >= 0"))
+    is_held_out = (uniform("text") < _HELD_OUT_SHARE).alias("held_out")
+    examples = stage(labelled.select("text", number.alias("number"), is_held_out).where("number >= 0"))
 
     def count(batch: pa.RecordBatch, counts: np.ndarray) -> None:
         words, numbers = spaced_words(batch["text"]), batch["number"].to_numpy()

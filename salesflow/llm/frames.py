@@ -26,7 +26,7 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 def without_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The documents whose ``key`` is not listed, with all their columns."""
-    return Lookup(stage(keys.select("key").distinct())).join_to(keyed(docs), ["key"], "anti").select("document.*")
+    return Lookup(keys.select("key").distinct()).join_to(keyed(docs), ["key"], "anti").select("document.*")
 
 
 def text_bytes(docs: DataFrame) -> int:

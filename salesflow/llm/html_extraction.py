@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from salesflow.llm import datasets
 from salesflow.llm.batches import Columns, map_partitions, map_rows
-from salesflow.llm.frames import stage
 from salesflow.llm.html_content import Region, main_text
 from salesflow.llm.html_tree import parse_page
 from salesflow.llm.html_wrappers import Node, wrapper_of
@@ -51,7 +50,7 @@ def extract_articles(pages: DataFrame, wrappers: DataFrame | None = None) -> Dat
 
     ``wrappers`` may come from an earlier crawl. A page of a host without one is its own wrapper.
     """
-    known = Lookup(stage(infer_wrappers(pages)) if wrappers is None else wrappers)
+    known = Lookup(infer_wrappers(pages) if wrappers is None else wrappers)
     matched = known.join_to(pages.select(_host(), F.col("page_id").cast("long"), "url", "html"), ["host"], "left")
 
     def extract(page_id: int | None, url: str | None, html: str | None, wrapper: str | None) -> Iterator[tuple]:

@@ -185,7 +185,8 @@ def _in_divided_lists(postings: DataFrame, components: DataFrame) -> DataFrame:
     A posting outside its shingle's largest component ``is_outsider``, and ``outsiders`` counts those.
     Every pair that is still open has one, so the largest component is never joined with itself.
     """
-    known = postings.select("shingle", "doc_id", "size", "reach").join(components.toDF("doc_id", "root"), "doc_id", "left")
+    roots = components.toDF("doc_id", "root")
+    known = postings.select("shingle", "doc_id", "size", "reach").join(roots, "doc_id", "left")
     labelled = stage(known.withColumn("component", F.coalesce("root", "doc_id")).drop("root"))
     parts = labelled.groupBy("shingle", "component").count()
     lists = parts.groupBy("shingle").agg(
@@ -203,12 +204,12 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) ->
     """
     groups = JaccardJoin(docs, width, percent).groups().where(F.col("doc_id").isNotNull())
     ids = groups.groupBy("doc_id", (F.col("doc_id") != F.col("component_id")).alias("goes")).count()
-    exceptions = stage(ids.where("goes OR count > 1").drop("count"))
+    exceptions = Lookup(ids.where("goes OR count > 1").drop("count"))
     rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("document"))
-    single = Lookup(exceptions).join_to(rows, ["doc_id"], "anti")
-    if exceptions.where("NOT goes").isEmpty():
+    single, repeated_ids = exceptions.join_to(rows, ["doc_id"], "anti"), exceptions.rows.where("NOT goes")
+    if repeated_ids.isEmpty():
         return single.select("document.*")
-    repeated = Lookup(exceptions.where("NOT goes")).join_to(rows, ["doc_id"], "semi")
+    repeated = Lookup(repeated_ids).join_to(rows, ["doc_id"], "semi")
     by_text = Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("document.text"), F.col("document").cast("string"))
     first = repeated.withColumn("place", F.row_number().over(by_text)).where("place = 1").drop("place")
     return single.unionByName(first).select("document.*")

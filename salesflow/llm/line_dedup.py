@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from salesflow.llm import datasets
 from salesflow.llm.batches import map_rows
-from salesflow.llm.frames import keyed, row_key, stage
+from salesflow.llm.frames import keyed, row_key
 from salesflow.llm.line_runs import LineRuns
 from salesflow.operators.skew import Lookup
 from salesflow.sources.parquet import materialize, scratch_folder
@@ -63,9 +63,9 @@ def _hashed_lines(docs: DataFrame) -> DataFrame:
 
 
 def _without_common_lines(docs: DataFrame, lines: DataFrame, runs: LineRuns) -> DataFrame:
-    common = Lookup(stage(runs.common_lines())).join_to(lines, ["line_hash"], "semi")
+    common = Lookup(runs.common_lines()).join_to(lines, ["line_hash"], "semi")
     dropped = common.groupBy("key").agg(F.flatten(F.collect_set("places")).alias("dropped"))
-    split = Lookup(stage(dropped)).join_to(keyed(docs), ["key"], "left").select(
+    split = Lookup(dropped).join_to(keyed(docs), ["key"], "left").select(
         "document",
         F.split(F.coalesce("document.text", F.lit("")), "\n").alias("lines"),
         F.coalesce("dropped", F.array().cast("array<int>")).alias("dropped"),

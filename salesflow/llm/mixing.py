@@ -6,7 +6,7 @@ these add up to the targets, and each document is then drawn that often on avera
 
 Tokens are words between ASCII white space. A null or empty text has none, and is drawn at rate 0.
 Repeated rows each count and share one draw; a null id is drawn like any other. A domain that the
-classifier does not know gives its weight to the others, and if it knows none all rates are equal.
+classifier does not know gives its weight to the others, and if no weight is left all rates are equal.
 """
 
 from collections.abc import Iterator, Mapping
@@ -71,7 +71,7 @@ class Mixture:
 
         available = self._expected_tokens(_Descent(1.0, 1.0))
         shares = np.array([weights.get(domain, 0.0) for domain in classifier.domains])
-        targets = budget * available.sum() * shares / (shares.sum() or 1)
+        targets = budget * (available.sum() * shares / shares.sum() if shares.any() else available)
         # The loss is the sum of (expected - target)^2 / available, and distances between rates are weighted
         # by tokens. In those units the gradient is 1-Lipschitz, so a step of 1 always descends.
         self._descent, expected = _Descent(budget, max_rate), min(budget, max_rate) * available

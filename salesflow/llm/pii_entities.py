@@ -52,7 +52,8 @@ REPLACEABLE = rf"{_START}(?:{_STRUCTURED}|{_NAME_WORD}){_END}"
 
 def find_mentions(texts: DataFrame) -> DataFrame:
     """For rows of ``key`` and ``text``, one row per mention: ``key``, ``mention``, ``kind`` and ``value``."""
-    found = texts.select("key", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(DETECTED), 0))).alias("match"))
+    matches = F.array_distinct(F.regexp_extract_all("text", F.lit(DETECTED), 0))
+    found = texts.select("key", F.explode(matches).alias("match"))
     match, kind, mention = F.col("match"), F.col("kind"), F.col("mention")
     kinds = (F.when(match.rlike(rf"\A(?:{pattern})\z"), name) for name, pattern in PATTERNS.items())
     name_words = F.array_except(F.regexp_extract_all(match, F.lit(_NAME_WORD), 0), F.lit(list(TITLES)))

@@ -52,7 +52,8 @@ def replace_pii(docs: DataFrame, secret: str) -> DataFrame:
     spelled = spellings.join(surrogates, ["kind", "value"]).select("mention", _spelled_like_mention().alias("spelled"))
     # Both sides are plain scans, so adaptive execution can split the partition of a very common mention.
     matched = stage(mentions.select("key", "mention").join(stage(spelled), "mention"))
-    tables = matched.groupBy("key").agg(F.map_from_entries(F.collect_set(F.struct("mention", "spelled"))).alias("table"))
+    entries = F.collect_set(F.struct("mention", "spelled"))
+    tables = matched.groupBy("key").agg(F.map_from_entries(entries).alias("table"))
 
     text, table = F.col("document.text"), F.col("table")
     found = F.when(table.isNotNull(), F.regexp_extract_all(text, F.lit(REPLACEABLE), 0))

@@ -81,8 +81,8 @@ def fit_url_classifier(labelled: DataFrame, max_examples: int = 50_000) -> UrlCl
     tables = {}
     for suffix, value in _SUFFIXES.items():
         by_suffix = examples.groupBy(F.xxhash64(F.expr(value)).alias(suffix))
-        frequency = F.count("*") / max(n_examples, 1)
-        tables[suffix] = materialize(by_suffix.agg(frequency.alias(f"{suffix}_frequency"), lift.alias(f"{suffix}_lift")))
+        frequency = (F.count("*") / max(n_examples, 1)).alias(f"{suffix}_frequency")
+        tables[suffix] = materialize(by_suffix.agg(frequency, lift.alias(f"{suffix}_lift")))
     described = materialize(_with_features(examples, tables).select(*FEATURES, "blocked"))
     return UrlClassifier(fit_boosted_trees(described, FEATURES, "blocked"), tables)
 
@@ -113,8 +113,8 @@ def judge_urls(
 
 def label_by_host_words(pages: DataFrame, words: Sequence[str] = SPAM_WORDS) -> DataFrame:
     """Weak labels for a crawl that has none: a ``url`` is ``blocked`` if one of ``words`` is part of its host."""
-    host_words = F.split("host", "[^a-z]+")
-    return _with_parts(pages.select("url")).select("url", F.arrays_overlap(host_words, F.lit(list(words))).alias("blocked"))
+    has_word = F.arrays_overlap(F.split("host", "[^a-z]+"), F.lit(list(words)))
+    return _with_parts(pages.select("url")).select("url", has_word.alias("blocked"))
 
 
 def _with_parts(urls: DataFrame) -> DataFrame:

@@ -6,7 +6,12 @@ from collections import Counter
 import pytest
 
 from salesflow.errors import SalesflowError
-from salesflow.llm.line_dedup import LINES_WITHOUT_BOILERPLATE_SQL, dedup_arriving_lines, dedup_lines, deduplicated_lines
+from salesflow.llm.line_dedup import (
+    LINES_WITHOUT_BOILERPLATE_SQL,
+    dedup_arriving_lines,
+    dedup_lines,
+    deduplicated_lines,
+)
 from salesflow.llm.line_runs import LineRuns, Run
 from tests.comparing import assert_rows
 from tests.llm.corpus import DOCUMENT, ODD_TEXTS, ascii_lower, documents, executed_plan, sql_rows, with_clashing_columns
@@ -19,8 +24,8 @@ def brute_force(rows: list[tuple], min_docs: int) -> list[tuple]:
 
     split = [(doc_id, (text or "").split("\n")) for doc_id, text in rows]
     counts = Counter(found for _, lines in split for found in set(map(key, lines)) if found)
-    kept = [[line for line in lines if counts[key(line)] < min_docs] for _, lines in split]
-    return [(i, "\n".join(rest), len(lines), len(lines) - len(rest)) for (i, lines), rest in zip(split, kept, strict=True)]
+    kept = [(doc_id, len(lines), [line for line in lines if counts[key(line)] < min_docs]) for doc_id, lines in split]
+    return [(doc_id, "\n".join(rest), n_lines, n_lines - len(rest)) for doc_id, n_lines, rest in kept]
 
 
 def test_the_sample_corpus_matches_its_sql(spark, medium_dir):
@@ -33,7 +38,8 @@ def test_odd_rows_equal_brute_force(spark, at_scale):
     texts = ["\n".join(draw.choices(lines, k=draw.randint(1, 8))) for _ in range(60)]
     texts += [*ODD_TEXTS, "alone\n" * 9, "\n".join(f"menu\nown {number}" for number in range(20_000)), "menu"]
     rows = [*enumerate(texts), (None, "menu\nno id"), (0, texts[0]), (1, "a rival\nmenu")]
-    result = dedup_lines(with_clashing_columns(frame(spark, rows, DOCUMENT), "n_lines"), min_docs=4, batches=3, fan_in=2)
+    docs = with_clashing_columns(frame(spark, rows, DOCUMENT), "n_lines")
+    result = dedup_lines(docs, min_docs=4, batches=3, fan_in=2)
     assert_rows(result.where("lines = 'mine'").select("doc_id", "text", "n_lines", "n_dropped"), brute_force(rows, 4))
 
 
