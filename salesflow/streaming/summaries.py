@@ -11,7 +11,7 @@ from salesflow.schemas import DELIVERED_SALE, FIGURES, GROUP_KEY, SALE, SUMMARY,
 from salesflow.sources import datasets
 from salesflow.sources.parquet import scratch_folder
 from salesflow.sources.tables import ParquetTable
-from salesflow.streaming.inbox import drain, read_inbox, replay_deliveries, replay_in_pieces
+from salesflow.streaming.inbox import batch_label, drain, read_inbox, replay_deliveries, replay_in_pieces
 
 DAY_KEY = ("region", "sale_date")
 LIVE_SUMMARY = with_fields(StructType([SUMMARY[name] for name in (*GROUP_KEY, *FIGURES)]), **TOTALS)
