@@ -5,6 +5,8 @@ the last return documents with the columns that they came with, extra ones inclu
 gives an empty result. ``salesflow.llm`` describes each method.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from salesflow.llm import datasets
@@ -14,6 +16,7 @@ from salesflow.llm.jaccard_join import drop_near_duplicates
 from salesflow.llm.mixing import language_mixture
 from salesflow.llm.quality_rules import drop_low_quality
 from salesflow.llm.token_shards import export_and_verify
+from salesflow.session import session_builder
 from salesflow.sources.parquet import scratch_folder
 
 # The share of the cleaned tokens that the mix keeps. The rest is the room it needs to meet its weights
@@ -65,3 +68,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn a folder of documents into token shards for training.")
+    parser.add_argument("data_dir", help="the folder that holds the documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the token shards")
+    options = parser.parse_args()
+    spark = session_builder("corpus-pipeline").config("spark.salesflow.tokenFolder", options.output).getOrCreate()
+    n_docs, n_tokens = run(spark, options.data_dir).selectExpr("count(*)", "zeroifnull(sum(n_tokens))").first()
+    print(f"wrote {n_docs} documents with {n_tokens} tokens to {options.output}")
+
+
+if __name__ == "__main__":
+    main()
