@@ -65,7 +65,8 @@ def _hashed_lines(docs: DataFrame) -> DataFrame:
 def _without_common_lines(docs: DataFrame, lines: DataFrame, runs: LineRuns) -> DataFrame:
     common = Lookup(runs.common_lines()).join_to(lines, ["line_hash"], "semi")
     dropped = common.groupBy("key").agg(F.flatten(F.collect_set("places")).alias("dropped"))
-    split = Lookup(dropped).join_to(keyed(docs), ["key"], "left").select(
+    # Much of any crawl has some boilerplate, so this side grows with the corpus and is never broadcast.
+    split = keyed(docs).join(dropped.hint("merge"), "key", "left").select(
         "document",
         F.split(F.coalesce("document.text", F.lit("")), "\n").alias("lines"),
         F.coalesce("dropped", F.array().cast("array<int>")).alias("dropped"),

@@ -4,7 +4,6 @@ import random
 import re
 import string
 
-import pytest
 from pyspark.sql import functions as F
 
 from salesflow.llm.boosting import fit_boosted_trees
