@@ -48,6 +48,13 @@ _NAME = rf"(?=\p{{Lu}})(?:(?:{_TITLE}){{1,3}}(?:{_NAME_WORD} )?|(?:{_GIVEN_NAME}
 # What makes an entity known in a document, and what may then refer to one anywhere in it.
 DETECTED = rf"{_START}(?:{_STRUCTURED}|{_NAME}){_END}"
 REPLACEABLE = rf"{_START}(?:{_STRUCTURED}|{_NAME_WORD}){_END}"
+# Every detected entity holds one of these, which are several times quicker to look for.
+_HINT = rf"(?=[@+\d\p{{Lu}}])(?:@|\+\d|\d\d\d|\d\.\d|{_TITLE}|{_GIVEN_NAME})"
+
+
+def may_have_mentions(text: Column) -> Column:
+    """False for a text, or a null, in which ``find_mentions`` would find nothing."""
+    return F.when(text.rlike(_HINT), text.rlike(DETECTED)).otherwise(False)
 
 
 def find_mentions(texts: DataFrame) -> DataFrame:

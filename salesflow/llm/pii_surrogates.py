@@ -19,8 +19,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesflow.llm import datasets
-from salesflow.llm.frames import keyed, row_key, stage
-from salesflow.llm.pii_entities import COUNTRY_CODE, GIVEN_NAMES, REPLACEABLE, characters, find_mentions, luhn_sum
+from salesflow.llm.frames import keyed, stage
+from salesflow.llm.pii_entities import (
+    COUNTRY_CODE,
+    GIVEN_NAMES,
+    REPLACEABLE,
+    characters,
+    find_mentions,
+    luhn_sum,
+    may_have_mentions,
+)
 
 # A character of the first class that fits is replaced with one of the letters beside it.
 _ALPHABETS = {
@@ -43,10 +51,17 @@ _DRAWS_IN_FORMAT = 8
 def replace_pii(docs: DataFrame, secret: str) -> DataFrame:
     """Rewrite ``text`` with a surrogate for each mention of personal data, and add their number, ``n_replaced``.
 
-    A key derived from ``secret`` stands in the query plans, so guard the job's logs like the secret.
+    Only the documents with a match are shuffled. A key derived from ``secret`` stands in the query
+    plans, so guard the job's logs like the secret.
     """
-    key = hashlib.sha256(secret.encode()).hexdigest()
-    mentions = stage(find_mentions(docs.select(row_key(), "text")))
+    is_suspect = may_have_mentions(F.col("text"))
+    unchanged = F.struct("*").withField("n_replaced", F.lit(0).cast("long"))
+    others = docs.where(~is_suspect).select(unchanged.alias("document")).select("document.*")
+    return _rewritten(stage(keyed(docs.where(is_suspect))), hashlib.sha256(secret.encode()).hexdigest()).union(others)
+
+
+def _rewritten(suspects: DataFrame, key: str) -> DataFrame:
+    mentions = stage(find_mentions(suspects.select("key", "document.text")))
     spellings = stage(mentions.drop("key").distinct())
     surrogates = assign_surrogates(spellings.select("kind", "value").distinct(), key)
     spelled = spellings.join(surrogates, ["kind", "value"]).select("mention", _spelled_like_mention().alias("spelled"))
@@ -57,7 +72,7 @@ def replace_pii(docs: DataFrame, secret: str) -> DataFrame:
 
     text, table = F.col("document.text"), F.col("table")
     found = F.when(table.isNotNull(), F.regexp_extract_all(text, F.lit(REPLACEABLE), 0))
-    with_found = keyed(docs).join(tables, "key", "left").select("document", "table", found.alias("found"))
+    with_found = suspects.join(tables, "key", "left").select("document", "table", found.alias("found"))
     pieces = F.zip_with(
         F.split(text, REPLACEABLE),
         "found",
