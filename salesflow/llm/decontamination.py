@@ -92,7 +92,10 @@ class _BenchmarkIndex:
         """The number of a text, the id of an item that it holds, and the strongest evidence of that."""
         words = bare_words(texts)
         for (text, item), starts in self._candidates(Passages(words)).items():
-            found = (self._examine(item, stretch) for stretch in self._stretches(item, words.of(text), starts))
+            stretches = self._stretches(item, words.of(text), starts)
+            if not self._has_enough_words(item, stretches):
+                continue
+            found = (self._examine(item, stretch) for stretch in stretches)
             if convicting := [evidence for evidence in found if evidence.convicts(self._limits)]:
                 yield text, self._ids[item], max(convicting)
 
@@ -109,17 +112,32 @@ class _BenchmarkIndex:
                 starts[pair].add(start)
         return starts
 
-    def _stretches(self, item: int, text: np.ndarray, starts: set[int]) -> Iterator[np.ndarray]:
+    def _stretches(self, item: int, text: np.ndarray, starts: set[int]) -> list[np.ndarray]:
         """Overlapping stretches of twice the item's length, one of which would hold even a padded-out copy."""
         length = len(self._words.of(item))
         step = length // 2
         slack = PASSAGE_WORDS // step + 1
         steps = {max(start // step + shift, 0) for start in starts for shift in range(-slack, slack + 1)}
-        return (text[number * step :][: 2 * length] for number in steps if number * step < len(text))
+        return [text[number * step :][: 2 * length] for number in steps]
+
+    def _has_enough_words(self, item: int, stretches: list[np.ndarray]) -> bool:
+        """Whether the stretches could convict if their words stood in the best order. Most candidates end here."""
+        found = set(np.concatenate(stretches).tolist())
+        is_found = bytes(map(found.__contains__, self._words.of(item).tolist()))
+        at_best = Evidence(
+            subsequence=sum(is_found) / len(is_found),
+            question=1.0,
+            has_answer=all(is_found[-self._answer_length(item) :]),
+            has_run=b"\1" * self._limits.run_words in is_found,
+        )
+        return at_best.convicts(self._limits)
+
+    def _answer_length(self, item: int) -> int:
+        return int(self._answer_words[item]) or _IMPLIED_ANSWER_WORDS
 
     def _examine(self, item: int, stretch: np.ndarray) -> Evidence:
         hashes, found = self._words.of(item), stretch.tolist()
-        words, answer_words = hashes.tolist(), int(self._answer_words[item]) or _IMPLIED_ANSWER_WORDS
+        words, answer_words = hashes.tolist(), self._answer_length(item)
         weights = dict(zip(words[:-answer_words], self._space.idf[terms_of(hashes)].tolist()))
         in_order, run = common_subsequence(words, found), self._limits.run_words
         return Evidence(
