@@ -1,6 +1,7 @@
 """Running Python on the executors over Arrow batches of bounded size."""
 
 import io
+import math
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from pathlib import Path
@@ -8,8 +9,9 @@ from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkContext
+from pyspark import SparkContext, TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -21,8 +23,10 @@ Columns = Mapping[str, Sequence | np.ndarray | pa.Array]
 
 # Arrays with an entry per word of this much text still fit the processor's cache.
 SLICE_BYTES = 1 << 20
-# The number of partial sums that one task, or in the end the application itself, adds up.
-_FAN_IN = 8
+# Partial sums travel in pieces of this size, and this many of them meet in one place.
+_PIECE_BYTES = 128 << 10
+_FAN_IN = 64
+_PARTIAL_SUMS = "branch long, piece int, total binary"
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -92,27 +96,31 @@ def sum_arrays(
 ) -> np.ndarray:
     """Total an array of fixed shape over all rows; ``add`` adds one batch's share to it in place.
 
-    Each task keeps one array, and the tasks' arrays are added up in a tree.
+    Each task keeps one array. The arrays are cut into pieces and added up in a tree, so that neither a
+    task nor the application receives more than a few megabytes at once, or one whole array.
     """
+    array_bytes = math.prod(shape) * np.dtype(dtype).itemsize
+    n_pieces = array_bytes // _PIECE_BYTES + 1
 
-    def per_task(add_batch: Callable[[pa.RecordBatch, np.ndarray], None], frame: DataFrame) -> DataFrame:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            total = np.zeros(shape, dtype)
-            for batch in batches:
-                add_batch(batch, total)
-            if total.any():
-                yield {"total": [total.tobytes()]}
+    def add_up_task(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        total = np.zeros(shape, dtype)
+        for batch in batches:
+            add(batch, total)
+        for number, piece in enumerate(np.array_split(total.ravel(), n_pieces)):
+            if piece.any():
+                yield {"branch": [TaskContext.get().partitionId()], "piece": [number], "total": [piece.tobytes()]}
 
-        return map_partitions(frame, run, "total binary", max_bytes)
+    def add_up_branch(pieces: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(packed.as_buffer(), dtype) for packed in pieces["total"])
+        return pieces.slice(0, 1).drop_columns("total").append_column("total", pa.array([total.tobytes()]))
 
-    def add_partial_sums(batch: pa.RecordBatch | pa.Table, total: np.ndarray) -> None:
-        for packed in batch["total"]:
-            total += np.frombuffer(packed.as_buffer(), dtype).reshape(shape)
+    sums, branches = map_partitions(rows, add_up_task, _PARTIAL_SUMS, max_bytes), rows.rdd.getNumPartitions()
+    while branches > 1 and branches * array_bytes > _FAN_IN * _PIECE_BYTES:
+        joined = sums.withColumn("branch", F.expr(f"branch div {_FAN_IN}")).groupBy("branch", "piece")
+        sums, branches = joined.applyInArrow(add_up_branch, _PARTIAL_SUMS), -(-branches // _FAN_IN)
 
-    sums, tasks = per_task(add, rows), rows.rdd.getNumPartitions()
-    while tasks > _FAN_IN:
-        tasks = -(-tasks // _FAN_IN)
-        sums = per_task(add_partial_sums, sums.repartition(tasks))
     result = np.zeros(shape, dtype)
-    add_partial_sums(sums.toArrow(), result)
+    pieces = np.array_split(result.reshape(-1), n_pieces)
+    for _, number, packed in sums.collect():
+        pieces[number] += np.frombuffer(packed, dtype)
     return result

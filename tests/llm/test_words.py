@@ -5,6 +5,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from salesflow.llm import batches
 from salesflow.llm.batches import slices, sum_arrays
 from salesflow.llm.words import bare_words, shingle_sets, spaced_words
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, words_of
@@ -47,8 +48,10 @@ def test_slices_are_bounded_and_keep_every_row():
     assert all(part.nbytes <= 1000 or part.num_rows == 1 for part in parts)
 
 
-def test_arrays_add_up_over_more_tasks_than_one_step_of_the_tree_takes(spark):
+def test_arrays_add_up_over_more_tasks_than_one_step_of_the_tree_takes(spark, monkeypatch):
     def add(batch, total):
-        total += np.bincount(batch["id"].to_numpy() % 3, minlength=3)
+        total += np.bincount(batch["id"].to_numpy() % 3, minlength=4).reshape(2, 2)
 
-    assert sum_arrays(spark.range(100, numPartitions=11), add, (3,), np.int64).tolist() == [34, 33, 33]
+    monkeypatch.setattr(batches, "_FAN_IN", 3)
+    monkeypatch.setattr(batches, "_PIECE_BYTES", 16)
+    assert sum_arrays(spark.range(100, numPartitions=7), add, (2, 2), np.int64).tolist() == [[34, 33], [33, 0]]
