@@ -5,6 +5,7 @@ import math
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from pathlib import Path
+from uuid import uuid4
 from weakref import WeakSet
 
 import numpy as np
@@ -40,10 +41,11 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(archive, "w") as zipped:
         for module in package.rglob("*.py"):
             zipped.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    folder = scratch_folder(spark)
-    files = Files(spark, folder)
-    files.write_bytes(f"{folder}/salesflow.zip", archive.getvalue())
-    spark.sparkContext.addPyFile(files.qualified(f"{folder}/salesflow.zip"))
+    # Spark refuses a second file of one name, and the caller may have shipped the library too.
+    path = f"{scratch_folder(spark)}/salesflow-{uuid4().hex}.zip"
+    files = Files(spark, path)
+    files.write_bytes(path, archive.getvalue())
+    spark.sparkContext.addPyFile(files.qualified(path))
     _supplied.add(spark.sparkContext)
 
 
