@@ -43,12 +43,12 @@ class JaccardJoin:
         linkable = self._all_sets.where(F.col("doc_id").isNotNull() & (F.size("shared") > 0))
         whole = linkable.where(F.col("fingerprint").isNotNull()).select("doc_id", "fingerprint")
         originals = whole.groupBy("fingerprint").agg(F.min("doc_id").alias("original"))
-        self._copies = stage(salted_join(whole, originals, ["fingerprint"]).where("doc_id != original"))
-        self._sets = stage(linkable.join(self._copies, ["doc_id", "fingerprint"], "anti").drop("fingerprint"))
+        self._copies = Lookup(salted_join(whole, originals, ["fingerprint"]).where("doc_id != original"))
+        self._sets = stage(self._copies.join_to(linkable, ["doc_id", "fingerprint"], "anti").drop("fingerprint"))
 
     def copies(self) -> DataFrame:
         """Each ``doc_id`` whose set equals that of a smaller id, with the smallest of them as ``original``."""
-        return self._copies.select("doc_id", "original")
+        return self._copies.rows.select("doc_id", "original")
 
     def links(self) -> DataFrame:
         """Every linked pair of documents that are not copies: ``doc_id`` < ``other_id``, and ``similarity``."""
@@ -130,8 +130,11 @@ class JaccardJoin:
                 found = [similarity(*pair, percent) for pair in zip(*sets, sizes, strict=True)]
                 yield {"doc_id": batch["doc_id"], "other_id": batch["other_id"], "similarity": found}
 
-        half = salted_join(stage(pairs), self._sets, ["doc_id"])
-        both = half.join(self._sets.toDF("other_id", "other_size", "other_shared"), "other_id")
+        pairs = stage(pairs)
+        paired = Lookup(pairs.select(F.explode(F.array("doc_id", "other_id")).alias("doc_id")).distinct())
+        sets = paired.join_to(self._sets, ["doc_id"], "semi")
+        half = salted_join(pairs, sets, ["doc_id"])
+        both = half.join(sets.toDF("other_id", "other_size", "other_shared"), "other_id")
         return stage(map_partitions(both, verify, "doc_id long, other_id long, similarity double"))
 
 
