@@ -18,7 +18,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     one, other = (F.col(name) for name in links.columns)
     edges = links.where(one != other).select(F.greatest(one, other).alias("node"), F.least(one, other).alias("parent"))
     while True:
-        smallest = edges.groupBy("node").agg(F.min("parent").alias("smallest"))
+        smallest = stage(edges.groupBy("node").agg(F.min("parent").alias("smallest")))
         joined = salted_join(edges, smallest.toDF("parent", "above"), ["parent"], "left").join(smallest, "node")
         above = F.coalesce("above", "parent")
         stays = F.col("parent") == F.col("smallest")

@@ -37,7 +37,8 @@ def text_bytes(docs: DataFrame) -> int:
 def stage(rows: DataFrame) -> DataFrame:
     """Write rows to shared storage and free the shuffle files that they were computed from.
 
-    The written rows replace their lineage, so those files would only fill the executors' disks.
+    The written rows replace their lineage, so those files would only fill the executors' disks. And
+    in a join with written rows, unlike one with an aggregation, Spark can split a skewed partition.
     """
     settings = rows.sparkSession.conf
     before = settings.get(_FREE_SHUFFLE_FILES)

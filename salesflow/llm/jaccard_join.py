@@ -42,7 +42,7 @@ class JaccardJoin:
 
         linkable = self._all_sets.where(F.col("doc_id").isNotNull() & (F.size("shared") > 0))
         whole = linkable.where(F.col("fingerprint").isNotNull()).select("doc_id", "fingerprint")
-        originals = whole.groupBy("fingerprint").agg(F.min("doc_id").alias("original"))
+        originals = stage(whole.groupBy("fingerprint").agg(F.min("doc_id").alias("original")))
         self._copies = Lookup(salted_join(whole, originals, ["fingerprint"]).where("doc_id != original"))
         self._sets = stage(self._copies.join_to(linkable, ["doc_id", "fingerprint"], "anti").drop("fingerprint"))
 
@@ -177,7 +177,7 @@ def _with_leaders(postings: DataFrame) -> DataFrame:
         F.count("*").alias("members"),
     )
     own = postings.select("shingle", "doc_id", "size", "reach", "component")
-    led = salted_join(own, lists.where("members > 1"), ["shingle"])
+    led = salted_join(own, stage(lists.where("members > 1")), ["shingle"])
     is_leader = F.struct("doc_id", "size", "reach", "component") == F.col("other")
     return stage(led.where(~is_leader).where("least_size <= reach AND size <= other.reach").drop("least_size"))
 
@@ -196,7 +196,7 @@ def _in_divided_lists(postings: DataFrame, components: DataFrame) -> DataFrame:
         F.max(F.struct("count", "component"))["component"].alias("largest"),
         (F.sum("count") - F.max("count")).alias("outsiders"),
     )
-    divided = salted_join(labelled, lists.where("outsiders > 0"), ["shingle"])
+    divided = salted_join(labelled, stage(lists.where("outsiders > 0")), ["shingle"])
     return stage(divided.withColumn("is_outsider", F.col("component") != F.col("largest")).drop("largest"))
 
 
