@@ -1,5 +1,7 @@
 """Turning batches of texts into token ids with a vocabulary file of the ``tokenizers`` library."""
 
+import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -12,14 +14,17 @@ from salesflow.llm.words import offsets_of
 # About 120 MB in each Python worker. A full cache starts again.
 _MAX_CACHED_WORDS = 800_000
 _MAX_CACHED_WORD_CHARS = 40
-_WORDS_PER_CALL = 2000
+# Most words are of this form, which can skip the tokenizer's costly normalising and splitting.
+_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+_PROBE = "Plain words, UPPER Case. and\tit's  1 naïve ÉTÉ Straße (test)!? x"
 
 
 class Encoder:
     """Encodes texts without special tokens, padding or truncation. A null text is empty.
 
-    ``by_word`` is for vocabularies that drop white space and never merge across it. Their ids for a
-    text are those of its words in a row, so each distinct word is encoded only once.
+    ``by_word`` is for vocabularies that lower-case, drop white space, and merge neither across it nor
+    from letters into punctuation. Their ids for a text are those of its words in a row, so each
+    distinct word is encoded only once. A vocabulary that shows otherwise on a probe is refused.
     """
 
     def __init__(self, vocabulary_json: str, by_word: bool):
@@ -27,7 +32,14 @@ class Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._by_word = by_word
+        self._model = self._tokenizer.model
         self._known: dict[str, bytes] = {}
+        # How the tokenizer spells each Latin-1 letter for its model, which may be as two byte symbols.
+        splitter, letters = self._tokenizer.pre_tokenizer, filter(_PLAIN_WORD.match, map(chr, range(256)))
+        self._spellings = {ord(letter): splitter.pre_tokenize_str(letter)[0][0] for letter in letters if splitter}
+        probe = pa.array([_PROBE])
+        if by_word and not np.array_equal(self._encode_by_word(probe)[0], self._encode_whole(probe)[0]):
+            raise ValueError("this vocabulary cannot be applied word by word")
 
     @property
     def largest_id(self) -> int:
@@ -46,27 +58,27 @@ class Encoder:
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        packed = self._packed_ids(words.dictionary.to_pylist())
+        if len(self._known) > _MAX_CACHED_WORDS:
+            self._known.clear()
+        known = self._known.get
+        packed = [known(word) or self._packed_ids(word) for word in words.dictionary.to_numpy(zero_copy_only=False)]
         all_ids = np.frombuffer(b"".join(packed), np.uint32)
         per_distinct_word = pa.LargeListArray.from_arrays(offsets_of(list(map(len, packed))) // 4, all_ids)
         per_word = per_distinct_word.take(words.indices)
         return per_word.flatten().to_numpy(), per_word.offsets.to_numpy()[split.offsets.to_numpy()]
 
-    def _packed_ids(self, words: list[str]) -> list[bytes]:
-        if len(self._known) > _MAX_CACHED_WORDS:
-            self._known.clear()
-        packed = list(map(self._known.get, words))
-        unknown = [place for place, ids in enumerate(packed) if ids is None]
-        for start in range(0, len(unknown), _WORDS_PER_CALL):
-            places = unknown[start : start + _WORDS_PER_CALL]
-            new_words = [words[place] for place in places]
-            encoding = self._tokenizer.encode(new_words, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, np.uint32).tobytes()
-            cuts = (4 * np.searchsorted(encoding.word_ids, np.arange(len(places) + 1))).tolist()
-            for place, word, first, end in zip(places, new_words, cuts, cuts[1:]):
-                packed[place] = ids[first:end]
-                if len(word) <= _MAX_CACHED_WORD_CHARS:
-                    self._known[word] = packed[place]
+    def _packed_ids(self, word: str) -> bytes:
+        """Encode a word that is not known yet, and remember it."""
+        plain = _PLAIN_WORD.fullmatch(word)
+        if not plain:
+            packed = array("I", self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        elif word == (letters := plain[1].lower()):
+            tokens = self._model.tokenize(word if word.isascii() else word.translate(self._spellings))
+            packed = array("I", [token.id for token in tokens]).tobytes()
+        else:
+            packed = b"".join([self._known.get(part) or self._packed_ids(part) for part in (letters, plain[2]) if part])
+        if len(word) <= _MAX_CACHED_WORD_CHARS:
+            self._known[word] = packed
         return packed
 
 
