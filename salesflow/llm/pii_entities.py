@@ -27,7 +27,10 @@ TITLES = ("Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Herr", "Frau", "Mme", "Mlle"
 COUNTRY_CODE = r"\+(?:\d{1,3}(?=\D)|\d)"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _MAILBOX = r"[\p{L}\p{N}._%+-]"
-# The first pattern that fits decides the kind. A card number must also pass the Luhn check.
+# The first digits and lengths of Visa, Mastercard, American Express and Discover cards.
+_ISSUED_CARD = r"\A(?:4\d{15}|(?:5[1-5]|2[2-7])\d{14}|3[47]\d{13}|6(?:011|5\d\d)\d{12})\z"
+# The first pattern that fits decides the kind. A card number must also pass the Luhn check or have an
+# issuer's form, since one mistyped digit fails the check and still gives the rest away.
 PATTERNS = {
     "email": rf"[\p{{L}}\p{{N}}]{_MAILBOX}{{0,63}}+@(?:[\p{{L}}\p{{N}}-]{{1,63}}+\.){{1,8}}\p{{L}}{{2,24}}",
     "ip": rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)",
@@ -48,6 +51,8 @@ _NAME = rf"(?=\p{{Lu}})(?:(?:{_TITLE}){{1,3}}(?:{_NAME_WORD} )?|(?:{_GIVEN_NAME}
 # What makes an entity known in a document, and what may then refer to one anywhere in it.
 DETECTED = rf"{_START}(?:{_STRUCTURED}|{_NAME}){_END}"
 REPLACEABLE = rf"{_START}(?:{_STRUCTURED}|{_NAME_WORD}){_END}"
+# A number that the text calls something else counts as a card only if it passes the Luhn check.
+_REFERENCE = rf"(?i)\b(?:order|invoice|tracking|serial)(?: (?:no|number|id))?[ .:#]{{1,3}}({PATTERNS['card']}){_END}"
 # Every detected entity holds one of these, which are several times quicker to look for.
 _HINT = rf"(?=[@+\d\p{{Lu}}])(?:@|\+\d|\d\d\d|\d\.\d|{_TITLE}|{_GIVEN_NAME})"
 
@@ -59,7 +64,8 @@ def may_have_mentions(text: Column) -> Column:
 
 def find_mentions(texts: DataFrame) -> DataFrame:
     """For rows of ``key`` and ``text``, one row per mention: ``key``, ``mention``, ``kind`` and ``value``."""
-    matches = F.array_distinct(F.regexp_extract_all("text", F.lit(DETECTED), 0))
+    references = F.filter(F.regexp_extract_all("text", F.lit(_REFERENCE)), lambda number: ~_passes_luhn(number))
+    matches = F.array_except(F.regexp_extract_all("text", F.lit(DETECTED), 0), references)
     found = texts.select("key", F.explode(matches).alias("match"))
     match, kind, mention = F.col("match"), F.col("kind"), F.col("mention")
     kinds = (F.when(match.rlike(rf"\A(?:{pattern})\z"), name) for name, pattern in PATTERNS.items())
@@ -71,8 +77,12 @@ def find_mentions(texts: DataFrame) -> DataFrame:
     )
     digits = F.regexp_replace(mention, rf"\A{COUNTRY_CODE}|\D", "")
     value = F.when(kind.isin("email", "name", "ip"), F.lower(mention)).otherwise(digits)
-    is_sound = F.when(kind == "card", luhn_sum(F.col("value")) % 10 == 0).otherwise(True)
-    return mentions.withColumn("value", value).where(is_sound)
+    is_card = F.col("value").rlike(_ISSUED_CARD) | _passes_luhn(mention)
+    return mentions.withColumn("value", value).where(F.when(kind == "card", is_card).otherwise(True))
+
+
+def _passes_luhn(number: Column) -> Column:
+    return luhn_sum(F.regexp_replace(number, r"\D", "")) % 10 == 0
 
 
 def characters(text: Column) -> Column:
