@@ -56,6 +56,20 @@ class JaccardJoin:
         pairs = self._filtered(salted_join(postings, _as_other(postings), ["shingle"]).where("doc_id < other.doc_id"))
         return self._verified(pairs).where(F.col("similarity").isNotNull())
 
+    def link_counts(self) -> DataFrame:
+        """Each ``doc_id`` that links with any other document, and with how many: ``n_links``.
+
+        Copies are counted by weight, not paired. Unlike ``groups``, this verifies every pair of near copies.
+        """
+        copies = self.copies().distinct()
+        weights = stage(copies.groupBy("original").agg(F.count("*").alias("n_copies")))
+        links = self.links().select("doc_id", "other_id").distinct()
+        ends = stage(links.union(links.select("other_id", "doc_id")).toDF("doc_id", "original"))
+        weighted = salted_join(ends, weights, ["original"], "left").select("doc_id", F.zeroifnull("n_copies") + 1)
+        totals = stage(weights.union(weighted).groupBy("original").agg(F.sum("n_copies").alias("n_links")))
+        inherited = salted_join(copies, totals, ["original"]).select("doc_id", "n_links")
+        return inherited.union(totals).groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))
+
     def groups(self) -> DataFrame:
         """One row per input row: ``doc_id``, ``n_shingles``, and as ``component_id`` the smallest id it reaches.
 
