@@ -14,7 +14,7 @@ from salesflow.llm.decontamination import drop_contaminated
 from salesflow.llm.frames import stage
 from salesflow.llm.jaccard_join import drop_near_duplicates
 from salesflow.llm.mixing import language_mixture
-from salesflow.llm.quality_rules import drop_low_quality
+from salesflow.llm.quality_rules import drop_low_quality, rules_for
 from salesflow.llm.token_shards import export_and_verify
 from salesflow.session import session_builder
 from salesflow.sources.parquet import scratch_folder
@@ -25,8 +25,8 @@ MIX_BUDGET = 0.8
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a quality rule, null and empty texts among them. Repeated rows fare alike."""
-    return drop_low_quality(docs)
+    """Drop the documents that break a quality rule: junk, abuse, null and empty texts. Repeated rows fare alike."""
+    return drop_low_quality(docs, rules_for(docs, datasets.labels(spark, sf_dir)))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -29,6 +29,12 @@ def without_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
     return Lookup(keys.select("key").distinct()).join_to(keyed(docs), ["key"], "anti").select("document.*")
 
 
+def with_drawn_labels(docs: DataFrame, labels: DataFrame, label: str, max_labels: int) -> DataFrame:
+    """The documents of at most ``max_labels`` labels drawn at random, with the ``label``. Those are broadcast."""
+    drawn = labels.select("doc_id", label).dropna().orderBy(F.xxhash64("doc_id"), label).limit(max_labels)
+    return docs.join(F.broadcast(drawn), "doc_id")
+
+
 def text_bytes(docs: DataFrame) -> int:
     """The size of all texts together in UTF-8."""
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from salesflow.llm import datasets
 from salesflow.llm.batches import Columns, map_partitions, ship_library, slices, sum_arrays
 from salesflow.llm.domain_classifier import DomainClassifier, fit_domain_classifier
-from salesflow.llm.frames import stage, texts_of, uniform
+from salesflow.llm.frames import stage, texts_of, uniform, with_drawn_labels
 from salesflow.llm.words import spaced_words
 
 # The mix of the sample corpus: less English than was crawled, and none of what labellers call junk.
@@ -147,11 +147,9 @@ def _copies(rates: np.ndarray, lots: pa.Array) -> np.ndarray:
 def labelled_domains(docs: DataFrame, labels: DataFrame, max_labels: int = 20_000) -> DataFrame:
     """Training rows of ``text`` and ``domain``: a labelled document's ``lang``, or ``junk`` if its quality is 0.
 
-    They are the documents of at most ``max_labels`` labels, drawn at random. Those labels are broadcast.
+    They are the documents of at most ``max_labels`` labels, drawn at random.
     """
-    judged = labels.select("doc_id", "quality").dropna()
-    drawn = judged.orderBy(F.xxhash64("doc_id"), "quality").limit(max_labels)
-    examples = docs.select("doc_id", "text", "lang").join(F.broadcast(drawn), "doc_id")
+    examples = with_drawn_labels(docs.select("doc_id", "text", "lang"), labels, "quality", max_labels)
     return examples.select("text", F.when(F.col("quality") == 0, "junk").otherwise(F.col("lang")).alias("domain"))
 
 

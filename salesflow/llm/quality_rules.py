@@ -10,7 +10,7 @@ row is judged on its own, whatever its id, and other columns never affect the ve
 
 import time
 from collections import Counter
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cached_property
 from typing import NamedTuple
 
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from salesflow.llm import datasets
 from salesflow.llm.batches import map_rows, ship_library, slices
+from salesflow.llm.blocklist import folded_words, learn_blocklist
 from salesflow.llm.frames import texts_of, uniform
 
 _SYMBOLS = b"#*$%&|<>"
@@ -79,6 +80,10 @@ class Measures:
                 covered_until = start + _WINDOW_WORDS
         return covered
 
+    def n_listed(self, words: frozenset[bytes]) -> int:
+        """How many of the text's words are among ``words``, whatever their case and punctuation."""
+        return sum(map(words.__contains__, folded_words(self._text)))
+
     @cached_property
     def _encoded(self) -> bytes:
         return self._text.encode()
@@ -122,6 +127,20 @@ RULES = (
 )
 
 
+def blocklist_rule(words: Iterable[str], min_hits: int = 2, min_share: float = 0.01) -> Rule:
+    """Reject a text in which the listed words occur ``min_hits`` times and make up ``min_share`` of all words.
+
+    A single mention, or a few in a long text, is thus no reason to lose a document.
+    """
+    listed = frozenset(folded_words(" ".join(words)))
+    return Rule("blocked_words", lambda text: text.n_listed(listed) >= max(min_hits, min_share * text.n_words))
+
+
+def rules_for(docs: DataFrame, labels: DataFrame) -> tuple[Rule, ...]:
+    """``RULES``, and one more against the words that mark the documents which ``labels`` call ``toxic``."""
+    return *RULES, blocklist_rule(learn_blocklist(docs, labels))
+
+
 def plan_cascade(
     docs: DataFrame, rules: Sequence[Rule] = RULES, reported: Sequence[str] = (), sample_rows: int = 2000
 ) -> list[RuleEstimate]:
@@ -184,7 +203,8 @@ def drop_low_quality(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFram
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic measures, whether it is too short or repetitive, and whether all rules keep it."""
     reported = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    judged = judge_quality(datasets.documents(spark, data_dir), reported=reported)
+    docs = datasets.documents(spark, data_dir)
+    judged = judge_quality(docs, rules_for(docs, datasets.labels(spark, data_dir)), reported)
     n_words = F.col("n_words")
     base_failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words)
     return judged.select("doc_id", *reported, base_failed.alias("base_failed"), "kept")

@@ -1,6 +1,15 @@
-"""Property tests share the machine with a Spark session, so being slow is no fault of theirs."""
+"""Settings and data for the tests of the corpus operators."""
 
+import os
+
+import pytest
 from hypothesis import HealthCheck, settings
 
+# Property tests share the machine with a Spark session, so being slow is no fault of theirs.
 settings.register_profile("beside_spark", suppress_health_check=[HealthCheck.too_slow])
 settings.load_profile("beside_spark")
+
+
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"

@@ -31,11 +31,14 @@ def test_every_stage_takes_effect(spark, tmp_path, set_conf):
     texts = {doc_id: " ".join(prose(doc_id, 80, SYLLABLES[lang])) for doc_id, lang in enumerate(langs)}
     item = " ".join(prose(999, 25))
     junk = dict(enumerate([*ODD_TEXTS, texts[0].upper()], start=1000))
+    # An insult made up for the test. Only the first six of these documents are labelled.
+    junk |= {doc_id: " ".join([*prose(doc_id, 80), "grolp", "Grolp!"]) for doc_id in range(1500, 1509)}
     copies = {2000: texts[1], 2001: texts[2] + " more"}
     leaks = {3000: " ".join([*prose(998, 60), item])}
     rows = [(doc_id, text, langs[doc_id], "web", len(text)) for doc_id, text in texts.items()]
     rows += [rows[5], *((doc_id, text, None, None, None) for doc_id, text in (junk | copies | leaks).items())]
     labels = [*((doc_id, 1, 0) for doc_id in range(60)), (61, None, None), (1000, 0, 0)]
+    labels += [(doc_id, 1, 1) for doc_id in range(1500, 1506)]
     folder = data_folder(tmp_path, documents=rows, labels=labels, benchmark=[(1, item)])
     set_conf("spark.salesflow.tokenFolder", str(tmp_path / "tokens"))
 

@@ -3,6 +3,7 @@
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from salesflow.llm import datasets
 from salesflow.llm.quality_rules import (
     RULES,
     Measures,
@@ -12,6 +13,7 @@ from salesflow.llm.quality_rules import (
     first_broken,
     judge_quality,
     plan_cascade,
+    rules_for,
 )
 from tests.comparing import assert_rows
 from tests.llm.corpus import DOCUMENT, ODD_TEXTS, documents, prose, sql_rows, with_clashing_columns, words_of
@@ -60,13 +62,14 @@ def test_each_rule_rejects_its_junk_and_none_rejects_prose():
 
 def test_the_sample_corpus_is_measured_exactly_and_judged_like_its_labels(spark, medium_dir):
     found = {row.doc_id: row for row in document_quality(spark, medium_dir).collect()}
+    rules = rules_for(datasets.documents(spark, medium_dir), datasets.labels(spark, medium_dir))
     for doc_id, text in sql_rows(medium_dir, "SELECT doc_id, text FROM documents"):
         n_words, *_, n_repeat_words = measures = plain_measures(text)
         assert found[doc_id][1:-1] == (*measures, n_words < 20 or 100 * n_repeat_words > 30 * n_words)
-        assert found[doc_id].kept == (not any(rule.rejects(Measures(text)) for rule in RULES))
+        assert found[doc_id].kept == (not any(rule.rejects(Measures(text)) for rule in rules))
         assert not (found[doc_id].kept and found[doc_id].base_failed)
-    labels = sql_rows(medium_dir, "SELECT doc_id, quality FROM labels")
-    assert sum(found[doc_id].kept == quality for doc_id, quality in labels) >= 0.9 * len(labels)
+    labels = sql_rows(medium_dir, "SELECT doc_id, quality = 1 AND toxic = 0 FROM labels")
+    assert sum(found[doc_id].kept == is_clean for doc_id, is_clean in labels) >= 0.9 * len(labels)
 
 
 def test_rules_run_by_rejections_per_cost_and_stop_at_the_first(spark):
