@@ -3,6 +3,8 @@
 Case and ASCII punctuation are ignored, and a null text has no words. A label with a null is ignored,
 and so is one whose document is missing. Copies of a text, and most near copies, count once, so that
 their ordinary words do not look telling. Without both toxic and harmless examples the list is empty.
+
+Each language with toxic examples needs harmless ones too, or its everyday words would be listed.
 """
 
 import string

@@ -32,7 +32,7 @@ def test_every_stage_takes_effect(spark, tmp_path, set_conf):
     item = " ".join(prose(999, 25))
     junk = dict(enumerate([*ODD_TEXTS, texts[0].upper()], start=1000))
     # An insult made up for the test. Only the first six of these documents are labelled.
-    junk |= {doc_id: " ".join([*prose(doc_id, 80), "grolp", "Grolp!"]) for doc_id in range(1500, 1509)}
+    junk |= {doc_id: " ".join([*prose(doc_id, 80, SYLLABLES["en"]), "grolp Grolp!"]) for doc_id in range(1500, 1509)}
     copies = {2000: texts[1], 2001: texts[2] + " more"}
     leaks = {3000: " ".join([*prose(998, 60), item])}
     rows = [(doc_id, text, langs[doc_id], "web", len(text)) for doc_id, text in texts.items()]
