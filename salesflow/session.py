@@ -8,8 +8,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Row counts of writes come back through this queue, which drops events when it is full.
-    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
     # A run is many short queries; these two cut the time spent on building and compiling them.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
