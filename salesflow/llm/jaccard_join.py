@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from salesflow.llm import datasets
 from salesflow.llm.batches import Columns, map_partitions
 from salesflow.llm.components import connected_components
-from salesflow.llm.frames import stage
-from salesflow.llm.shingle_order import BLOCK_BYTES, rare_first_sets
+from salesflow.llm.frames import stage, texts_of
+from salesflow.llm.shingle_order import BLOCK_BYTES, rare_first_sets, set_sizes
 from salesflow.operators.skew import Lookup, salted_join
 
 # The suffix filter cuts both suffixes into this many parts, which is a search three levels deep.
@@ -38,9 +38,15 @@ class JaccardJoin:
         if width < 1 or not 0 < percent <= 100:
             raise ValueError("a shingle needs a word, and the similarity must lie in (0, 100]")
         self._percent = percent
-        self._all_sets = rare_first_sets(docs, width, percent, block_bytes)
-
-        linkable = self._all_sets.where(F.col("doc_id").isNotNull() & (F.size("shared") > 0))
+        # Repeats of one row would all fall into one block, and each would be verified with every partner.
+        texts = _with_id_key(texts_of(docs))
+        repeated_ids = Lookup(texts.groupBy("id_key").count().where("count > 1").drop("count"))
+        single, repeated = (repeated_ids.join_to(texts, ["id_key"], how) for how in ("anti", "semi"))
+        all_sets = rare_first_sets(single.unionByName(repeated.distinct()), width, percent, block_bytes)
+        single_sizes = repeated_ids.join_to(_with_id_key(all_sets), ["id_key"], "anti").select("doc_id", "size")
+        self._sizes = single_sizes.union(set_sizes(repeated, width)).toDF("doc_id", "n_shingles")
+
+        linkable = all_sets.where(F.col("doc_id").isNotNull() & (F.size("shared") > 0))
         whole = linkable.where(F.col("fingerprint").isNotNull()).select("doc_id", "fingerprint")
         originals = stage(whole.groupBy("fingerprint").agg(F.min("doc_id").alias("original")))
         self._copies = Lookup(salted_join(whole, originals, ["fingerprint"]).where("doc_id != original"))
@@ -103,8 +109,7 @@ class JaccardJoin:
                 break
             open_pairs = n_pairs
 
-        sizes = self._all_sets.select("doc_id", F.col("size").alias("n_shingles"))
-        grouped = sizes.join(components.toDF("doc_id", "component_id"), "doc_id", "left")
+        grouped = self._sizes.join(components.toDF("doc_id", "component_id"), "doc_id", "left")
         return grouped.withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
     def _postings(self) -> DataFrame:
@@ -175,6 +180,11 @@ def _arrays(lists: pa.ListArray) -> list[np.ndarray]:
     return np.split(lists.flatten().to_numpy(), np.cumsum(lists.value_lengths().to_numpy())[:-1])
 
 
+def _with_id_key(rows: DataFrame) -> DataFrame:
+    """Add ``id_key``, a join key that is equal for equal ids, null ones too."""
+    return rows.withColumn("id_key", F.xxhash64("doc_id"))
+
+
 def _as_other(postings: DataFrame) -> DataFrame:
     return postings.select("shingle", F.struct("doc_id", "size", "reach", "component").alias("other"))
 

@@ -16,16 +16,18 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from salesflow.llm.batches import ship_library, slices
+from salesflow.llm.batches import Columns, map_partitions, ship_library, slices
 from salesflow.llm.frames import stage, text_bytes, texts_of
 from salesflow.llm.words import Hashes, offsets_of, shingle_sets, spaced_words
 
 # About a million shingles.
 BLOCK_BYTES = 8 << 20
+# A shuffle's bookkeeping grows with its tasks, so beyond this many a task takes several blocks or buckets in turn.
+MAX_TASKS = 1 << 16
 # An ordered shingle is a long: five bits for the binary logarithm of its count, then this much of its hash.
 _HASH_BITS = 58
 _MAX_COMMONNESS = 31
@@ -50,14 +52,29 @@ def rare_first_sets(docs: DataFrame, width: int, min_shared_percent: int, block_
     counter = _Counter(width, bucket_bits=n_blocks.bit_length(), min_shared_percent=min_shared_percent)
 
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int")
-    blocks = texts.withColumn("block", block).repartitionById(n_blocks, "block").groupBy("block")
+    blocks = _dealt(texts.withColumn("block", block), "block", n_blocks)
     tallies = blocks.applyInArrow(lambda rows: counter.tally(rows), from_arrow_schema(_TALLY))
-    buckets = tallies.repartitionById(1 << counter.bucket_bits, "bucket").groupBy("bucket")
+    buckets = _dealt(tallies, "bucket", 1 << counter.bucket_bits)
     answers = buckets.applyInArrow(_answer, from_arrow_schema(_TALLY)).withColumnRenamed("block", "asker")
-    answered = blocks.cogroup(answers.repartitionById(n_blocks, "asker").groupBy("asker"))
+    answered = blocks.cogroup(_dealt(answers, "asker", n_blocks))
     return stage(answered.applyInArrow(lambda rows, found: counter.order(rows, found), from_arrow_schema(_ORDERED_SET)))
 
 
+def set_sizes(docs: DataFrame, width: int) -> DataFrame:
+    """Each row's ``doc_id`` and the ``size`` of its set. Nothing is shuffled."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            yield {"doc_id": batch["doc_id"], "size": shingle_sets(spaced_words(batch["text"]), width).counts}
+
+    return map_partitions(texts_of(docs), measure, "doc_id long, size long")
+
+
+def _dealt(rows: DataFrame, number: str, n_groups: int) -> GroupedData:
+    """The rows grouped by their ``number``, with the groups dealt evenly among the tasks."""
+    return rows.repartitionById(min(n_groups, MAX_TASKS), number).groupBy(number)
+
+
 @dataclass(frozen=True)
 class _Counter:
     """What a block of documents does before and after the buckets have counted."""

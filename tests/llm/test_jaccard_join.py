@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from salesflow.llm import shingle_order
 from salesflow.llm.components import connected_components
 from salesflow.llm.jaccard_join import JaccardJoin, drop_near_duplicates, near_duplicate_groups, suffix_bound
 from tests.comparing import assert_rows
@@ -73,15 +74,37 @@ def test_the_sample_corpus_equals_brute_force(spark, small_dir):
     assert_rows(near_duplicate_groups(spark, small_dir), groups)
 
 
-def test_a_large_group_takes_one_comparison_per_member_and_the_threshold_itself_links(spark, monkeypatch):
-    compared, verified = [], JaccardJoin._verified
+@pytest.fixture
+def compared(monkeypatch) -> list[tuple]:
+    """Every pair of ids that the join verifies during a test."""
+    seen, verified = [], JaccardJoin._verified
 
     def counting(join, pairs):
         found = verified(join, pairs)
-        compared.extend(found.select("doc_id", "other_id").collect())
+        seen.extend(found.select("doc_id", "other_id").collect())
         return found
 
     monkeypatch.setattr(JaccardJoin, "_verified", counting)
+    return seen
+
+
+def test_repeated_rows_are_compared_once_and_all_returned(spark, either_scale, compared):
+    text = " ".join(prose(0, 104))
+    rows = [(1, text), (2, f"{text} more"), (None, text), (3, None)] * 30
+    groups = JaccardJoin(frame(spark, [*rows, (4, text), (None, "other")], DOCUMENT).coalesce(2)).groups()
+    expected = [(1, 100, 1), (2, 101, 1), (None, 100, None), (3, 0, 3)] * 30
+    assert_rows(groups, [*expected, (4, 100, 1), (None, 1, None)])
+    assert compared == [(1, 2)]
+
+
+def test_a_task_can_take_many_blocks_and_buckets(spark, monkeypatch):
+    docs = documents(spark, drifting_texts(1))
+    expected = sorted(shingle_order.rare_first_sets(docs, 5, 75, block_bytes=6000).collect())
+    monkeypatch.setattr(shingle_order, "MAX_TASKS", 3)
+    assert sorted(shingle_order.rare_first_sets(docs, 5, 75, block_bytes=6000).collect()) == expected
+
+
+def test_a_large_group_takes_one_comparison_per_member_and_the_threshold_itself_links(spark, compared):
     base, other = prose(0, 200), prose(1, 104)
     variants = [[*base[:at], f"edit{number}", *base[at + 1 :]] for number, at in enumerate([*range(200)] * 2)]
     # Of the first text's 100 shingles, the second has 75 and the third 74.
