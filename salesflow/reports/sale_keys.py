@@ -23,20 +23,19 @@ from salesflow.sources import datasets
 def conflicting_keys(deliveries: DataFrame) -> DataFrame:
     """The keys that a primary key would refuse. One with a single version is a harmless repeat.
 
-    The rows are read once. They are reduced to versions, each with the days on which it came, and
-    those to keys; the days of a key are few, however many rows it has.
+    The rows are read once. One aggregation reduces them to each key's versions and to its days of
+    arrival, and a second counts both. Neither gathers a key's rows, so a hot key stays divided.
     """
-    versions = deliveries.groupBy(*SALE_KEY, *SALE_VALUES).agg(
-        F.count("*").alias("copies"), F.collect_set("run_date").alias("days")
+    version, arrival = [*SALE_KEY, *SALE_VALUES], [*SALE_KEY, "run_date"]
+    reduced = deliveries.groupingSets([version, arrival], *version, "run_date").agg(
+        F.count("*").alias("copies"), (F.grouping("run_date") == 1).alias("is_version")
     )
-    arrivals = versions.select(*SALE_KEY, "copies", F.posexplode_outer("days").alias("arrival", "day"))
-    is_first = F.coalesce("arrival", F.lit(0)) == 0
     return key_violations(
-        arrivals,
+        reduced,
         SALE_KEY,
-        F.count_if(is_first).alias("version_count"),
-        F.size(F.collect_set("day")).cast("long").alias("delivery_count"),
-        copies=F.when(is_first, F.col("copies")),
+        F.count_if("is_version").alias("version_count"),
+        F.count("run_date").alias("delivery_count"),
+        copies=F.when(F.col("is_version"), F.col("copies")),
     )
 
 
