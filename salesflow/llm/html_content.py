@@ -6,10 +6,13 @@ Tags and class names that announce a page's furniture settle what the structure
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
+from copy import copy
+from typing import NamedTuple
 
 from salesflow.llm.html_tree import TEXT, Element
-from salesflow.llm.html_wrappers import SLOT, Node, key_of, wrapper_of
+from salesflow.llm.html_wrappers import SLOT, Branch, Node, key_of, wrapper_of
 
 # Tags, and words of classes, ids and roles, by which pages mark what is not their article.
 _FURNITURE_TAGS = frozenset({"aside", "dialog", "footer", "form", "menu", "nav"})
@@ -36,6 +39,18 @@ _LISTING_PENALTY = 0.1
 _FIXED_PENALTY = 0.001
 
 
+class Totals(NamedTuple):
+    """What regions add to the one around them. Those of siblings are summed field by field."""
+
+    chars: float = 0
+    link_chars: float = 0
+    texts: float = 0
+    titles: float = 0
+    articles: float = 0
+    slots: float = 0
+    weight: float = 0
+
+
 class Region:
     """A node of a wrapper with what its totals say about it. ``weight`` is the article text to expect in it."""
 
@@ -45,24 +60,50 @@ class Region:
         is_article = self.tag in ("article", "main") or "main" in self._words
         self._in_article = in_article or is_article
         in_prose_loop |= node.loop is not None and node.key == self.tag and not self.is_container
+        self._in_prose_loop = in_prose_loop
         self._children = {child.key: Region(child, self._in_article, in_prose_loop) for child in node.children}
-        parts = [part for part in self._children.values() if not part.is_furniture]
+        parts = (part.totals() for part in self._children.values())
+        below = Totals(*map(sum, zip(node.branch_totals or Totals(), *parts, strict=True)))
 
         self.count = node.count
-        self.chars = node.chars + sum(part.chars for part in parts)
-        self.link_chars = node.link_chars + sum(part.link_chars for part in parts)
-        self.n_texts = (self.tag == TEXT) + sum(part.n_texts for part in parts)
-        self.has_title = self.tag == "h1" or any(part.has_title for part in parts)
-        self.has_article = is_article or any(part.has_article for part in parts)
-        self.has_slot = (self.tag == TEXT and node.digest == SLOT) or any(part.has_slot for part in parts)
+        self.chars = node.chars + below.chars
+        self.link_chars = node.link_chars + below.link_chars
+        self.n_texts = (self.tag == TEXT) + below.texts
+        self.has_title = self.tag == "h1" or below.titles > 0
+        self.has_article = is_article or below.articles > 0
+        self.has_slot = (self.tag == TEXT and node.digest == SLOT) or below.slots > 0
         self.is_fixed = node.digest != SLOT and node.count >= _FIXED_FROM and not in_prose_loop
         self.is_listing = node.repeats and self.tag in _RECORDS and self.n_texts > 1 and not self.has_title
 
         own = (node.chars - node.link_chars) * (_FIXED_PENALTY if self.is_fixed else 1)
-        total = own + sum(part.weight * part.count for part in parts)
+        total = own + below.weight
         self.weight = total / node.count * (_LISTING_PENALTY if self.is_listing else 1)
         self.is_furniture = self._is_site_header() or self._is_marked() or self._is_link_list()
 
+    def totals(self) -> Totals:
+        if self.is_furniture:
+            return Totals()
+        evidence = self.has_title, self.has_article, self.has_slot
+        return Totals(self.chars, self.link_chars, self.n_texts, *evidence, self.weight * self.count)
+
+    def region_of(self, path: list[str], branch: Node) -> "Region":
+        """The region of a branch that belongs below ``path``."""
+        if path:
+            return self._children[path[0]].region_of(path[1:], branch)
+        return Region(branch, self._in_article, self._in_prose_loop)
+
+    def with_branches(self, branches: list[Branch]) -> "Region":
+        """A copy that knows some of the branches which its totals already include."""
+        grown, deeper = copy(self), defaultdict(list)
+        grown._children = dict(self._children)
+        for path, branch in branches:
+            if path:
+                deeper[path[0]].append((path[1:], branch))
+            else:
+                grown._children[branch.key] = self.region_of(path, branch)
+        grown._children |= {key: self._children[key].with_branches(inner) for key, inner in deeper.items()}
+        return grown
+
     def parts_of(self, element: Element) -> list[tuple[Element, "Region"]]:
         """Match an element's children with this region's, leaving out the furniture.
 

@@ -4,7 +4,8 @@ A null or empty page, or one without an article, gives an empty text. Pages whos
 no host are treated as one site. Every row gives one row, whatever its id, and other columns are not read.
 """
 
-from collections.abc import Iterable, Iterator
+import json
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -13,12 +14,13 @@ from pyspark.sql import functions as F
 
 from salesflow.llm import datasets
 from salesflow.llm.batches import Columns, map_partitions, map_rows
-from salesflow.llm.html_content import Region, main_text
+from salesflow.llm.frames import stage
+from salesflow.llm.html_content import Region, Totals, main_text
 from salesflow.llm.html_tree import parse_page
-from salesflow.llm.html_wrappers import Node, wrapper_of
-from salesflow.operators.skew import Lookup
+from salesflow.llm.html_wrappers import Branch, Node, wrapper_of
+from salesflow.operators.skew import Lookup, salted_join
 
-# A wrapper forgets its rarest markup beyond this size. Pages that have such markup lose no text by it.
+# Beyond this size a wrapper is divided: its common markup is the trunk, and each rarer subtree a branch.
 _MAX_WRAPPER_NODES = 2000
 # A task that holds wrappers of this many nodes together passes them on and starts afresh.
 _MAX_HELD_NODES = 200_000
@@ -30,19 +32,18 @@ _WRAPPERS = "host string, wrapper string"
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """One row per ``host``, with the ``wrapper`` of all its pages as JSON; see ``Node.from_json``.
 
-    Each task aligns the pages that it reads, and only wrappers are shuffled.
+    Each task aligns the pages that it reads, and only wrappers are shuffled. Where a wrapper grows too
+    large for one row, that pass only chooses its trunk, and a second aligns the trunk and every branch
+    in full. A branch has a row of its own, whose ``host`` goes on with a slash and the branch's keys.
     """
-
-    def align_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        return _aligned([(host, wrapper_of(parse_page(page))) for host, page in _rows(batch)] for batch in batches)
-
-    def align_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        return _aligned([(host, Node.from_json(wrapper)) for host, wrapper in _rows(batch)] for batch in batches)
-
-    per_task = map_partitions(pages.select(_host(), "html"), align_pages, _WRAPPERS)
-    grouped = per_task.withColumn("group", F.floor(F.spark_partition_id() / _TASKS_PER_GROUP))
-    per_group = map_partitions(_by_host(grouped, "group"), align_wrappers, _WRAPPERS)
-    return map_partitions(_by_host(per_group), align_wrappers, _WRAPPERS)
+    hosted = pages.select(_host(), "html")
+    drafts = stage(_align_all(hosted, lambda host, html: [(host, wrapper_of(parse_page(html)))], _MAX_WRAPPER_NODES))
+    whole, partial = (drafts.where(kind).drop("is_partial") for kind in ("NOT is_partial", "is_partial"))
+    if partial.isEmpty():
+        return whole
+    pieces = stage(_align_all(Lookup(partial).join_to(hosted, ["host"]), _pieces).drop("is_partial"))
+    branches = pieces.where(_is_branch())
+    return whole.union(_with_branch_totals(pieces.where(~_is_branch()), branches)).union(branches)
 
 
 def extract_articles(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -50,16 +51,101 @@ def extract_articles(pages: DataFrame, wrappers: DataFrame | None = None) -> Dat
 
     ``wrappers`` may come from an earlier crawl. A page of a host without one is its own wrapper.
     """
-    known = Lookup(infer_wrappers(pages) if wrappers is None else wrappers)
-    matched = known.join_to(pages.select(_host(), F.col("page_id").cast("long"), "url", "html"), ["host"], "left")
-
-    def extract(page_id: int | None, url: str | None, html: str | None, wrapper: str | None) -> Iterator[tuple]:
+    wrappers = stage(infer_wrappers(pages) if wrappers is None else wrappers.select("host", "wrapper"))
+    trunks = Lookup(wrappers.where(~_is_branch()))
+    hosted = pages.select(_host(), F.col("page_id").cast("long"), "url", "html")
+    matched = trunks.join_to(_with_own_branches(hosted, trunks, wrappers.where(_is_branch())), ["host"], "left")
+
+    def extract(
+        page_id: int | None, url: str | None, html: str | None, wrapper: str | None, branches: list[list[str]] | None
+    ) -> Iterator[tuple]:
         page = parse_page(html)
-        text = main_text(page, _site(wrapper) if wrapper else Region(wrapper_of(page)))
+        site = _site(wrapper) if wrapper else Region(wrapper_of(page))
+        text = main_text(page, site.with_branches([_branch(*row) for row in branches]) if branches else site)
         yield page_id, url, text, len(text)
 
     schema = "page_id long, url string, text string, n_chars long"
-    return map_rows(matched.select("page_id", "url", "html", "wrapper"), extract, schema)
+    return map_rows(matched.select("page_id", "url", "html", "wrapper", "branches"), extract, schema)
+
+
+def _align_all(rows: DataFrame, read: Callable[..., list[tuple[str, Node]]], max_nodes: int | None = None) -> DataFrame:
+    """Align the wrappers that ``read`` makes of each row's values, into one for each name that it gives them."""
+
+    def align_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return _aligned(([piece for row in _rows(batch) for piece in read(*row)] for batch in batches), max_nodes)
+
+    def align_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        parsed = ([(host, Node.from_json(wrapper)) for host, wrapper in _rows(batch)] for batch in batches)
+        return _aligned(parsed, max_nodes)
+
+    schema = f"{_WRAPPERS}, is_partial boolean"
+    per_task = map_partitions(rows, align_pages, schema)
+    grouped = per_task.withColumn("group", F.floor(F.spark_partition_id() / _TASKS_PER_GROUP))
+    per_group = map_partitions(_by_host(grouped, "group"), align_wrappers, schema)
+    return map_partitions(_by_host(per_group), align_wrappers, schema)
+
+
+def _pieces(host: str, html: str | None, trunk: str) -> list[tuple[str, Node]]:
+    """The part of a page's wrapper that lies within ``trunk``, and then its branches, each after its name."""
+    own = wrapper_of(parse_page(html))
+    branches = own.cut_back(_outline(trunk))
+    return [(host, own), *((f"{host}/{json.dumps([*path, branch.key])}", branch) for path, branch in branches)]
+
+
+def _branch(name: str, wrapper: str) -> Branch:
+    return json.loads(name.partition("/")[2])[:-1], Node.from_json(wrapper)
+
+
+def _with_branch_totals(trunks: DataFrame, branches: DataFrame) -> DataFrame:
+    """The trunks, in which each node has the totals of its branches and so is judged as in the whole wrapper."""
+
+    def measure(host: str, name: str, wrapper: str, trunk: str) -> Iterator[tuple]:
+        path, branch = _branch(name, wrapper)
+        yield host, path, *map(float, _site(trunk).region_of(path, branch).totals())
+
+    def add(host: str, wrapper: str, parents: list[dict] | None) -> Iterator[tuple]:
+        trunk = Node.from_json(wrapper)
+        for parent in parents or ():
+            node = trunk
+            for key in parent["path"]:
+                node = next(child for child in node.children if child.key == key)
+            node.branch_totals = parent["totals"]
+        yield host, trunk.to_json()
+
+    named = branches.select(_branch_host(), "host", "wrapper").toDF("host", "name", "branch")
+    schema = ", ".join(["host string, path array<string>", *(f"{name} double" for name in Totals._fields)])
+    measured = map_rows(Lookup(trunks).join_to(named, ["host"]), measure, schema)
+    summed = measured.groupBy("host", "path").agg(F.array(*map(F.sum, Totals._fields)).alias("totals"))
+    parents = summed.groupBy("host").agg(F.collect_list(F.struct("path", "totals")).alias("parents"))
+    return map_rows(trunks.join(parents, "host", "left"), add, _WRAPPERS)
+
+
+def _with_own_branches(pages: DataFrame, trunks: Lookup, branches: DataFrame) -> DataFrame:
+    """Add ``branches``: the name and wrapper of each branch that a page has markup of, or null."""
+
+    def names(page_key: str, host: str, html: str | None, trunk: str) -> Iterator[tuple]:
+        return ((page_key, name) for name, _ in _pieces(host, html, trunk)[1:])
+
+    plain = pages.withColumn("branches", F.lit(None).cast("array<array<string>>"))
+    if branches.isEmpty():
+        return plain
+    divided = Lookup(branches.select(_branch_host()).distinct())
+    page_key = F.sha2(F.concat_ws("/", "host", "html"), 256)
+    keyed = divided.join_to(pages, ["host"], "semi").withColumn("page_key", page_key)
+    with_trunks = trunks.join_to(keyed, ["host"]).select("page_key", "host", "html", "wrapper")
+    needed = stage(map_rows(with_trunks, names, "page_key string, host string").distinct())
+    found = salted_join(needed, branches, ["host"]).groupBy("page_key")
+    own = Lookup(found.agg(F.collect_list(F.array("host", "wrapper")).alias("branches")))
+    grown = own.join_to(keyed, ["page_key"], "left").drop("page_key")
+    return grown.unionByName(divided.join_to(plain, ["host"], "anti"))
+
+
+def _is_branch() -> Column:
+    return F.col("host").contains("/")
+
+
+def _branch_host() -> Column:
+    return F.substring_index("host", "/", 1).alias("host")
 
 
 def _host() -> Column:
@@ -74,7 +160,7 @@ def _rows(batch: pa.RecordBatch) -> Iterator[tuple]:
     return zip(*batch.to_pydict().values())
 
 
-def _aligned(batches: Iterable[list[tuple[str, Node]]]) -> Iterator[Columns]:
+def _aligned(batches: Iterable[list[tuple[str, Node]]], max_nodes: int | None) -> Iterator[Columns]:
     """Align the wrappers of each host. If they come sorted by host, every host is given once."""
     held: dict[str, Node] = {}
     sizes: dict[str, int] = {}
@@ -82,14 +168,17 @@ def _aligned(batches: Iterable[list[tuple[str, Node]]]) -> Iterator[Columns]:
     def release(hosts: list[str]) -> Columns:
         for host in hosts:
             del sizes[host]
-        return {"host": hosts, "wrapper": [held.pop(host).to_json() for host in hosts]}
+        partial = [held[host].is_partial for host in hosts]
+        return {"host": hosts, "wrapper": [held.pop(host).to_json() for host in hosts], "is_partial": partial}
 
     for batch in batches:
         for host, wrapper in batch:
             if held.setdefault(host, wrapper) is not wrapper:
+                held[host].loop = held[host].loop or wrapper.loop
                 held[host].absorb(wrapper)
         for host in {host for host, _ in batch}:
-            held[host].forget_rare(_MAX_WRAPPER_NODES)
+            if max_nodes:
+                held[host].forget_rare(max_nodes)
             sizes[host] = held[host].size()
         if sum(sizes.values()) > _MAX_HELD_NODES:
             yield release([host for host in held if host != batch[-1][0]])
@@ -101,6 +190,11 @@ def _site(wrapper: str) -> Region:
     return Region(Node.from_json(wrapper))
 
 
+@lru_cache(maxsize=256)
+def _outline(wrapper: str) -> dict[str, dict]:
+    return Node.from_json(wrapper).outline()
+
+
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every crawled page."""
     return extract_articles(datasets.pages(spark, data_dir))

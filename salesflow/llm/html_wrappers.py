@@ -24,6 +24,9 @@ SLOT = 0
 # Without a class or id, these tags say nothing, so they are told apart by their first child.
 _ANONYMOUS = frozenset({"div", "section", "td", "tr"})
 
+# A subtree that is kept apart from its wrapper, after the keys that lead from the root to its parent.
+Branch = tuple[list[str], "Node"]
+
 
 @dataclass(slots=True)
 class Node:
@@ -31,6 +34,9 @@ class Node:
 
     Neighbours with the same ``loop`` form one repeated group, and a node ``repeats`` if it has itself
     come twice under one parent. A text has the ``digest`` of its only value, or ``SLOT``.
+
+    A root ``is_partial`` once nodes below it were forgotten. ``branch_totals`` stands in for the
+    children that are kept apart as branches.
     """
 
     key: str
@@ -41,6 +47,8 @@ class Node:
     optional: bool = False
     repeats: bool = False
     loop: str | None = None
+    is_partial: bool = False
+    branch_totals: list[float] | None = None
     children: list["Node"] = field(default_factory=list)
 
     def absorb(self, other: "Node") -> None:
@@ -50,6 +58,7 @@ class Node:
         self.link_chars += other.link_chars
         self.optional |= other.optional
         self.repeats |= other.repeats
+        self.is_partial |= other.is_partial
         if self.digest != other.digest:
             self.digest = SLOT
         if self.children or other.children:
@@ -63,6 +72,7 @@ class Node:
         least = 1
         while self.size() > max_nodes:
             least *= 2
+            self.is_partial = True
             self._keep_from(least)
 
     def _keep_from(self, least: int) -> None:
@@ -70,6 +80,18 @@ class Node:
         for child in self.children:
             child._keep_from(least)
 
+    def outline(self) -> dict[str, dict]:
+        """The keys below this node, nested as their nodes are."""
+        return {child.key: child.outline() for child in self.children}
+
+    def cut_back(self, outline: dict[str, dict]) -> list[Branch]:
+        """Remove the subtrees that ``outline`` lacks, and return them."""
+        branches = [([], child) for child in self.children if child.key not in outline]
+        self.children = [child for child in self.children if child.key in outline]
+        for child in self.children:
+            branches += [([child.key, *path], branch) for path, branch in child.cut_back(outline[child.key])]
+        return branches
+
     def expression(self) -> str:
         """The wrapper in the usual notation, with ``#slot`` and ``#fixed`` for texts that do and do not vary."""
         if self.key == TEXT:
@@ -85,7 +107,7 @@ class Node:
     @staticmethod
     def from_json(text: str) -> "Node":
         def build(values: list) -> Node:
-            return Node(*values[:-1], [build(child) for child in values[-1]])
+            return Node(*values[:-1], children=[build(child) for child in values[-1]])
 
         return build(json.loads(text))
 
