@@ -2,6 +2,8 @@
 
 Every passage of the corpus is compared with every passage of the benchmark by their cosine in a
 latent space. Where that is high, the words around the passage are checked against the whole item.
+A short leak can drown in its passage, so exact searches add every other place where a check could
+succeed: an item's runs of words, its answer, and enough of its rarest words close together.
 
 Case and punctuation are ignored. A null or empty text holds nothing. Each row is judged by its own
 text, whatever its id. Items of under five words are ignored, as chance alone would match them, and an
@@ -23,13 +25,15 @@ from salesflow.llm import datasets
 from salesflow.llm.batches import Columns, map_partitions
 from salesflow.llm.frames import row_key, without_keys
 from salesflow.llm.latent_space import PASSAGE_WORDS, LatentSpace, Passages, fit_latent_space, terms_of
-from salesflow.llm.words import bare_words
+from salesflow.llm.word_search import OverlapSearch, PhraseSearch
+from salesflow.llm.words import Hashes, bare_words
 
 _MIN_ITEM_WORDS = 5
 # Where a benchmark gives no answer, an item is taken to end with it.
 _IMPLIED_ANSWER_WORDS = 4
 _QUERIES_AT_ONCE = 512
-# The part of a benchmark that is broadcast at a time; with its vectors that makes about 60 MB.
+# The part of a benchmark that is broadcast at a time; with its vectors that makes about 60 MB,
+# to which the exact searches add up to 40 bytes a word.
 BENCHMARK_BLOCK_BYTES = 8 << 20
 
 
@@ -87,12 +91,14 @@ class _BenchmarkIndex:
         # estimate the cosine of the full vectors, so that one threshold suits every rank.
         vectors = space.embed(passages)[usable]
         self._queries = vectors / np.maximum(np.square(vectors).sum(axis=1, keepdims=True), 1e-12)
+        self._searches = self._exact_searches()
 
     def leaks(self, texts: pa.Array) -> Iterator[tuple[int, int | None, Evidence]]:
         """The number of a text, the id of an item that it holds, and the strongest evidence of that."""
         words = bare_words(texts)
-        for (text, item), starts in self._candidates(Passages(words)).items():
-            stretches = self._stretches(item, words.of(text), starts)
+        starts, clues = self._candidates(Passages(words)), self._clues(words)
+        for text, item in starts.keys() | clues.keys():
+            stretches = self._stretches(item, words.of(text), starts[text, item], clues[text, item])
             if not self._has_enough_words(item, stretches):
                 continue
             found = (self._examine(item, stretch) for stretch in stretches)
@@ -112,12 +118,41 @@ class _BenchmarkIndex:
                 starts[pair].add(start)
         return starts
 
-    def _stretches(self, item: int, text: np.ndarray, starts: set[int]) -> list[np.ndarray]:
-        """Overlapping stretches of twice the item's length, one of which would hold even a padded-out copy."""
+    def _exact_searches(self) -> tuple[PhraseSearch, OverlapSearch]:
+        """Searches that find a place in every stretch which convicts, whatever its cosine."""
+        words, run = self._words, self._limits.run_words
+        lengths, ends, owners = words.counts, words.offsets[1:], words.owners
+        usable = lengths >= _MIN_ITEM_WORDS
+        runs = np.flatnonzero(usable[owners] & (np.arange(len(owners)) + run <= ends[owners]))
+        answers = np.array([self._answer_length(item) for item in np.flatnonzero(usable)], np.int64)
+        widths = np.append(np.full(len(runs), run), np.minimum(answers, run))
+        phrases = PhraseSearch(words, np.append(runs, ends[usable] - answers), widths)
+        # The margin keeps a rounding error from asking for a word too many. Ignored items need more than they have.
+        in_order = np.maximum(np.ceil(self._limits.subsequence * lengths - 1e-6), 1).astype(np.int64)
+        needed = np.where(usable, in_order, lengths + 1)
+        return phrases, OverlapSearch(words, self._space.idf[terms_of(words.values)], needed, 2 * lengths)
+
+    def _clues(self, words: Hashes) -> dict[tuple[int, int], set[int]]:
+        """For each text and item, the places in the text that the exact searches find."""
+        clues = defaultdict(set)
+        for search in self._searches:
+            for places, items in search.find(words):
+                texts = np.searchsorted(words.offsets, places, "right") - 1
+                for text, item, place in np.column_stack([texts, items, places - words.offsets[texts]]).tolist():
+                    clues[text, item].add(place)
+        return clues
+
+    def _stretches(self, item: int, text: np.ndarray, starts: set[int], clues: set[int]) -> list[np.ndarray]:
+        """Overlapping stretches of twice the item's length, one of which would hold even a padded-out copy.
+
+        They are those around the ``starts``, and all that hold one of the ``clues``.
+        """
         length = len(self._words.of(item))
         step = length // 2
         slack = PASSAGE_WORDS // step + 1
         steps = {max(start // step + shift, 0) for start in starts for shift in range(-slack, slack + 1)}
+        for place in clues:
+            steps.update(range(max((place - 2 * length) // step + 1, 0), place // step + 1))
         return [text[number * step :][: 2 * length] for number in steps]
 
     def _has_enough_words(self, item: int, stretches: list[np.ndarray]) -> bool:
