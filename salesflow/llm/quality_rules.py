@@ -8,10 +8,12 @@ Words lie between ASCII white space. A null text counts as empty, and so has too
 row is judged on its own, whatever its id, and other columns never affect the verdict.
 """
 
+import math
 import time
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cached_property
+from itertools import compress
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -80,9 +82,10 @@ class Measures:
                 covered_until = start + _WINDOW_WORDS
         return covered
 
-    def n_listed(self, words: frozenset[bytes]) -> int:
-        """How many of the text's words are among ``words``, whatever their case and punctuation."""
-        return sum(map(words.__contains__, folded_words(self._text)))
+    def places_of(self, words: frozenset[bytes]) -> list[int]:
+        """Which of the text's words are among ``words``, whatever their case and punctuation."""
+        own = folded_words(self._text)
+        return list(compress(range(len(own)), map(words.__contains__, own)))
 
     @cached_property
     def _encoded(self) -> bytes:
@@ -127,13 +130,21 @@ RULES = (
 )
 
 
-def blocklist_rule(words: Iterable[str], min_hits: int = 2, min_share: float = 0.01) -> Rule:
+def blocklist_rule(words: Iterable[str], min_hits: int = 2, min_share: float = 0.01, passage_words: int = 300) -> Rule:
     """Reject a text in which the listed words occur ``min_hits`` times and make up ``min_share`` of all words.
 
-    A single mention, or a few in a long text, is thus no reason to lose a document.
+    The same goes for any ``passage_words`` consecutive words, so that a long text cannot hide an abusive
+    passage. A single mention, or a few that lie far apart, is no reason to lose a document.
     """
     listed = frozenset(folded_words(" ".join(words)))
-    return Rule("blocked_words", lambda text: text.n_listed(listed) >= max(min_hits, min_share * text.n_words))
+    passage_hits = max(min_hits, math.ceil(min_share * passage_words), 1)
+
+    def rejects(text: Measures) -> bool:
+        places = text.places_of(listed)
+        in_passage = any(last - first < passage_words for first, last in zip(places, places[passage_hits - 1 :]))
+        return in_passage or len(places) >= max(min_hits, min_share * text.n_words)
+
+    return Rule("blocked_words", rejects)
 
 
 def rules_for(docs: DataFrame, labels: DataFrame) -> tuple[Rule, ...]:

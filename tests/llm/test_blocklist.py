@@ -19,6 +19,17 @@ def test_the_rule_needs_several_hits_and_a_share_of_the_words():
         assert not rule.rejects(Measures(text))
 
 
+def test_an_abusive_passage_is_found_anywhere_in_a_long_text():
+    def rejects(*places: int) -> bool:
+        words = ("grolp" if place in places else word for place, word in enumerate(harmless))
+        return blocklist_rule(["grolp"]).rejects(Measures(" ".join(words)))
+
+    harmless = prose(0, 20_000)
+    assert all(rejects(first, first + 100, first + 299) for first in (0, 250, 12_345, 19_700))
+    assert not rejects(250, 350, 550)
+    assert not rejects(250, 251, 19_999)
+
+
 def test_only_words_that_mark_different_toxic_texts_are_listed(spark):
     near_copies = (" ".join([*prose(0, 200), f"edit{number}"]) for number in range(9))
     toxic = [*(f"the Grolp! number{number}" for number in range(6)), *["the ésnark"] * 9, *near_copies, None]
