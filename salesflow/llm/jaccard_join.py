@@ -12,6 +12,7 @@ columns are not read. Shingles are compared by 58-bit hashes, and whole sets by
 
 import math
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -48,12 +49,15 @@ class JaccardJoin:
 
         linkable = all_sets.where(F.col("doc_id").isNotNull() & (F.size("shared") > 0))
         whole = linkable.where(F.col("fingerprint").isNotNull()).select("doc_id", "fingerprint")
+        # An id with several texts may have links that its copies lack, so it is neither a copy nor an original.
+        mixed_ids = Lookup(repeated.distinct().groupBy("doc_id").count().where("count > 1").drop("count"))
+        whole = mixed_ids.join_to(whole, ["doc_id"], "anti")
         originals = stage(whole.groupBy("fingerprint").agg(F.min("doc_id").alias("original")))
         self._copies = Lookup(salted_join(whole, originals, ["fingerprint"]).where("doc_id != original"))
         self._sets = stage(self._copies.join_to(linkable, ["doc_id", "fingerprint"], "anti").drop("fingerprint"))
 
     def copies(self) -> DataFrame:
-        """Each ``doc_id`` whose set equals that of a smaller id, with the smallest of them as ``original``."""
+        """Each ``doc_id`` whose only set equals that of a smaller id, with the smallest of them as ``original``."""
         return self._copies.rows.select("doc_id", "original")
 
     def links(self) -> DataFrame:
@@ -69,7 +73,7 @@ class JaccardJoin:
         """
         copies = self.copies().distinct()
         weights = stage(copies.groupBy("original").agg(F.count("*").alias("n_copies")))
-        links = self.links().select("doc_id", "other_id").distinct()
+        links = self._linked_ids
         ends = stage(links.union(links.select("other_id", "doc_id")).toDF("doc_id", "original"))
         weighted = salted_join(ends, weights, ["original"], "left").select("doc_id", F.zeroifnull("n_copies") + 1)
         totals = stage(weights.union(weighted).groupBy("original").agg(F.sum("n_copies").alias("n_links")))
@@ -109,6 +113,18 @@ class JaccardJoin:
                 break
             open_pairs = n_pairs
 
+        return self._labelled(components)
+
+    def groups_with_link_counts(self) -> DataFrame:
+        """The rows of ``groups`` with each document's ``n_links``, both from one verification of all pairs."""
+        grouped = self._labelled(connected_components(self._linked_ids.union(self.copies())))
+        return grouped.join(stage(self.link_counts()), "doc_id", "left").withColumn("n_links", F.zeroifnull("n_links"))
+
+    @cached_property
+    def _linked_ids(self) -> DataFrame:
+        return stage(self.links().select("doc_id", "other_id").distinct())
+
+    def _labelled(self, components: DataFrame) -> DataFrame:
         grouped = self._sizes.join(components.toDF("doc_id", "component_id"), "doc_id", "left")
         return grouped.withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
@@ -243,5 +259,5 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) ->
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's number of distinct 5-word shingles and its group at a similarity of 0.75."""
-    return JaccardJoin(datasets.documents(spark, data_dir)).groups()
+    """Each document's number of distinct 5-word shingles, and its group and number of links at a similarity of 0.75."""
+    return JaccardJoin(datasets.documents(spark, data_dir)).groups_with_link_counts()

@@ -70,8 +70,17 @@ def test_links_and_groups_equal_brute_force(spark, at_scale, seed, width, percen
 
 
 def test_the_sample_corpus_equals_brute_force(spark, small_dir):
-    _, groups = brute_force(dict(sql_rows(small_dir, "SELECT doc_id, text FROM documents")))
-    assert_rows(near_duplicate_groups(spark, small_dir), groups)
+    links, groups = brute_force(dict(sql_rows(small_dir, "SELECT doc_id, text FROM documents")))
+    n_links = Counter(chain.from_iterable(links))
+    assert_rows(near_duplicate_groups(spark, small_dir), [(*row, n_links[row[0]]) for row in groups])
+
+
+def test_copies_do_not_inherit_the_links_of_another_text_with_their_originals_id(spark):
+    one, other = (" ".join(prose(seed, 104)) for seed in range(2))
+    rows = [(1, one), (1, other), (2, one), (2, one), (3, other), (4, f"{one} more"), (5, one), (6, None), (None, one)]
+    groups = JaccardJoin(frame(spark, rows, DOCUMENT).coalesce(2)).groups_with_link_counts()
+    expected = [(1, 1, 4), (1, 1, 4), (2, 1, 3), (2, 1, 3), (3, 1, 1), (4, 1, 3), (5, 1, 3)]
+    assert_rows(groups.drop("n_shingles"), [*expected, (6, 6, 0), (None, None, 0)])
 
 
 @pytest.fixture
