@@ -16,20 +16,24 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesflow.llm import datasets
 from salesflow.llm.batches import Columns, map_partitions
 from salesflow.llm.components import connected_components
 from salesflow.llm.frames import stage, texts_of
-from salesflow.llm.shingle_order import BLOCK_BYTES, rare_first_sets, set_sizes
+from salesflow.llm.set_overlap import LINK_TALLY, Bundle, arrays, similarity, suffix_bound, tally_links
+from salesflow.llm.shingle_order import BLOCK_BYTES, first_as_common, rare_first_sets, set_sizes
 from salesflow.operators.skew import Lookup, salted_join
 
-# The suffix filter cuts both suffixes into this many parts, which is a search three levels deep.
-_SUFFIX_PARTS = 8
+__all__ = ["JaccardJoin", "drop_near_duplicates", "near_duplicate_groups", "similarity", "suffix_bound"]
+
 # Once a posting has no more partners than this on average, joining them all is cheaper than another pass.
 _FEW_PARTNERS = 8
+# A bundle holds about this many sets and this many shingles at most; a larger group makes several bundles.
+_BUNDLE_SETS = 256
+_BUNDLE_SHINGLES = 1 << 16
 
 
 class JaccardJoin:
@@ -50,8 +54,8 @@ class JaccardJoin:
         linkable = all_sets.where(F.col("doc_id").isNotNull() & (F.size("shared") > 0))
         whole = linkable.where(F.col("fingerprint").isNotNull()).select("doc_id", "fingerprint")
         # An id with several texts may have links that its copies lack, so it is neither a copy nor an original.
-        mixed_ids = Lookup(repeated.distinct().groupBy("doc_id").count().where("count > 1").drop("count"))
-        whole = mixed_ids.join_to(whole, ["doc_id"], "anti")
+        self._mixed_ids = Lookup(repeated.distinct().groupBy("doc_id").count().where("count > 1").drop("count"))
+        whole = self._mixed_ids.join_to(whole, ["doc_id"], "anti")
         originals = stage(whole.groupBy("fingerprint").agg(F.min("doc_id").alias("original")))
         self._copies = Lookup(salted_join(whole, originals, ["fingerprint"]).where("doc_id != original"))
         self._sets = stage(self._copies.join_to(linkable, ["doc_id", "fingerprint"], "anti").drop("fingerprint"))
@@ -69,16 +73,14 @@ class JaccardJoin:
     def link_counts(self) -> DataFrame:
         """Each ``doc_id`` that links with any other document, and with how many: ``n_links``.
 
-        Copies are counted by weight, not paired. Unlike ``groups``, this verifies every pair of near copies.
+        Copies are counted by weight, and near copies a bundle at a time, so neither become rows of pairs.
+        Unlike ``groups``, this still works out the overlap of every two near copies.
         """
-        copies = self.copies().distinct()
-        weights = stage(copies.groupBy("original").agg(F.count("*").alias("n_copies")))
-        links = self._linked_ids
-        ends = stage(links.union(links.select("other_id", "doc_id")).toDF("doc_id", "original"))
-        weighted = salted_join(ends, weights, ["original"], "left").select("doc_id", F.zeroifnull("n_copies") + 1)
-        totals = stage(weights.union(weighted).groupBy("original").agg(F.sum("n_copies").alias("n_links")))
-        inherited = salted_join(copies, totals, ["original"]).select("doc_id", "n_links")
-        return inherited.union(totals).groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))
+        tallies = self._link_tallies
+        counted = tallies.where("NOT is_pair").union(tallies.where("is_pair").distinct()).select("doc_id", "n_links")
+        with_copies = self.copies().select("original", F.lit(1).alias("n_links")).union(counted)
+        totals = stage(with_copies.groupBy("original").agg(F.sum("n_links").alias("n_links")))
+        return salted_join(self.copies(), totals, ["original"]).select("doc_id", "n_links").union(totals)
 
     def groups(self) -> DataFrame:
         """One row per input row: ``doc_id``, ``n_shingles``, and as ``component_id`` the smallest id it reaches.
@@ -117,33 +119,88 @@ class JaccardJoin:
 
     def groups_with_link_counts(self) -> DataFrame:
         """The rows of ``groups`` with each document's ``n_links``, both from one verification of all pairs."""
-        grouped = self._labelled(connected_components(self._linked_ids.union(self.copies())))
+        links = self._link_tallies.select("doc_id", "reached").union(self.copies())
+        grouped = self._labelled(connected_components(links))
         return grouped.join(stage(self.link_counts()), "doc_id", "left").withColumn("n_links", F.zeroifnull("n_links"))
 
     @cached_property
-    def _linked_ids(self) -> DataFrame:
-        return stage(self.links().select("doc_id", "other_id").distinct())
+    def _link_tallies(self) -> DataFrame:
+        """The rows of ``tally_links`` for each bundle, and for every two that the filters let meet."""
+        percent = self._percent
+
+        def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            for batch in batches:
+                found = []
+                for sets, other_sets in zip(batch["sets"], batch["other_sets"], strict=True):
+                    one = Bundle.of(sets.values)
+                    found += tally_links(one, Bundle.of(other_sets.values) if other_sets.is_valid else one, percent)
+                if found:
+                    yield dict(zip(("doc_id", "reached", "n_links", "is_pair"), map(np.concatenate, zip(*found))))
+
+        bundles = self._bundles()
+        half = salted_join(self._bundle_pairs(bundles), bundles, ["bundle"])
+        both = half.join(bundles.toDF("other_bundle", "other_sets"), "other_bundle").select("sets", "other_sets")
+        alone = bundles.where(F.size("sets") > 1).select("sets")
+        return stage(map_partitions(both.unionByName(alone, allowMissingColumns=True), tally, LINK_TALLY))
+
+    def _bundles(self) -> DataFrame:
+        """Every set in one ``bundle`` of ``sets``. No result depends on which.
+
+        The sets of a bundle share a prefix shingle, their anchor, so the prefix join would pair them all.
+        It is taken from the common end of the prefix, where near copies agree whatever their own edits.
+        """
+        copied = self.copies().groupBy(F.col("original").alias("doc_id")).agg(F.count("*").alias("n_copies"))
+        mixed = self._mixed_ids.rows.withColumn("is_mixed", F.lit(True))
+        marks = Lookup(copied.unionByName(mixed, allowMissingColumns=True))
+
+        prefix, last = F.slice("shared", 1, self._prefix_length()), F.element_at("shared", self._prefix_length())
+        anchored = self._sets.withColumn("anchor", first_as_common(prefix, last))
+        parts = F.ceil(F.greatest(F.count("*") / _BUNDLE_SETS, F.sum(F.size("shared")) / _BUNDLE_SHINGLES))
+        crowded = Lookup(anchored.groupBy("anchor").agg(parts.alias("parts")).where("parts > 1"))
+
+        members = crowded.join_to(marks.join_to(anchored, ["doc_id"], "left"), ["anchor"], "left")
+        bundle = F.xxhash64("anchor", F.pmod(F.xxhash64("doc_id"), F.coalesce("parts", F.lit(1))))
+        weight, is_mixed = F.zeroifnull("n_copies") + 1, F.isnotnull("is_mixed")
+        member = F.struct("doc_id", "size", "shared", weight.alias("weight"), is_mixed.alias("is_mixed"))
+        return stage(members.groupBy(bundle.alias("bundle")).agg(F.collect_list(member).alias("sets")))
+
+    def _bundle_pairs(self, bundles: DataFrame) -> DataFrame:
+        """The bundles that share a prefix shingle at which some of their sets may pass the filters.
+
+        The one with fewer sets comes first, as it is the one that travels with the pair.
+        """
+        sets = bundles.select("bundle", F.size("sets").alias("n_sets"), F.inline("sets"))
+        bounds = F.min("size").alias("least"), F.max("size").alias("most"), F.max("reach").alias("reach")
+        postings = stage(self._prefix_shingles(sets).groupBy("shingle", "bundle", "n_sets").agg(*bounds))
+        others = postings.select("shingle", F.struct("bundle", "n_sets", "least", "most", "reach").alias("other"))
+        matches = salted_join(postings, others, ["shingle"]).where("(n_sets, bundle) < (other.n_sets, other.bundle)")
+        by_length = 100 * F.least("most", "other.most") >= self._percent * F.greatest("least", "other.least")
+        by_position = (F.col("other.least") <= F.col("reach")) & (F.col("least") <= F.col("other.reach"))
+        passed = matches.where(by_length & by_position)
+        return stage(passed.select("bundle", F.col("other.bundle").alias("other_bundle")).distinct())
 
     def _labelled(self, components: DataFrame) -> DataFrame:
         grouped = self._sizes.join(components.toDF("doc_id", "component_id"), "doc_id", "left")
         return grouped.withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
     def _postings(self) -> DataFrame:
-        """One row per shingle of each prefix, with the ``size`` of the set and the ``reach`` from there.
+        """The prefix shingles of all sets, with each document as a ``component`` of its own."""
+        return self._prefix_shingles(self._sets).withColumn("component", F.col("doc_id"))
+
+    def _prefix_length(self) -> Column:
+        return F.expr(f"int(size(shared) - ({self._percent} * size + 99) div 100 + 1)")
+
+    def _prefix_shingles(self, sets: DataFrame) -> DataFrame:
+        """One row per ``shingle`` of each prefix, with the set's other columns and the ``reach`` from there.
 
         A match at this shingle leaves only the shingles from it on for the overlap. The reach is the
         size of the largest partner for which those are enough.
         """
-        percent = self._percent
-        prefix = F.expr(f"slice(shared, 1, int(size(shared) - ({percent} * size + 99) div 100 + 1))")
-        exploded = self._sets.select("doc_id", "size", F.size("shared").alias("n"), F.posexplode(prefix))
-        return exploded.select(
-            F.col("col").alias("shingle"),
-            "doc_id",
-            "size",
-            F.expr(f"{100 + percent} * bigint(n - pos) div {percent} - size").alias("reach"),
-            F.col("doc_id").alias("component"),
-        )
+        percent, kept = self._percent, sets.drop("shared").columns
+        prefix = F.slice("shared", 1, self._prefix_length())
+        exploded = sets.select(*kept, F.size("shared").alias("n"), F.posexplode(prefix))
+        reach = F.expr(f"{100 + percent} * bigint(n - pos) div {percent} - size")
+        return exploded.select(F.col("col").alias("shingle"), *kept, reach.alias("reach"))
 
     def _filtered(self, matches: DataFrame) -> DataFrame:
         """The distinct pairs among postings and their ``other`` that pass the length and positional filters."""
@@ -160,7 +217,7 @@ class JaccardJoin:
 
         def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for batch in batches:
-                sets = (_arrays(batch[name]) for name in ("shared", "other_shared"))
+                sets = (arrays(batch[name]) for name in ("shared", "other_shared"))
                 sizes = (batch["size"].to_numpy() + batch["other_size"].to_numpy()).tolist()
                 found = [similarity(*pair, percent) for pair in zip(*sets, sizes, strict=True)]
                 yield {"doc_id": batch["doc_id"], "other_id": batch["other_id"], "similarity": found}
@@ -173,29 +230,6 @@ class JaccardJoin:
         return stage(map_partitions(both, verify, "doc_id long, other_id long, similarity double"))
 
 
-def similarity(one: np.ndarray, other: np.ndarray, both_sizes: int, percent: int) -> float | None:
-    """The Jaccard similarity of two sets from their ascending shared shingles, or None below ``percent``."""
-    needed = -(-percent * both_sizes // (100 + percent))
-    if suffix_bound(one, other) < needed:
-        return None
-    overlap = len(np.intersect1d(one, other, assume_unique=True))
-    return overlap / (both_sizes - overlap) if overlap >= needed else None
-
-
-def suffix_bound(one: np.ndarray, other: np.ndarray) -> int:
-    """An upper bound on the overlap of two ascending arrays, from a few binary searches.
-
-    Both are cut at the same shingles, and each part can match no more than its shorter side holds.
-    """
-    cuts = np.arange(_SUFFIX_PARTS + 1) * len(one) // _SUFFIX_PARTS
-    other_cuts = np.append(np.searchsorted(other, one[cuts[:-1]]), len(other))
-    return int(np.minimum(np.diff(cuts), np.diff(other_cuts)).sum())
-
-
-def _arrays(lists: pa.ListArray) -> list[np.ndarray]:
-    return np.split(lists.flatten().to_numpy(), np.cumsum(lists.value_lengths().to_numpy())[:-1])
-
-
 def _with_id_key(rows: DataFrame) -> DataFrame:
     """Add ``id_key``, a join key that is equal for equal ids, null ones too."""
     return rows.withColumn("id_key", F.xxhash64("doc_id"))

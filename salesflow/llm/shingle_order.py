@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -70,6 +70,12 @@ def set_sizes(docs: DataFrame, width: int) -> DataFrame:
     return map_partitions(texts_of(docs), measure, "doc_id long, size long")
 
 
+def first_as_common(shingles: Column, shingle: Column) -> Column:
+    """The first of the ordered ``shingles`` that is about as common in the corpus as ``shingle``."""
+    commonness = F.shiftright(shingle, _HASH_BITS)
+    return F.array_min(F.filter(shingles, lambda other: F.shiftright(other, _HASH_BITS) == commonness))
+
+
 def _dealt(rows: DataFrame, number: str, n_groups: int) -> GroupedData:
     """The rows grouped by their ``number``, with the groups dealt evenly among the tasks."""
     return rows.repartitionById(min(n_groups, MAX_TASKS), number).groupBy(number)

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from salesflow.llm import shingle_order
+from salesflow.llm import jaccard_join, shingle_order
 from salesflow.llm.components import connected_components
 from salesflow.llm.jaccard_join import JaccardJoin, drop_near_duplicates, near_duplicate_groups, suffix_bound
 from tests.comparing import assert_rows
@@ -123,6 +123,33 @@ def test_a_large_group_takes_one_comparison_per_member_and_the_threshold_itself_
     assert len(set(compared)) == len(compared) < 10 * len(variants)
 
 
+def test_near_copies_are_counted_without_a_row_for_each_pair(spark, monkeypatch):
+    draw, base = random.Random(0), prose(0, 150)
+    edited = [set(draw.sample(range(150), draw.randint(1, 4))) for _ in range(400)]
+    texts = [" ".join("edit" if at in places else word for at, word in enumerate(base)) for places in edited]
+    links, groups = brute_force(dict(enumerate(texts)))
+    n_links, staged, stage = Counter(chain.from_iterable(links)), [], jaccard_join.stage
+
+    def recording(rows):
+        staged.append(stage(rows))
+        return staged[-1]
+
+    monkeypatch.setattr(jaccard_join, "stage", recording)
+    found = JaccardJoin(documents(spark, texts)).groups_with_link_counts()
+    assert_rows(found, [(*row, n_links[row[0]]) for row in groups])
+    assert max(rows.count() for rows in staged) < len(links) / 4
+
+
+def test_link_counts_do_not_depend_on_the_size_of_bundles(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_BUNDLE_SETS", 4)
+    long_text = " ".join(prose(9, 9000))
+    texts = [*drifting_texts(3), *(f"{long_text} ending{number}" for number in range(8))]
+    links, groups = brute_force(dict(enumerate(texts)), 3, 40)
+    n_links = Counter(chain.from_iterable(links))
+    found = JaccardJoin(documents(spark, texts), 3, 40).groups_with_link_counts()
+    assert_rows(found, [(*row, n_links[row[0]]) for row in groups])
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     long_text = " ".join(prose(3, 150_000))
     kept = [(-(2**63), long_text), (2, "same words"), (3, "a rival"), (4, None), (5, None), (None, "same words")]
