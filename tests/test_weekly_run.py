@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from salesflow.errors import BatchRefused
 from salesflow.plans.corrections import apply_corrections
 from salesflow.plans.database import with_database_tables
-from salesflow.plans.restart_drill import DrillStop, stopping_at
+from salesflow.plans.restart_drill import DrillStop, run_with_stops, stopping_at
 from salesflow.plans.run_log import RunEntry
 from salesflow.plans.strict import StrictOutcome, run_backlog_strictly
 from salesflow.plans.warehouse import Warehouse
@@ -82,6 +82,43 @@ def test_a_run_that_stops_in_each_write_ends_like_an_unbroken_one(spark, warehou
     assert warehouse.quarantine.count() == 1
 
 
+def test_restarts_clean_an_odd_batch_only_once(spark, warehouse):
+    # The faulty rows are made up for the test.
+    invalid = [Sale(None), Sale(None), Sale(7, region=None), Sale(8, sale_amount=NAN)]
+    run_with_stops(frame(spark, FIRST_BATCH + invalid), warehouse.root, RUN_1)
+    assert warehouse.clean.position().version == 1
+    assert_rows(warehouse.clean.read().select("sale_id"), [(1,), (2,), (3,), (4,)])
+    assert_rows(warehouse.fact.read(), STORED_BY_FIRST_RUN)
+    assert_rows(warehouse.serving.read(), FIRST_SNAPSHOT)
+    assert_rows(warehouse.quarantine.read().select(SALE.names), [INVALID, *invalid])
+
+
+def test_a_restart_does_not_insert_what_another_job_stored_meanwhile(spark, warehouse):
+    batch = frame(spark, [Sale(1), Sale(2)])
+    with pytest.raises(DrillStop):
+        run_batch(batch, stopping_at(warehouse, "fact"), RUN_1)
+    warehouse.fact.append(frame(spark, [Sale(2, region="East")]))
+    assert run_batch(batch, warehouse, RUN_1).inserted_rows == 1
+    assert_rows(warehouse.fact.read(), [Sale(1), Sale(2, region="East")])
+
+
+def test_a_restart_loads_again_what_another_job_took_out_meanwhile(spark, warehouse):
+    batch = frame(spark, [Sale(1), Sale(2)])
+    with pytest.raises(DrillStop):
+        run_batch(batch, stopping_at(warehouse, "history"), RUN_1)
+    warehouse.fact.replace(frame(spark, [Sale(1)]))
+    assert run_batch(batch, warehouse, RUN_1).inserted_rows == 1
+    assert_rows(warehouse.fact.read(), [Sale(1), Sale(2)])
+
+
+def test_a_restart_does_not_load_the_clean_dataset_of_another_run(spark, warehouse):
+    for sale, run_time in ((Sale(1), RUN_1), (Sale(2), RUN_2)):
+        with pytest.raises(DrillStop):
+            run_batch(frame(spark, [sale]), stopping_at(warehouse, "fact"), run_time)
+    run_batch(frame(spark, [Sale(1)]), warehouse, RUN_1)
+    assert_rows(warehouse.fact.read(), [Sale(1)])
+
+
 def test_an_empty_delivery_still_gets_its_snapshot(spark, warehouse, tmp_path):
     warehouse.fact.append(frame(spark, [Sale(1), Sale(2, region=None)]))
     report = run_weekly(spark, write_rows(tmp_path / "nothing.parquet", [], SALE), warehouse.root, RUN_1)
