@@ -192,6 +192,9 @@ class ParquetTable(Readable):
         self.create()
         staged = self._staging_path()
         written = self._stage(rows, f"{staged}/{_append_name(1, label)}")
+        # The files of a partitioned table were counted when they were staged.
+        if expected_rows is not None and not self.partition_by:
+            written = parquet_scan(self.spark, staged, self.schema).count()
         if expected_rows not in (None, written):
             raise IncompleteWrite(f"the rewrite of {self.path} has {written} rows, not {expected_rows}")
         replaced = self._version()
@@ -225,7 +228,9 @@ class ParquetTable(Readable):
         return Files(self.spark, self.path)
 
     def _stage(self, rows: DataFrame, folder: str) -> int:
-        return write_parquet(conform_schema(rows, self.schema), folder, self.partition_by)
+        # Counting on the way would hide from Spark that a snapshot goes to one partition, and make it sort the rows.
+        read_back = bool(self.partition_by)
+        return write_parquet(conform_schema(rows, self.schema), folder, self.partition_by, read_back)
 
     def _remove_if_own(self, version: str) -> None:
         folders = {version, *(f"{version}/{name}" for name in self._files.names_in(version))}

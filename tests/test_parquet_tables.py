@@ -12,7 +12,7 @@ from salesflow.errors import IncompleteWrite, MissingColumns, SalesflowError
 from salesflow.schemas import SALE, SUMMARY, with_fields
 from salesflow.sources import parquet, tables
 from salesflow.sources.generator import REGIONS, generate_sales
-from salesflow.sources.parquet import parquet_scan, read_deliveries, scratch_folder
+from salesflow.sources.parquet import parquet_scan, read_deliveries, scratch_folder, write_parquet
 from salesflow.sources.tables import ParquetTable, ensure_table, parquet_overwrite
 from tests.comparing import assert_rows
 from tests.samples import RUN_1, Sale, Summary, frame, write_rows
@@ -71,6 +71,32 @@ def test_a_replacement_of_the_wrong_size_is_not_taken(spark, table):
     assert [Path(folder).parent.name for folder in table.obsolete_folders()] == ["_staging"]
 
 
+def test_a_replacement_is_measured_by_its_files_and_not_by_its_writers(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "write_parquet", lambda rows, *target: write_parquet(rows.limit(1), *target) + 1)
+    with pytest.raises(IncompleteWrite):
+        table.replace(frame(spark, [Sale(2), Sale(3)]), expected_rows=2)
+    assert_rows(table.read(), [Sale(1)])
+
+
+def test_a_write_counts_its_rows_without_a_further_job(spark, tmp_path):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", str(tmp_path))
+    try:
+        assert write_parquet(frame(spark, [Sale(1), Sale(2)]), str(tmp_path / "rows")) == 2
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup(str(tmp_path))) == 1
+
+
+@pytest.mark.parametrize("partition_by", [(), ("region",)], ids=str)
+@pytest.mark.parametrize("sales", [[], [Sale(1), Sale(1), Sale(*[None] * 7), Sale(2, region="")]], ids=len)
+def test_a_write_reports_as_many_rows_as_its_files_hold(spark, tmp_path, sales, partition_by):
+    rows = parquet_scan(spark, write_rows(tmp_path / "given.parquet", sales, SALE), SALE)
+    for number, shaped in enumerate([frame(spark, sales), rows.orderBy("sale_id"), rows.hint("rebalance")]):
+        path = str(tmp_path / str(number))
+        assert write_parquet(shaped, path, partition_by) == parquet_scan(spark, path, SALE).count() == len(sales)
+
+
 def test_rows_since_a_position(spark, table):
     start = table.position()
     assert_rows(table.read_since(start), [])
