@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from salesflow import sql_fragments as sql
-from salesflow.plans.cleaning import quarantine_invalid
+from salesflow.plans.cleaning import quarantine_invalid, screen_batch
 from salesflow.plans.loading import load_deliveries
 from salesflow.plans.warehouse import Warehouse, working_warehouse
 from salesflow.schemas import DELIVERED_SALE
@@ -19,8 +19,9 @@ def incremental_ingest(spark: SparkSession, inbox: str, warehouse: Warehouse, ch
     """
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        quarantine_invalid(batch, warehouse.quarantine, batch_label(batch, batch_id))
-        load_deliveries(batch, warehouse.fact)
+        screened = screen_batch(batch)
+        quarantine_invalid(screened, warehouse.quarantine, batch_label(batch, batch_id))
+        load_deliveries(batch, warehouse.fact, screened)
 
     warehouse.fact.create()
     drain(read_inbox(spark, inbox, DELIVERED_SALE).writeStream.foreachBatch(load), checkpoint)

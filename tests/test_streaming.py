@@ -5,6 +5,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql.streaming import DataStreamWriter
 
 from salesflow.schemas import DELIVERED_SALE, SALE, SUMMARY
 from salesflow.streaming.ingest import incremental_ingest
@@ -49,6 +50,30 @@ def test_ingest_survives_a_rerun_micro_batch_and_a_resent_delivery(spark, wareho
     assert_rows(warehouse.quarantine.read(), [(*FIRST_DELIVERY[2], "null_region")])
 
 
+@pytest.mark.parametrize(("hot_key_rows", "passes"), [(100_000, 2), (500, 3)], ids=["ordinary ids", "hot id"])
+def test_one_pass_finds_invalid_rows_and_hot_ids(
+    spark, warehouse, inbox, checkpoint, monkeypatch, set_conf, hot_key_rows, passes
+):
+    queries, start = [], DataStreamWriter.start
+
+    def start_and_keep(writer):
+        queries.append(start(writer))
+        return queries[-1]
+
+    monkeypatch.setattr(DataStreamWriter, "start", start_and_keep)
+    set_conf("spark.salesflow.hotKeyRows", hot_key_rows)
+    # The faulty rows are made up for the test.
+    invalid = [Sale(None), Sale(None), Sale(1, region=None), Sale(2, region="x" * 21), Sale(3, sale_amount=NAN)]
+    valid = [Sale(1), Sale(1), Sale(4, region=""), *(Sale(0, customer_id=n) for n in range(2_000))]
+    write_rows(inbox / "first.parquet", [sale.delivered() for sale in invalid + valid], DELIVERED_SALE)
+    incremental_ingest(spark, str(inbox), warehouse, checkpoint)
+
+    # The load reads the rows of a hot id apart from the others.
+    assert sum(batch.numInputRows for batch in queries[0].recentProgress) == passes * len(invalid + valid)
+    assert_rows(warehouse.fact.read(), [Sale(0, customer_id=0), Sale(1), Sale(4, region="")])
+    assert_rows(warehouse.quarantine.read().select(SALE.names), invalid)
+
+
 def test_a_file_written_long_ago_still_counts_when_it_arrives(spark, warehouse, inbox, checkpoint):
     write_rows(inbox / "recent.parquet", [Sale(1).delivered()], DELIVERED_SALE)
     incremental_ingest(spark, str(inbox), warehouse, checkpoint)
