@@ -82,6 +82,27 @@ def test_a_run_that_stops_in_each_write_ends_like_an_unbroken_one(spark, warehou
     assert warehouse.quarantine.count() == 1
 
 
+def test_a_run_reads_its_batch_twice(spark, warehouse):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            rows_read.add(part.num_rows)
+            yield part
+
+    batch = frame(spark, FIRST_BATCH).mapInArrow(counted, SALE)
+    assert run_batch(batch, warehouse, RUN_1) == RunReport(RUN_1, 1, 4, 3, 3, 0)
+    assert rows_read.value == 2 * len(FIRST_BATCH)
+
+
+# The faulty rows are made up for the test.
+@pytest.mark.parametrize("invalid", [[], [Sale(None), Sale(*[None] * 7), Sale(1, sale_amount=NAN)] * 2], ids=len)
+def test_a_batch_without_valid_rows_is_recognised_when_it_is_replayed(spark, warehouse, invalid):
+    assert run_batch(frame(spark, invalid), warehouse, RUN_1) == RunReport(RUN_1, len(invalid), 0, 0, 0, 0)
+    assert run_batch(frame(spark, invalid[::-1]), warehouse, RUN_1) == RunReport(RUN_1, 0, 0, 0, 0, 0)
+    assert_rows(warehouse.quarantine.read().select(SALE.names), invalid)
+
+
 def test_restarts_clean_an_odd_batch_only_once(spark, warehouse):
     # The faulty rows are made up for the test.
     invalid = [Sale(None), Sale(None), Sale(7, region=None), Sale(8, sale_amount=NAN)]
