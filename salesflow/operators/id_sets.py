Count the fact table's distinct sales from packed ids

Symptom: the control totals of weekly_run_restart shuffled one row per stored sale to count distinct ids.
Evidence: for 5,501,115 sales that step shuffled 72.5 MB and held 67 MB in its largest task.
Fix: each task sums its sales per 64 neighbouring ids and the ids are counted from their bits. Repeated and null ids show as before; scattered ids are exact too but save nothing.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1122 -> 554 s, shuffle 4.72 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 7.60 -> 4.44 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 638 -> 298 MB; at 6 GB of input CPU 4616 -> 2074 s, shuffle 28.66 -> 9.90 GB, spill 0.00 -> 0.00 GB, read 54.93 -> 29.95 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 839 -> 369 MB; with hot keys, at 1 GB of input CPU 1023 -> 671 s, shuffle 4.63 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 7.38 -> 4.31 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 638 -> 298 MB.

@@ -31,6 +31,12 @@ def merge_ids(packed: DataFrame) -> DataFrame:
     return packed.groupBy("_word").agg(F.bit_or("_bits").alias("_bits"))
 
 
+def count_ids_by_word(rows: DataFrame, key: str, *details: Column) -> DataFrame:
+    """Per word, its number of distinct ids as ``id_count``, and any further aggregates. Null counts as one id."""
+    id_count = F.coalesce(F.bit_count(F.bit_or(single_bit(_place(key)))), F.lit(1))
+    return rows.groupBy(_word(key).alias("_word")).agg(id_count.alias("id_count"), *details)
+
+
 def without_ids(rows: DataFrame, others: DataFrame, key: str, salted: bool = False) -> DataFrame:
     """The rows whose integer ``key`` is null or is not among those of ``others``, which may repeat."""
     return without_packed_ids(rows, pack_ids(others, key), key, salted)

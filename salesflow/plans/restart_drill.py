@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from salesflow import sql_fragments as sql
 from salesflow.errors import SalesflowError
-from salesflow.functions.money import money_sum
+from salesflow.functions.money import from_cents, money_sum
+from salesflow.operators.id_sets import count_ids_by_word
+from salesflow.operators.totals import totals_of_sales
 from salesflow.plans.warehouse import Warehouse, working_warehouse
 from salesflow.plans.weekly import RunReport, run_batch
-from salesflow.schemas import GROUP_KEY, SALE_KEY
+from salesflow.schemas import GROUP_KEY
 from salesflow.sources import datasets
 from salesflow.sources.tables import ParquetTable
 
@@ -52,22 +54,25 @@ def run_with_stops(batch: DataFrame, root: str, run_time: datetime) -> RunReport
 def control_totals(warehouse: Warehouse) -> DataFrame:
     """Per table: its rows, its distinct sales or groups, and its summed quantity and amount."""
 
-    def totals(name: str, keys: tuple[str, ...], quantity: str, amount: str) -> DataFrame:
+    def summary_totals(name: str) -> DataFrame:
         rows = warehouse.main_tables()[name].read()
         return rows.agg(
             F.lit(name).alias("table_name"),
             F.count("*").alias("row_count"),
-            F.count_distinct(F.struct(*keys)).alias("key_count"),
-            F.sum(quantity).alias("total_quantity"),
-            money_sum(amount).alias("total_amount"),
+            F.count_distinct(F.struct(*GROUP_KEY)).alias("key_count"),
+            F.sum("total_quantity").alias("total_quantity"),
+            money_sum("total_amount").alias("total_amount"),
         )
 
-    tables = [
-        totals("fact", SALE_KEY, "quantity", "sale_amount"),
-        totals("history", GROUP_KEY, "total_quantity", "total_amount"),
-        totals("serving", GROUP_KEY, "total_quantity", "total_amount"),
-    ]
-    return reduce(DataFrame.unionByName, tables)
+    # A plain distinct count would shuffle a row for every sale.
+    fact_totals = count_ids_by_word(warehouse.fact.read(), "sale_id", *totals_of_sales()).agg(
+        F.lit("fact").alias("table_name"),
+        F.zeroifnull(F.sum("sale_count")).alias("row_count"),
+        F.zeroifnull(F.sum("id_count")).alias("key_count"),
+        F.sum("total_quantity").alias("total_quantity"),
+        from_cents(F.sum("total_cents")).alias("total_amount"),
+    )
+    return reduce(DataFrame.unionByName, [fact_totals, summary_totals("history"), summary_totals("serving")])
 
 
 def weekly_run_restart(

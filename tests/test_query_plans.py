@@ -13,6 +13,7 @@ from salesflow.operators.stamps import snapshot_at, snapshots_among
 from salesflow.plans.cleaning import dedup_sales_ordered
 from salesflow.plans.corrections import merge_latest
 from salesflow.plans.loading import offered_sales
+from salesflow.plans.restart_drill import control_totals
 from salesflow.plans.text_import import conform_text_sales
 from salesflow.reports.history import current_summary
 from salesflow.reports.revenue import product_revenue_share, stored_sales_summary, top_products_by_region
@@ -20,6 +21,7 @@ from salesflow.reports.sale_keys import delivered_key_violations, sale_id_gaps
 from salesflow.schemas import DELIVERED_SALE, SALE_KEY, SUMMARY
 from salesflow.sources import datasets
 from salesflow.streaming.serving import unserved_rows
+from tests.comparing import assert_rows
 from tests.samples import RUN_2, Sale, Summary, frame
 
 
@@ -97,6 +99,18 @@ def test_a_load_shuffles_ordinary_ids_once_and_cuts_a_hot_id_down_first(spark, w
     assert re.search(r"Exchange hashpartitioning\(sale_id.*\n.*WindowGroupLimit .*Partial", plan)
 
 
+def test_control_totals_shuffle_packed_ids_and_still_show_repeated_and_null_ones(spark, warehouse, plan_of):
+    empty = [(name, 0, 0, None, None) for name in warehouse.create_tables().main_tables()]
+    assert_rows(control_totals(warehouse), empty)
+
+    # The unsound keys are made up for the test.
+    ids = [*range(-64, 70), 63, -1, None, None, 2**63 - 1, -(2**63)]
+    warehouse.fact.append(frame(spark, [*map(Sale, ids), Sale(0, quantity=None, sale_amount=None)]))
+    totals = control_totals(warehouse)
+    assert "partial_bit_or" in plan_of(totals)
+    assert_rows(totals, [("fact", len(ids) + 1, len(set(ids)), 2 * len(ids), 100.0 * len(ids)), *empty[1:]])
+
+
 def test_key_violations_take_one_scan_and_no_join(spark, small_dir, plan_of):
     plan = plan_of(delivered_key_violations(spark, small_dir))
     assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Join")) == (1, 2, 0)
